@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators.readings import PARSED_COLUMNS, alarms, rejects
+from telemetra.operators.encode import encode_readings
+from telemetra.operators.readings import PARSED_COLUMNS, accepted, alarms, rejects
 from telemetra.operators.summary import reading_counts, sliding_summary, window_summary
 from telemetra.plans.common import accepted_readings, parsed_messages
-from telemetra.session import use_utc
+from telemetra.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
+from telemetra.session import run_folder, use_utc
 from telemetra.sources.messages import decode_messages, read_table
+from telemetra.sources.tables import KeyedTable
 
 
 def decode_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,34 @@ def reading_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted readings re-encoded as millisecond-dialect message text."""
-    from telemetra.operators.encode import encode_readings
-    return encode_readings(accepted_readings(spark, data_dir)).select(
+    """Accepted readings re-encoded as millisecond-dialect messages in a topic folder."""
+    messages = encode_readings(accepted_readings(spark, data_dir))
+    topic = run_folder(spark, "replay_topic")
+    messages.write.mode("errorifexists").parquet(topic)
+    return spark.read.parquet(topic).select(
         "partition", "offset", "hours", F.col("value").cast("string").alias("text"))
+
+
+def write_archive(parsed: DataFrame, path: str) -> str:
+    """Append parsed messages (rejects included) to a Parquet archive folder."""
+    parsed.select(*PARSED_COLUMNS).write.mode("append").parquet(path)
+    return path
+
+
+def rebuild_summary(spark: SparkSession, archive: str, table: KeyedTable) -> DataFrame:
+    """Recompute the per-minute summary from an archive folder and replace `table` with it.
+
+    Reads the archive once; only its accepted rows count. The history table
+    is never used, since it has collapsed repeated messages.
+    """
+    rows = accepted(spark.read.parquet(archive))
+    table.replace(spark, window_summary(rows, "1 minute"))
+    return table.read(spark)
+
+
+def rebuild_summary_from_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every parsed message, then rebuild the per-minute summary from the archive."""
+    folder = run_folder(spark, "rebuild")
+    archive = write_archive(parsed_messages(spark, data_dir), f"{folder}/archive")
+    table = KeyedTable(f"{folder}/sensor_summary", SUMMARY_KEY, columns=SUMMARY_COLUMNS)
+    return rebuild_summary(spark, archive, table)

@@ -126,3 +126,9 @@ def robust_sensor_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def alarm_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's runs of consecutive alarm readings, from the reading history."""
     return alarm_episodes(detail_rows(accepted_readings(spark, data_dir)))
+
+
+def minute_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor statistics for every minute, enriched with sensor metadata."""
+    minutes = window_summary(accepted_readings(spark, data_dir), "1 minute")
+    return enrich_summary(minutes, sensor_meta(spark, data_dir))
