@@ -23,8 +23,10 @@ from telemetra.sources.tables import KeyedTable
 from telemetra.sources.topics import write_topic
 from telemetra.streaming.ingest import IngestConfig, IngestTables, run_ingest
 
-# Files per micro-batch when draining a topic folder; several batches per run.
-FILES_PER_TRIGGER = 4
+# Draining a replayed topic folder: one file per micro-batch, and the replay
+# cut into this many arrival-time slices, so every run spans several batches.
+FILES_PER_TRIGGER = 1
+TOPIC_SLICES = 4
 
 
 def slice_starts(messages: DataFrame, slices: int) -> list[str]:
@@ -36,7 +38,7 @@ def slice_starts(messages: DataFrame, slices: int) -> list[str]:
     return [(lo + step * i).strftime("%Y-%m-%d %H:%M:%S.%f") for i in range(1, slices)]
 
 
-def fill_topic(spark: SparkSession, messages: DataFrame, folder: str, slices: int = 3,
+def fill_topic(spark: SparkSession, messages: DataFrame, folder: str, slices: int = TOPIC_SLICES,
                until: str | None = None, since: str | None = None) -> None:
     """Replay envelope rows into a topic folder in arrival-time slices.
 

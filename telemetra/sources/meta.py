@@ -26,12 +26,6 @@ DATE_FIELDS = ("deploy_date", "main_date", "manuf_date")
 INT_FIELDS = ("floor", "hive_num")
 
 
-def _unquote(c: Column) -> Column:
-    """Remove enclosing double quotes; a doubled quote inside stands for one."""
-    inner = F.regexp_extract(c, r'^"(.*)"$', 1)
-    return F.when(c.rlike(r'^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(c)
-
-
 def _typed(name: str, raw: Column) -> Column:
     if name in DATE_FIELDS:
         return F.when(raw.rlike(META_TIME_PATTERN),
@@ -45,30 +39,36 @@ def _typed(name: str, raw: Column) -> Column:
 
 
 def parse_meta_lines(lines: DataFrame) -> DataFrame:
-    """Parse each metadata line; adds the 13 typed columns and `accepted`.
+    """Parse each metadata line; adds the 13 typed columns, `skip` and `accepted`.
 
     Header lines and blank lines are marked with `skip`. A line is accepted
     when it has exactly 13 fields, a non-empty serial number, and every
-    non-empty date, integer and boolean field parses. Empty fields are NULL;
-    text fields stay exactly as written.
+    non-empty date, integer and boolean field parses. Fields enclosed in
+    double quotes lose the quotes (a doubled quote inside stands for one);
+    empty fields are NULL; text fields stay exactly as written.
+
+    The steps are separate projections over an array of fields, so each
+    field is split and unquoted once.
     """
-    parts = F.split(F.col("line"), CSV_SEPARATOR, -1)
-    with_parts = lines.select("line_no", "line", parts.alias("_parts"))
-    raw = {name: _unquote(F.get(F.col("_parts"), i)) for i, name in enumerate(META_COLUMNS)}
-    raw = {name: F.when(c != F.lit(""), c) for name, c in raw.items()}
-    typed = {name: _typed(name, c) for name, c in raw.items()}
-    type_ok = [raw[n].isNull() | typed[n].isNotNull()
-               for n in DATE_FIELDS + INT_FIELDS + ("retired",)]
-    ok = (F.size("_parts") == F.lit(len(META_COLUMNS))) & raw["serial_number"].isNotNull()
-    for cond in type_ok:
-        ok = ok & cond
+    fields = F.split(F.col("line"), CSV_SEPARATOR, -1)
+    unquoted = F.transform(fields, lambda f: F.when(
+        f.rlike(r'^".*"$'),
+        F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f))
+    staged = lines.select("line_no", "line", unquoted.alias("_f"))
+    raw = staged.select(
+        "line_no", "line", F.size("_f").alias("_n"),
+        *[F.nullif(F.get(F.col("_f"), i), F.lit("")).alias(f"_r{i}")
+          for i in range(len(META_COLUMNS))])
+    typed = raw.select(
+        "line_no", "line", "_n", *[f"_r{i}" for i in range(len(META_COLUMNS))],
+        *[_typed(name, F.col(f"_r{i}")).alias(name) for i, name in enumerate(META_COLUMNS)])
+    ok = (F.col("_n") == F.lit(len(META_COLUMNS))) & F.col("serial_number").isNotNull()
+    for i, name in enumerate(META_COLUMNS):
+        if name in DATE_FIELDS + INT_FIELDS + ("retired",):
+            ok = ok & (F.col(f"_r{i}").isNull() | F.col(name).isNotNull())
     skip = (F.col("line") == F.lit(META_HEADER)) | F.col("line").rlike(r"^\s*$")
-    return with_parts.select(
-        "line_no", "line",
-        *[typed[n].alias(n) for n in META_COLUMNS],
-        skip.alias("skip"),
-        (~skip & ok).alias("accepted"),
-    )
+    return typed.select("line_no", "line", *META_COLUMNS, skip.alias("skip"),
+                        (~skip & ok).alias("accepted"))
 
 
 def load_sensor_meta(lines: DataFrame) -> DataFrame:
