@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators.readings import accepted, parse_messages
 from telemetra.session import use_utc
-from telemetra.sources.messages import decode_messages, read_table
+from telemetra.sources.messages import decode_messages, read_table, spread_input
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the `sensor_messages` table, parsed; nothing dropped."""
     use_utc(spark)
-    return parse_messages(decode_messages(read_table(spark, data_dir, "sensor_messages")))
+    return parse_messages(decode_messages(message_table(spark, data_dir)))
+
+
+def message_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored `sensor_messages` table, spread over the available cores."""
+    use_utc(spark)
+    return spread_input(read_table(spark, data_dir, "sensor_messages"))
 
 
 def accepted_readings(spark: SparkSession, data_dir: str) -> DataFrame:

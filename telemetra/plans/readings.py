@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from telemetra.operators.encode import encode_readings
 from telemetra.operators.readings import PARSED_COLUMNS, accepted, alarms, rejects
 from telemetra.operators.summary import reading_counts, sliding_summary, window_summary
-from telemetra.plans.common import accepted_readings, parsed_messages
+from telemetra.plans.common import accepted_readings, message_table, parsed_messages
 from telemetra.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
 from telemetra.session import run_folder, use_utc
 from telemetra.sources.messages import decode_messages, read_table
@@ -22,7 +22,7 @@ from telemetra.sources.tables import KeyedTable
 def decode_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with key and value as UTF-8 text, position and broker time kept."""
     use_utc(spark)
-    return decode_messages(read_table(spark, data_dir, "sensor_messages"))
+    return decode_messages(message_table(spark, data_dir))
 
 
 def parse_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:

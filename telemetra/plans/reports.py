@@ -9,7 +9,7 @@ from telemetra.operators import stats as S
 from telemetra.operators.enrich import enrich_summary
 from telemetra.operators.episodes import alarm_episodes
 from telemetra.operators.summary import window_summary
-from telemetra.plans.common import accepted_readings, parsed_messages, sensor_meta
+from telemetra.plans.common import accepted_readings, message_table, parsed_messages, sensor_meta
 from telemetra.plans.tables import detail_rows
 from telemetra.session import use_utc
 from telemetra.sources.messages import decode_messages, read_table
@@ -53,7 +53,7 @@ def clock_skew_sensors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_message_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages sent more than once with identical text."""
     use_utc(spark)
-    return R.duplicate_messages(decode_messages(read_table(spark, data_dir, "sensor_messages")))
+    return R.duplicate_messages(decode_messages(message_table(spark, data_dir)))
 
 
 def corrected_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Each metadata line split on commas outside double quotes, typed, and judged.
+-- Each metadata line split on commas outside double quotes, typed, and accepted or rejected.
 SELECT line_no, line, serial_number, deploy_date, floor, hive_num, latitude, longitude, main_date,
        manuf_date, retired, sensor_type, vendor, wing, lat_long,
        skip,

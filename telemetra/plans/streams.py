@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from telemetra.operators.keyed import latest_per_key
 from telemetra.operators.readings import accepted, alarms, keyed_readings, parse_messages, rejects
 from telemetra.operators.summary import window_summary
-from telemetra.plans.common import sensor_meta
+from telemetra.plans.common import message_table, sensor_meta
 from telemetra.schemas import (
     ALARM_KEY, ARRIVAL_ORDER, DETAIL_KEY, KEYED_READING_COLUMNS, LAST_KEY, SUMMARY_COLUMNS,
 )
@@ -149,23 +149,25 @@ def restart_ingest_stream_job(spark: SparkSession, data_dir: str,
 def backfill_ingest_batch_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the ingest's six outputs in one batch over the whole message table.
 
-    Each output becomes a new generation of its table, so a rerun replaces
-    rather than duplicates it. Returns one row per output with its row count.
+    The parsed messages are written first, as the archive; every other
+    output is derived from that written table, so the messages are parsed
+    once and a lost executor recomputes from the archive, not from the
+    source. Each output becomes a new generation of its table, so a rerun
+    replaces rather than duplicates it. Returns one row per output with its
+    row count.
     """
-    use_utc(spark)
     tables = IngestTables(root or f"{run_folder(spark, 'backfill')}/tables")
-    parsed = parse_messages(decode_messages(read_table(spark, data_dir, "sensor_messages")))
-    keyed = keyed_readings(accepted(parsed))
-    stored = [*KEYED_READING_COLUMNS, *ARRIVAL_ORDER]
     archive = KeyedTable(tables.archive, ["partition", "offset"])
-    archive.replace(spark, parsed.select("partition", "offset", "edge_id", "serial_number", "ts",
-                                         "depth", "value", "time_bucket"))
+    archive.replace(spark, parse_messages(decode_messages(message_table(spark, data_dir))))
+    logged = archive.history(spark).drop("batch_id")
+    keyed = keyed_readings(accepted(logged))
+    stored = [*KEYED_READING_COLUMNS, *ARRIVAL_ORDER]
     tables.detail.replace(spark, latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER).select(*stored))
     tables.last.replace(spark, latest_per_key(keyed, LAST_KEY, ARRIVAL_ORDER).select(*stored))
     tables.alarm.replace(spark, latest_per_key(alarms(keyed), ALARM_KEY, ARRIVAL_ORDER).select(*stored))
-    tables.summary.replace(spark, window_summary(accepted(parsed), "1 minute").select(*SUMMARY_COLUMNS))
+    tables.summary.replace(spark, window_summary(accepted(logged), "1 minute").select(*SUMMARY_COLUMNS))
     rejected = KeyedTable(tables.rejects, ["partition", "offset"])
-    rejected.replace(spark, rejects(parsed))
+    rejected.replace(spark, rejects(logged))
     counts = [
         ("archive", archive.history(spark).count()),
         ("detail", tables.detail.read(spark).count()),

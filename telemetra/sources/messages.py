@@ -57,6 +57,19 @@ def stream_messages(spark: SparkSession, source: str, topic: str = "stream_ts",
     return reader.options(**(options or {})).parquet(source)
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has cores.
+
+    A large table is read in many file splits and is returned unchanged. A
+    small one stored as a single row group would otherwise be parsed by one
+    task; a round-robin repartition lets every core take a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Key and value bytes as UTF-8 text, with each message's position and broker time."""
     return messages.select(
