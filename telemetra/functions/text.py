@@ -54,8 +54,8 @@ def parse_measure(text: Column | str) -> Column:
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
-def minute_label(ts: Column | str) -> Column:
-    """Twelve-character minute label `yyyyMMddHHmm`; sorts in time order."""
+def time_bucket(ts: Column | str) -> Column:
+    """The minute of `ts` as a twelve-character label `yyyyMMddHHmm`; sorts in time order."""
     return F.date_format(as_column(ts), MINUTE_LABEL_FORMAT)
 
 

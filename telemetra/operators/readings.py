@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.text import (
-    field, is_alarm, minute_label, parse_event_time, parse_measure, split_fields, to_millis,
+    field, is_alarm, time_bucket, parse_event_time, parse_measure, split_fields, to_millis,
+)
+from telemetra.operators.keyed import latest_per_key
+from telemetra.schemas import (
+    ALARM_KEY, ALARM_THRESHOLD, ARRIVAL_ORDER, DETAIL_KEY, KEYED_READING_COLUMNS, LAST_KEY,
 )
-from telemetra.schemas import ALARM_THRESHOLD, KEYED_READING_COLUMNS
 
 PARSED_COLUMNS = ["partition", "offset", "edge_id", "serial_number", "ts",
                   "depth", "value", "time_bucket"]
@@ -36,7 +39,7 @@ def parse_messages(decoded: DataFrame) -> DataFrame:
         parse_measure(field(parts, 5)).alias("depth"),
         parse_measure(field(parts, 6)).alias("value"),
     )
-    return parsed.withColumn("time_bucket", minute_label("ts"))
+    return parsed.withColumn("time_bucket", time_bucket("ts"))
 
 
 def accepted_condition() -> Column:
@@ -77,7 +80,7 @@ def keyed_readings(readings: DataFrame) -> DataFrame:
     """
     ts = to_millis("ts")
     return readings.select(
-        "edge_id", "serial_number", minute_label(ts).alias("time_bucket"),
+        "edge_id", "serial_number", time_bucket(ts).alias("time_bucket"),
         ts.alias("ts"), "depth", "value", "timestamp", "partition", "offset",
     )
 
@@ -85,3 +88,39 @@ def keyed_readings(readings: DataFrame) -> DataFrame:
 def reading_view(keyed: DataFrame) -> DataFrame:
     """The six columns of a keyed reading table."""
     return keyed.select(*KEYED_READING_COLUMNS)
+
+
+def _order(by: str) -> list[str]:
+    if by == "arrival":
+        return ARRIVAL_ORDER
+    if by == "event_time":
+        return ["ts", *ARRIVAL_ORDER]
+    raise ValueError(f"unknown order {by!r}: use 'arrival' or 'event_time'")
+
+
+def sensor_detail(readings: DataFrame) -> DataFrame:
+    """The reading history: one row per sensor and millisecond; the last arrival wins.
+
+    The winner's NULL measures replace older values. `written_at` is the
+    broker time of the winning message, which starts its retention period.
+    """
+    latest = latest_per_key(keyed_readings(readings), DETAIL_KEY, ARRIVAL_ORDER)
+    return latest.select(*KEYED_READING_COLUMNS, F.col("timestamp").alias("written_at"))
+
+
+def latest_reading(readings: DataFrame, by: str = "arrival") -> DataFrame:
+    """Each sensor's latest reading.
+
+    `arrival`: the reading whose message arrived last, even when an earlier
+    arrival has a greater event time. `event_time`: the greatest ts, ties
+    going to the later arrival, so late messages cannot overwrite newer
+    readings.
+    """
+    return reading_view(latest_per_key(keyed_readings(readings), LAST_KEY, _order(by)))
+
+
+def latest_alarm(readings: DataFrame, threshold: float = ALARM_THRESHOLD,
+                 by: str = "arrival") -> DataFrame:
+    """Each sensor's latest alarm reading; normal readings never clear it."""
+    return reading_view(latest_per_key(keyed_readings(alarms(readings, threshold)),
+                                       ALARM_KEY, _order(by)))

@@ -68,10 +68,12 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
     `min_count` values or s = 0 before a round. A value is kept while it lies
     within every earlier round's bounds, so a round is one scan of the values
     joined to the per-sensor bounds (a short array per sensor); the raw values
-    are never rewritten. The per-sensor state is checkpointed each round to
-    keep the plan short.
+    are never rewritten. The (sensor, value) pairs are materialized once in
+    the checkpoint folder, so rounds scan that narrow table instead of
+    re-reading the source; the per-sensor state is checkpointed each round
+    to keep the plan short.
     """
-    values = finite_values(readings).select("serial_number", "value")
+    values = finite_values(readings).select("serial_number", "value").checkpoint(eager=True)
     state = (values.groupBy("serial_number").agg(F.count("*").alias("_n"))
              .select("serial_number",
                      F.array().cast("array<struct<m:double,s:double>>").alias("bounds"),

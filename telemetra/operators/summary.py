@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.functions.text import minute_label
+from telemetra.functions.text import time_bucket
 from telemetra.schemas import MEASURES, SUMMARY_COLUMNS
 
 
@@ -32,7 +32,7 @@ def summary_projection(grouped: DataFrame, bucket_col: str = "window_start") ->
     """
     cols = {
         "serial_number": F.col("serial_number"),
-        "time_bucket": minute_label(bucket_col),
+        "time_bucket": time_bucket(bucket_col),
         "row_count": F.col("row_count").cast("int"),
     }
     for m in MEASURES:

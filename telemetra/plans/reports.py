@@ -10,9 +10,9 @@ from telemetra.operators.enrich import enrich_summary
 from telemetra.operators.episodes import alarm_episodes
 from telemetra.operators.summary import window_summary
 from telemetra.plans.common import accepted_readings, message_table, parsed_messages, sensor_meta
-from telemetra.plans.tables import detail_rows
+from telemetra.operators.readings import sensor_detail
 from telemetra.session import use_utc
-from telemetra.sources.messages import decode_messages, read_table
+from telemetra.sources.messages import decode_messages
 
 
 def top_sensors_by_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def robust_sensor_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's runs of consecutive alarm readings, from the reading history."""
-    return alarm_episodes(detail_rows(accepted_readings(spark, data_dir)))
+    return alarm_episodes(sensor_detail(accepted_readings(spark, data_dir)))
 
 
 def minute_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from telemetra.operators.encode import render_json, render_rows
 from telemetra.operators.enrich import enrich_summary
 from telemetra.operators.keyed import latest_per_key, newest_first, preview, retain, upsert
-from telemetra.operators.readings import alarms, keyed_readings, reading_view
+from telemetra.operators.readings import latest_alarm, latest_reading, sensor_detail
 from telemetra.operators.summary import window_summary
 from telemetra.plans.common import accepted_readings, sensor_meta
 from telemetra.schemas import (
-    ALARM_KEY, ARRIVAL_ORDER, DETAIL_KEY, DETAIL_TTL_SECONDS, FULL_SUMMARY_COLUMNS,
-    KEYED_READING_COLUMNS, LAST_KEY, META_COLUMNS, META_KEY, NARROW_SUMMARY_COLUMNS,
-    SUMMARY_COLUMNS, SUMMARY_KEY,
+    ALARM_KEY, DETAIL_TTL_SECONDS, FULL_SUMMARY_COLUMNS, KEYED_READING_COLUMNS, META_COLUMNS,
+    META_KEY, NARROW_SUMMARY_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEY,
 )
 from telemetra.session import run_folder, use_utc
 from telemetra.sources.messages import read_table
@@ -30,47 +29,21 @@ WRITE_ORDER = ["written_at", "batch_id"]
 
 # --- reading tables -------------------------------------------------------
 
-def detail_rows(readings: DataFrame) -> DataFrame:
-    """Reading history: one row per sensor and millisecond, the last arrival wins.
-
-    Keeps `written_at`, the broker time of the winning message.
-    """
-    keyed = keyed_readings(readings)
-    latest = latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER)
-    return latest.select(*KEYED_READING_COLUMNS, F.col("timestamp").alias("written_at"))
-
-
-def last_rows(readings: DataFrame) -> DataFrame:
-    """Each sensor's reading whose message arrived last."""
-    return reading_view(latest_per_key(keyed_readings(readings), LAST_KEY, ARRIVAL_ORDER))
-
-
-def alarm_rows(readings: DataFrame) -> DataFrame:
-    """Each sensor's alarm reading whose message arrived last; normal readings never clear it."""
-    return reading_view(latest_per_key(keyed_readings(alarms(readings)), ALARM_KEY, ARRIVAL_ORDER))
-
-
-def latest_by_event_time(readings: DataFrame) -> DataFrame:
-    """Each sensor's newest reading by event time; ties go to the later arrival."""
-    keyed = keyed_readings(readings)
-    return reading_view(latest_per_key(keyed, LAST_KEY, ["ts", *ARRIVAL_ORDER]))
-
-
 def latest_reading_by_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's newest reading by event time, so late arrivals cannot overwrite it."""
-    return latest_by_event_time(accepted_readings(spark, data_dir))
+    return latest_reading(accepted_readings(spark, data_dir), by="event_time")
 
 
 def newest_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's five newest history rows, newest first, with their position."""
-    detail = detail_rows(accepted_readings(spark, data_dir)).select(*KEYED_READING_COLUMNS)
+    detail = sensor_detail(accepted_readings(spark, data_dir)).select(*KEYED_READING_COLUMNS)
     return newest_first(detail, ["serial_number"], "ts", n=5)
 
 
 def detail_retention_job(spark: SparkSession, data_dir: str,
                          as_of: str = "2026-05-17 00:00:00") -> DataFrame:
     """History rows still alive at `as_of` (7 days after their last write), as a new snapshot."""
-    detail = detail_rows(accepted_readings(spark, data_dir))
+    detail = sensor_detail(accepted_readings(spark, data_dir))
     alive = retain(detail, as_of, DETAIL_TTL_SECONDS, "written_at")
     target = write_snapshot(alive, run_folder(spark, "detail_snapshot"),
                             source_paths=[f"{data_dir.rstrip('/')}/sensor_messages.parquet"])
@@ -141,7 +114,7 @@ def upsert_minute_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def alarm_state_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's newest alarms merged into the stored latest-alarm table."""
     stored = alarm_table_scan_job(spark, data_dir)
-    fresh = alarm_rows(accepted_readings(spark, data_dir))
+    fresh = latest_alarm(accepted_readings(spark, data_dir))
     table = KeyedTable(run_folder(spark, "sensor_alarm"), ALARM_KEY, columns=KEYED_READING_COLUMNS)
     table.append(spark, stored)
     table.append(spark, fresh)

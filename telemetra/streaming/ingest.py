@@ -65,6 +65,8 @@ class IngestConfig:
     reading_counts: bool = False
     debug: bool = False
     debug_rows: int = 20
+    state_store: str = "rocksdb"
+    state_partitions: int | None = None
     source_options: dict[str, str] = field(default_factory=dict)
 
 
@@ -130,6 +132,24 @@ def write_reading_tables(batch: DataFrame, batch_id: int, tables: IngestTables,
         parsed.unpersist()
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_state_store(spark: SparkSession, config: IngestConfig) -> None:
+    """Choose the state store and state partitioning for queries started next.
+
+    Without a watermark the summary keeps one state row per sensor and
+    minute forever. RocksDB keeps that state on local disk rather than the
+    executor heap, and changelog checkpointing uploads only what changed in
+    each batch. Both settings are fixed by a query's first checkpoint.
+    """
+    if config.state_store == "rocksdb":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    if config.state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(config.state_partitions))
+
+
 def _trigger(writer, every: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -141,6 +161,7 @@ def _trigger(writer, every: str | None, available_now: bool):
 def start_ingest(spark: SparkSession, config: IngestConfig) -> tuple[IngestTables, list[StreamingQuery]]:
     """Start every ingest query; returns the tables and the running queries."""
     use_utc(spark)
+    use_state_store(spark, config)
     tables = IngestTables(config.root)
     messages = stream_messages(spark, config.source, config.topic, config.fmt, config.starting,
                                config.max_files_per_trigger, config.source_options)

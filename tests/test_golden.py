@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators.enrich import enrich_summary
-from telemetra.operators.readings import accepted, parse_messages, rejects
+from telemetra.operators.readings import (
+    accepted, latest_alarm, latest_reading, parse_messages, rejects, sensor_detail,
+)
 from telemetra.operators.summary import window_summary
-from telemetra.plans.tables import alarm_rows, detail_rows, last_rows, latest_by_event_time
 from telemetra.schemas import MESSAGE_SCHEMA
 from telemetra.sources.messages import decode_messages
 from telemetra.sources.meta import load_sensor_meta
@@ -80,7 +81,7 @@ def test_parse_and_rejects(parsed):
 
 def test_detail_last_and_alarm(parsed):
     readings = accepted(parsed)
-    detail = {(r["serial_number"], r["ts"]): r["value"] for r in detail_rows(readings).collect()}
+    detail = {(r["serial_number"], r["ts"]): r["value"] for r in sensor_detail(readings).collect()}
     assert detail == {
         ("s1", ts("2024-01-01 00:00:10")): 30.0,
         ("s1", ts("2024-01-01 00:00:20")): 20.0,
@@ -89,14 +90,14 @@ def test_detail_last_and_alarm(parsed):
         ("s2", ts("2024-01-01 00:00:40")): None,
         ("s3", ts("2024-01-01 00:00:50")): 120.0,
     }
-    last = {r["serial_number"]: (r["ts"], r["value"]) for r in last_rows(readings).collect()}
+    last = {r["serial_number"]: (r["ts"], r["value"]) for r in latest_reading(readings).collect()}
     assert last == {"s1": (ts("2024-01-01 00:00:10"), 30.0),
                     "s2": (ts("2024-01-01 00:00:40"), None),
                     "s3": (ts("2024-01-01 00:00:50"), 120.0)}
-    newest = {r["serial_number"]: r["ts"] for r in latest_by_event_time(readings).collect()}
+    newest = {r["serial_number"]: r["ts"] for r in latest_reading(readings, by="event_time").collect()}
     assert newest == {"s1": ts("2024-01-01 00:01:00"), "s2": ts("2024-01-01 00:00:40"),
                       "s3": ts("2024-01-01 00:00:50")}
-    alarm = {r["serial_number"]: r["value"] for r in alarm_rows(readings).collect()}
+    alarm = {r["serial_number"]: r["value"] for r in latest_alarm(readings).collect()}
     assert alarm == {"s2": 150.0, "s3": 120.0}
 
 
@@ -140,5 +141,5 @@ def test_nan_is_an_alarm_and_the_maximum(spark):
     assert row["row_count"] == 3
     assert row["max_value"] != row["max_value"]
     assert row["min_value"] == 150.0
-    assert alarm_rows(readings).where(F.isnan("value")).count() == 0
-    assert alarm_rows(readings).first()["value"] == 150.0
+    assert latest_alarm(readings).where(F.isnan("value")).count() == 0
+    assert latest_alarm(readings).first()["value"] == 150.0

@@ -14,7 +14,7 @@ from conftest import data_dir
 from telemetra.functions.text import to_millis
 from telemetra.operators.encode import encode_readings, render_json, render_rows
 from telemetra.operators.keyed import latest_per_key, upsert
-from telemetra.operators.readings import accepted, parse_messages
+from telemetra.operators.readings import parse_messages
 from telemetra.operators.summary import window_summary
 from telemetra.plans.common import accepted_readings
 from telemetra.schemas import MESSAGE_SCHEMA

@@ -10,7 +10,7 @@ from test_golden import MESSAGES, message_rows
 from telemetra.operators.readings import PARSED_COLUMNS, accepted, parse_messages, rejects
 from telemetra.operators.summary import window_summary
 from telemetra.plans.streams import fill_topic
-from telemetra.plans.tables import alarm_rows, detail_rows, last_rows
+from telemetra.operators.readings import latest_alarm, latest_reading, sensor_detail
 from telemetra.schemas import KEYED_READING_COLUMNS, MESSAGE_SCHEMA
 from telemetra.sources.messages import decode_messages, read_table
 from telemetra.sources.topics import write_topic
@@ -27,9 +27,9 @@ def _batch_outputs(messages):
     readings = accepted(parsed)
     return {
         "archive": parsed.select(*PARSED_COLUMNS),
-        "detail": detail_rows(readings).select(*KEYED_READING_COLUMNS),
-        "last": last_rows(readings),
-        "alarm": alarm_rows(readings),
+        "detail": sensor_detail(readings).select(*KEYED_READING_COLUMNS),
+        "last": latest_reading(readings),
+        "alarm": latest_alarm(readings),
         "summary": window_summary(readings, "1 minute"),
         "rejects": rejects(parsed),
     }
