@@ -22,6 +22,7 @@ tables do not depend on how messages are split into micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,6 +159,54 @@ def _trigger(writer, every: str | None, available_now: bool):
     return writer
 
 
+def write_archive(parsed: DataFrame, path: str, checkpoint: str, every: str | None = "240 seconds",
+                  available_now: bool = False) -> StreamingQuery:
+    """Append every parsed message, rejects included, to a Parquet archive folder.
+
+    A file sink on a slow trigger keeps files large. Its commit log makes a
+    restart add no duplicate files; readers of the folder see only
+    committed files.
+    """
+    writer = (parsed.select(*PARSED_COLUMNS).writeStream.format("parquet")
+              .option("path", path).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _trigger(writer, every, available_now).start()
+
+
+def write_keyed(updates: DataFrame, table: KeyedTable, checkpoint: str,
+                output_mode: str = "update", every: str | None = None,
+                available_now: bool = False,
+                also: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Write each micro-batch of `updates` as one batch of a keyed table.
+
+    In update mode a stateful aggregation emits only the rows that changed,
+    with their new totals, so each key's newest write is its current row.
+    `also` receives the same (cached) micro-batch, for outputs derived from
+    it. A replayed batch id overwrites its own batch, so restarts are safe.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.persist()
+        try:
+            table.write_batch(changed, batch_id)
+            if also is not None:
+                also(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    writer = (updates.writeStream.outputMode(output_mode).foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, every, available_now).start()
+
+
+def debug_stream(stream: DataFrame, columns: list[str], checkpoint: str, rows: int = 20,
+                 every: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Print a narrow projection of a stream on the console, values untruncated."""
+    writer = (stream.select(*columns).writeStream.format("console")
+              .option("truncate", "false").option("numRows", str(rows))
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, every, available_now).start()
+
+
 def start_ingest(spark: SparkSession, config: IngestConfig) -> tuple[IngestTables, list[StreamingQuery]]:
     """Start every ingest query; returns the tables and the running queries."""
     use_utc(spark)
@@ -167,57 +216,41 @@ def start_ingest(spark: SparkSession, config: IngestConfig) -> tuple[IngestTable
                                config.max_files_per_trigger, config.source_options)
     decoded = decode_messages(messages)
     parsed = parse_messages(decoded)
-    queries = []
-
-    archive = (parsed.select(*PARSED_COLUMNS).writeStream.format("parquet")
-               .option("path", tables.archive)
-               .option("checkpointLocation", tables.checkpoint("archive"))
-               .outputMode("append"))
-    queries.append(_trigger(archive, config.archive_every, config.available_now).start())
+    every, now = config.every, config.available_now
+    queries = [write_archive(parsed, tables.archive, tables.checkpoint("archive"),
+                             config.archive_every, now)]
 
     threshold = config.threshold
     keyed = (decoded.writeStream
              .foreachBatch(lambda df, bid: write_reading_tables(df, bid, tables, threshold))
              .option("checkpointLocation", tables.checkpoint("reading_tables")))
-    queries.append(_trigger(keyed, config.every, config.available_now).start())
+    queries.append(_trigger(keyed, every, now).start())
 
     readings = accepted(parsed)
     summary = window_summary(readings, "1 minute", config.watermark)
     meta = config.meta
     debug_rows = config.debug_rows if config.debug else 0
 
-    def write_summary(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            tables.summary.write_batch(changed, batch_id)
-            if meta is not None:
-                tables.full_summary.write_batch(enrich_summary(changed, meta), batch_id)
-            if debug_rows:
-                changed.select("serial_number", "time_bucket", "row_count").show(debug_rows, truncate=False)
-        finally:
-            changed.unpersist()
+    def summary_outputs(changed: DataFrame, batch_id: int) -> None:
+        if meta is not None:
+            tables.full_summary.write_batch(enrich_summary(changed, meta), batch_id)
+        if debug_rows:
+            changed.select("serial_number", "time_bucket", "row_count").show(debug_rows, truncate=False)
 
-    summary_writer = (summary.writeStream.outputMode("append" if config.watermark else "update")
-                      .foreachBatch(write_summary)
-                      .option("checkpointLocation", tables.checkpoint("summary")))
-    queries.append(_trigger(summary_writer, config.every, config.available_now).start())
+    queries.append(write_keyed(summary, tables.summary, tables.checkpoint("summary"),
+                               "append" if config.watermark else "update", every, now,
+                               also=summary_outputs))
 
     if config.reading_counts:
         counts = (readings.groupBy(F.window("ts", "1 minute").start.alias("ts"))
                   .agg(F.count("ts").alias("count")))
-
-        def write_counts(batch: DataFrame, batch_id: int) -> None:
-            tables.counts.write_batch(batch, batch_id)
-
-        count_writer = (counts.writeStream.outputMode("update").foreachBatch(write_counts)
-                        .option("checkpointLocation", tables.checkpoint("count")))
-        queries.append(_trigger(count_writer, config.every, config.available_now).start())
+        queries.append(write_keyed(counts, tables.counts, tables.checkpoint("count"),
+                                   "update", every, now))
 
     if config.debug:
-        view = (parsed.select("serial_number", "ts").writeStream.format("console")
-                .option("truncate", "false").option("numRows", str(config.debug_rows))
-                .option("checkpointLocation", tables.checkpoint("debug_readings")))
-        queries.append(_trigger(view, config.every, config.available_now).start())
+        queries.append(debug_stream(parsed, ["serial_number", "ts"],
+                                    tables.checkpoint("debug_readings"), config.debug_rows,
+                                    every, now))
     return tables, queries
 
 
