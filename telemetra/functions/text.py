@@ -27,9 +27,14 @@ def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around event times and measures: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(as_column(c), r"^\s+|\s+$", "")
+    return F.btrim(as_column(c), F.lit(WHITE_SPACE))
 
 
 def split_fields(text: Column | str) -> Column:

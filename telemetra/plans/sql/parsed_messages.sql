@@ -11,9 +11,9 @@ FROM (
               THEN TRY_CAST(f6 AS DOUBLE) END AS value
   FROM (
     SELECT partition, "offset", timezone('UTC', "timestamp") AS "timestamp", text, parts,
-           regexp_replace(parts[4], '^\s+|\s+$', '', 'g') AS f4,
-           regexp_replace(parts[5], '^\s+|\s+$', '', 'g') AS f5,
-           regexp_replace(parts[6], '^\s+|\s+$', '', 'g') AS f6
+           trim(parts[4], chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS f4,
+           trim(parts[5], chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS f5,
+           trim(parts[6], chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS f6
     FROM (SELECT partition, "offset", "timestamp", decode(value) AS text,
                  string_split(decode(value), ';') AS parts
           FROM sensor_messages)

@@ -53,15 +53,23 @@ def fill_topic(spark: SparkSession, messages: DataFrame, folder: str, slices: in
                 slice_starts(messages, slices))
 
 
+def replay_config(spark: SparkSession, topic: str, root: str, **options) -> IngestConfig:
+    """Ingest settings for draining a replayed topic folder once.
+
+    State and per-batch shuffles get one partition per core of the session.
+    """
+    return IngestConfig(source=topic, root=root, available_now=True,
+                        max_files_per_trigger=FILES_PER_TRIGGER,
+                        state_partitions=spark.sparkContext.defaultParallelism,
+                        source_options={"recursiveFileLookup": "true"}, **options)
+
+
 def _ingest_run(spark: SparkSession, data_dir: str, **options) -> tuple[IngestTables, str]:
     use_utc(spark)
     root = run_folder(spark, "ingest")
     topic = f"{root}/topic"
     fill_topic(spark, read_table(spark, data_dir, "sensor_messages"), topic)
-    config = IngestConfig(source=topic, root=f"{root}/tables", available_now=True,
-                          max_files_per_trigger=FILES_PER_TRIGGER,
-                          source_options={"recursiveFileLookup": "true"}, **options)
-    return run_ingest(spark, config), root
+    return run_ingest(spark, replay_config(spark, topic, f"{root}/tables", **options)), root
 
 
 def ingest_sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +144,7 @@ def restart_ingest_stream_job(spark: SparkSession, data_dir: str,
     root = run_folder(spark, "ingest_restart")
     topic = f"{root}/topic"
     messages = read_table(spark, data_dir, "sensor_messages")
-    config = IngestConfig(source=topic, root=f"{root}/tables", available_now=True,
-                          max_files_per_trigger=FILES_PER_TRIGGER,
-                          source_options={"recursiveFileLookup": "true"})
+    config = replay_config(spark, topic, f"{root}/tables")
     fill_topic(spark, messages, topic, until=stop_at)
     run_ingest(spark, config)
     fill_topic(spark, messages, topic, since=stop_at)

@@ -137,18 +137,16 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_state_store(spark: SparkSession, config: IngestConfig) -> None:
-    """Choose the state store and state partitioning for queries started next.
+    """Choose the state store for queries started next.
 
     Without a watermark the summary keeps one state row per sensor and
     minute forever. RocksDB keeps that state on local disk rather than the
     executor heap, and changelog checkpointing uploads only what changed in
-    each batch. Both settings are fixed by a query's first checkpoint.
+    each batch. The choice is fixed by a query's first checkpoint.
     """
     if config.state_store == "rocksdb":
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    if config.state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(config.state_partitions))
 
 
 def _trigger(writer, every: str | None, available_now: bool):
@@ -208,7 +206,23 @@ def debug_stream(stream: DataFrame, columns: list[str], checkpoint: str, rows: i
 
 
 def start_ingest(spark: SparkSession, config: IngestConfig) -> tuple[IngestTables, list[StreamingQuery]]:
-    """Start every ingest query; returns the tables and the running queries."""
+    """Start every ingest query; returns the tables and the running queries.
+
+    `state_partitions` sets the shuffle partitioning of the stateful and
+    per-batch work. Each query keeps the settings of the moment it starts
+    (its first checkpoint fixes the state partitioning), so the session's
+    own value is restored afterwards.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if config.state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(config.state_partitions))
+    try:
+        return _start_queries(spark, config)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTables, list[StreamingQuery]]:
     use_utc(spark)
     use_state_store(spark, config)
     tables = IngestTables(config.root)
