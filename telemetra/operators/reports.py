@@ -24,13 +24,17 @@ def _seconds_between(later: str, earlier: str):
 
 
 def top_sensors_by_readings(readings: DataFrame, n: int = 20) -> DataFrame:
-    """The n sensors with the most readings (ties by serial number), with their share of all readings."""
+    """The n sensors with the most readings (ties by serial number), with their share of all readings.
+
+    The grand total is a scalar subquery over the same per-sensor counts, so
+    the plan stays lazy and the counting shuffle can be shared.
+    """
     counts = readings.groupBy("serial_number").agg(F.count("*").alias("readings"))
-    total = readings.agg(F.count("*")).first()[0]
+    total = counts.agg(F.sum("readings")).scalar()
     top = counts.orderBy(F.col("readings").desc(), F.col("serial_number").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("readings").desc(), F.col("serial_number").asc()))
     return top.select(rank.cast("int").alias("rank"), "serial_number", "readings",
-                      (F.col("readings") / F.lit(float(total or 1))).alias("share"))
+                      (F.col("readings") / total).cast("double").alias("share"))
 
 
 def top_alarm_sensors_daily(readings: DataFrame, n: int = 10,

@@ -87,13 +87,11 @@ def ten_minute_slice(summary: DataFrame) -> DataFrame:
     """Summary rows of the ten-minute slice holding the newest minute.
 
     The slice is the label's first eleven characters. The newest label is a
-    one-row aggregate joined back on the prefix, so the scan stays parallel.
+    scalar subquery (one aggregate over the table), so the filter runs in
+    parallel with no join.
     """
-    prefix = F.substring("time_bucket", 1, 11)
-    newest = summary.agg(F.max("time_bucket").alias("_newest")).select(
-        F.substring("_newest", 1, 11).alias("_prefix"))
-    return (summary.withColumn("_prefix", prefix).join(newest, "_prefix", "inner")
-            .select(*SUMMARY_COLUMNS))
+    newest = summary.agg(F.substring(F.max("time_bucket"), 1, 11)).scalar()
+    return summary.where(F.substring("time_bucket", 1, 11) == newest).select(*SUMMARY_COLUMNS)
 
 
 def ten_minute_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
