@@ -13,7 +13,7 @@ from telemetra.operators.encode import encode_readings
 from telemetra.operators.readings import PARSED_COLUMNS, accepted, alarms, rejects
 from telemetra.operators.summary import reading_counts, sliding_summary, window_summary
 from telemetra.plans.common import accepted_readings, message_table, parsed_messages
-from telemetra.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
+from telemetra.schemas import COUNT_COLUMNS, COUNT_KEY, SUMMARY_COLUMNS, SUMMARY_KEY
 from telemetra.session import run_folder, use_utc
 from telemetra.sources.messages import decode_messages
 from telemetra.sources.tables import KeyedTable
@@ -56,8 +56,10 @@ def sliding_hour_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings per minute over all sensors, with the moving average of five minutes."""
-    return reading_counts(accepted_readings(spark, data_dir), "1 minute", 5)
+    """Fill the count table: readings per minute over all sensors and their five-minute moving average."""
+    table = KeyedTable(run_folder(spark, "count"), COUNT_KEY, columns=COUNT_COLUMNS)
+    table.replace(spark, reading_counts(accepted_readings(spark, data_dir), "1 minute", 5))
+    return table.read(spark)
 
 
 def replay_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,7 +168,8 @@ def backfill_ingest_batch_job(spark: SparkSession, data_dir: str, root: str | No
     logged = archive.history(spark).drop("batch_id")
     keyed = keyed_readings(accepted(logged))
     stored = [*KEYED_READING_COLUMNS, *ARRIVAL_ORDER]
-    tables.detail.replace(spark, latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER).select(*stored))
+    tables.detail.replace(spark, latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER).select(
+        *stored, F.current_timestamp().alias("written_at")))
     tables.last.replace(spark, latest_per_key(keyed, LAST_KEY, ARRIVAL_ORDER).select(*stored))
     tables.alarm.replace(spark, latest_per_key(alarms(keyed), ALARM_KEY, ARRIVAL_ORDER).select(*stored))
     tables.summary.replace(spark, window_summary(accepted(logged), "1 minute").select(*SUMMARY_COLUMNS))

@@ -70,14 +70,18 @@ class KeyedTable:
         return gen
 
     def history(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """Every stored write of the current generation, with `batch_id`."""
+        """Every stored write of the current generation, with `batch_id`.
+
+        The newest generation is a scalar subquery on the partition column,
+        so the scan prunes older generations within the same plan.
+        """
         raw = self._raw(spark)
         if raw is None:
             if schema is None:
                 raise FileNotFoundError(f"table {self.path} has no data")
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
-        gen = raw.agg(F.max("gen")).first()[0]
-        return raw.where(F.col("gen") == gen).drop("gen")
+        newest = raw.agg(F.max("gen")).scalar()
+        return raw.where(F.col("gen") == newest).drop("gen")
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Current rows: per key, the newest write."""

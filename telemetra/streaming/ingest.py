@@ -25,18 +25,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetra.operators.enrich import enrich_summary
-from telemetra.operators.keyed import latest_per_key
+from telemetra.operators.keyed import latest_per_key, retain
 from telemetra.operators.readings import (
     PARSED_COLUMNS, accepted, alarms, keyed_readings, parse_messages, rejects,
 )
 from telemetra.operators.summary import counts_with_average, window_summary
 from telemetra.schemas import (
-    ALARM_KEY, ALARM_THRESHOLD, ARRIVAL_ORDER, COUNT_COLUMNS, DETAIL_KEY, FULL_SUMMARY_COLUMNS,
+    ALARM_KEY, ALARM_THRESHOLD, ARRIVAL_ORDER, COUNT_COLUMNS, COUNT_KEY, DETAIL_KEY,
+    DETAIL_TTL_SECONDS, FULL_SUMMARY_COLUMNS,
     KEYED_READING_COLUMNS, LAST_KEY, SUMMARY_COLUMNS, SUMMARY_KEY,
 )
 from telemetra.session import use_utc
@@ -68,14 +69,20 @@ class IngestConfig:
     debug_rows: int = 20
     state_store: str = "rocksdb"
     state_partitions: int | None = None
+    detail_ttl_seconds: int = DETAIL_TTL_SECONDS
     source_options: dict[str, str] = field(default_factory=dict)
 
 
 class IngestTables:
-    """The ingest's output tables and checkpoints under one root folder."""
+    """The ingest's output tables and checkpoints under one root folder.
 
-    def __init__(self, root: str):
+    History rows carry `written_at`, the time their batch was written; they
+    expire `detail_ttl_seconds` after their last write, like a table TTL.
+    """
+
+    def __init__(self, root: str, detail_ttl_seconds: int = DETAIL_TTL_SECONDS):
         self.root = root.rstrip("/")
+        self.detail_ttl_seconds = detail_ttl_seconds
         self.archive = f"{self.root}/archive"
         self.rejects = f"{self.root}/rejects"
         self.detail = KeyedTable(f"{self.root}/sensor_detail", DETAIL_KEY, ARRIVAL_ORDER,
@@ -86,7 +93,8 @@ class IngestTables:
         self.summary = KeyedTable(f"{self.root}/sensor_summary", SUMMARY_KEY, (), SUMMARY_COLUMNS)
         self.full_summary = KeyedTable(f"{self.root}/sensor_full_summary", SUMMARY_KEY, (),
                                        FULL_SUMMARY_COLUMNS)
-        self.counts = KeyedTable(f"{self.root}/count", ["ts"], (), ["ts", "count"])
+        self.counts = KeyedTable(f"{self.root}/minute_counts", ["ts"], (), ["ts", "count"])
+        self.count = KeyedTable(f"{self.root}/count", COUNT_KEY, (), COUNT_COLUMNS)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
@@ -97,15 +105,17 @@ class IngestTables:
             return spark.read.parquet(self.archive)
         if output == "rejects":
             return spark.read.parquet(self.rejects).drop("batch_id")
-        if output == "count":
-            return counts_with_average(self.counts.read(spark)).select(*COUNT_COLUMNS)
+        if output == "detail":
+            return self.detail_with_write_time(spark).select(*KEYED_READING_COLUMNS)
         return getattr(self, output).read(spark)
 
-    def detail_with_write_time(self, spark: SparkSession) -> DataFrame:
-        """History rows with `written_at`, the broker time of each row's winning message."""
+    def detail_with_write_time(self, spark: SparkSession, as_of: Column | None = None) -> DataFrame:
+        """Live history rows with `written_at`: written less than the lifetime before `as_of` (now)."""
         history = self.detail.history(spark)
         latest = latest_per_key(history, DETAIL_KEY, self.detail.order_by)
-        return latest.select(*KEYED_READING_COLUMNS, F.col("timestamp").alias("written_at"))
+        now = as_of if as_of is not None else F.current_timestamp()
+        return retain(latest, now, self.detail_ttl_seconds, "written_at").select(
+            *KEYED_READING_COLUMNS, "written_at")
 
     def row_counts(self, spark: SparkSession) -> DataFrame:
         """One row per output: its name and current row count."""
@@ -121,7 +131,8 @@ def write_reading_tables(batch: DataFrame, batch_id: int, tables: IngestTables,
         keyed = keyed_readings(accepted(parsed)).persist()
         try:
             tables.detail.write_batch(latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER)
-                                      .select(*STORED_READING_COLUMNS), batch_id)
+                                      .select(*STORED_READING_COLUMNS,
+                                              F.current_timestamp().alias("written_at")), batch_id)
             tables.last.write_batch(latest_per_key(keyed, LAST_KEY, ARRIVAL_ORDER)
                                     .select(*STORED_READING_COLUMNS), batch_id)
             tables.alarm.write_batch(latest_per_key(alarms(keyed, threshold), ALARM_KEY, ARRIVAL_ORDER)
@@ -149,6 +160,22 @@ def use_state_store(spark: SparkSession, config: IngestConfig) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+def refresh_moving_average(changed: DataFrame, batch_id: int, tables: IngestTables) -> None:
+    """Rewrite the count table from the earliest minute whose count changed.
+
+    A minute's moving average depends on it and the preceding non-empty
+    minutes, so no average before the earliest changed minute can change.
+    The per-minute count table has one row per minute, a size set by the
+    time span, not by the message volume.
+    """
+    first = changed.agg(F.min("ts")).first()[0]
+    if first is None:
+        return
+    spark = changed.sparkSession
+    averaged = counts_with_average(tables.counts.read(spark))
+    tables.count.write_batch(averaged.where(F.col("ts") >= F.lit(first)), batch_id)
+
+
 def _trigger(writer, every: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -225,14 +252,19 @@ def start_ingest(spark: SparkSession, config: IngestConfig) -> tuple[IngestTable
 def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTables, list[StreamingQuery]]:
     use_utc(spark)
     use_state_store(spark, config)
-    tables = IngestTables(config.root)
+    tables = IngestTables(config.root, config.detail_ttl_seconds)
     messages = stream_messages(spark, config.source, config.topic, config.fmt, config.starting,
                                config.max_files_per_trigger, config.source_options)
     decoded = decode_messages(messages)
     parsed = parse_messages(decoded)
     every, now = config.every, config.available_now
-    queries = [write_archive(parsed, tables.archive, tables.checkpoint("archive"),
-                             config.archive_every, now)]
+    # The archive reads the topic without a per-trigger file limit: each
+    # trigger (every `archive_every`, or once when draining) writes one set
+    # of large files.
+    archive_source = stream_messages(spark, config.source, config.topic, config.fmt,
+                                     config.starting, None, config.source_options)
+    queries = [write_archive(parse_messages(decode_messages(archive_source)), tables.archive,
+                             tables.checkpoint("archive"), config.archive_every, now)]
 
     threshold = config.threshold
     keyed = (decoded.writeStream
@@ -259,7 +291,8 @@ def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTab
         counts = (readings.groupBy(F.window("ts", "1 minute").start.alias("ts"))
                   .agg(F.count("ts").alias("count")))
         queries.append(write_keyed(counts, tables.counts, tables.checkpoint("count"),
-                                   "update", every, now))
+                                   "update", every, now,
+                                   also=lambda changed, bid: refresh_moving_average(changed, bid, tables)))
 
     if config.debug:
         queries.append(debug_stream(parsed, ["serial_number", "ts"],
