@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators.encode import render_json, render_rows
+from telemetra.functions.text import time_bucket
 from telemetra.operators.enrich import enrich_summary
 from telemetra.operators.keyed import latest_per_key, newest_first, preview, retain, upsert
 from telemetra.operators.readings import latest_alarm, latest_reading, sensor_detail
@@ -21,7 +21,7 @@ from telemetra.session import run_folder, use_utc
 from telemetra.sources.messages import read_table
 from telemetra.sources.meta import meta_line_rejects
 from telemetra.sources.tables import KeyedTable, copy_table, write_snapshot
-from telemetra.sources.topics import publish
+from telemetra.sources.topics import publish_rows
 
 # Order of stored write logs: the write time, then the micro-batch id.
 WRITE_ORDER = ["written_at", "batch_id"]
@@ -83,15 +83,18 @@ def newest_summary_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          "row_count", "max_value", "min_value", "avg_value")
 
 
-def ten_minute_slice(summary: DataFrame) -> DataFrame:
-    """Summary rows of the ten-minute slice holding the newest minute.
+def ten_minute_slice(summary: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Summary rows of one ten-minute slice, by the label's first eleven characters.
 
-    The slice is the label's first eleven characters. The newest label is a
-    scalar subquery (one aggregate over the table), so the filter runs in
-    parallel with no join.
+    The slice holds `as_of` when given, else the newest stored minute. The
+    newest label is a scalar subquery (one aggregate over the table), so the
+    filter runs in parallel with no join.
     """
-    newest = summary.agg(F.substring(F.max("time_bucket"), 1, 11)).scalar()
-    return summary.where(F.substring("time_bucket", 1, 11) == newest).select(*SUMMARY_COLUMNS)
+    if as_of is not None:
+        prefix = F.substring(time_bucket(F.lit(as_of).cast("timestamp")), 1, 11)
+    else:
+        prefix = summary.agg(F.substring(F.max("time_bucket"), 1, 11)).scalar()
+    return summary.where(F.substring("time_bucket", 1, 11) == prefix).select(*SUMMARY_COLUMNS)
 
 
 def ten_minute_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,18 +197,15 @@ def upsert_full_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_full_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every enriched summary row as `[v1,...,v27]` text on the full_summary topic."""
-    rows = enriched_summary(spark, data_dir)
-    messages = rows.select(render_rows(rows, FULL_SUMMARY_COLUMNS).alias("value"))
-    sink = publish(messages, run_folder(spark, "full_summary_topic"), topic="full_summary")
+    rows = enriched_summary(spark, data_dir).select(*FULL_SUMMARY_COLUMNS)
+    sink = publish_rows(rows, run_folder(spark, "full_summary_topic"), "full_summary", "row_text")
     return spark.read.parquet(sink).select("topic", F.col("value").cast("string").alias("value"))
 
 
 def publish_full_summary_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every enriched summary row as a JSON object on the full_summary topic."""
-    rows = enriched_summary(spark, data_dir)
-    messages = rows.select("serial_number", "time_bucket",
-                           render_json(rows, FULL_SUMMARY_COLUMNS).alias("value"))
-    sink = publish(messages, run_folder(spark, "full_summary_topic"), topic="full_summary",
-                   extra_columns=["serial_number", "time_bucket"])
+    rows = enriched_summary(spark, data_dir).select(*FULL_SUMMARY_COLUMNS)
+    sink = publish_rows(rows, run_folder(spark, "full_summary_topic"), "full_summary", "json",
+                        key_columns=["serial_number", "time_bucket"])
     return spark.read.parquet(sink).select(
         "serial_number", "time_bucket", F.col("value").cast("string").alias("value"))

@@ -38,6 +38,21 @@ def publish(messages: DataFrame, sink: str, topic: str = "full_summary",
     return sink
 
 
+def publish_rows(df: DataFrame, sink: str, topic: str = "full_summary", fmt: str = "row_text",
+                 transport: str = "parquet", key_columns: Sequence[str] = (),
+                 options: dict[str, str] | None = None) -> str:
+    """Send every row of `df` as one message: `[v1,...]` text (`row_text`) or a JSON object (`json`).
+
+    Columns keep `df`'s order. `key_columns` are copied next to the message
+    (Parquet transport only), e.g. to check what was sent.
+    """
+    from telemetra.operators.encode import render_json, render_rows
+    render = {"row_text": render_rows, "json": render_json}[fmt]
+    messages = df.select(*key_columns, render(df).alias("value"))
+    return publish(messages, sink, topic, transport, key_columns if transport == "parquet" else (),
+                   options)
+
+
 def write_topic(messages: DataFrame, folder: str, slice_starts: Sequence[str] = ()) -> list[str]:
     """Write envelope rows into a topic folder as consecutive slices of arrival time.
 

@@ -134,3 +134,27 @@ def test_plans_stay_in_the_jvm_and_shuffle_once(spark):
 def test_keyed_readings_keep_milliseconds(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 1, 1, 0, 0, 0, 123456),)], "ts timestamp")
     assert df.select(to_millis("ts")).first()[0] == dt.datetime(2026, 1, 1, 0, 0, 0, 123000)
+
+
+def test_ten_minute_slice_by_newest_minute_or_given_time(spark):
+    from telemetra.plans.tables import ten_minute_slice
+    from telemetra.schemas import SUMMARY_SCHEMA
+    labels = ["202605041149", "202605041150", "202605041157", "202605041203", "202605041159"]
+    rows = [("s", b) + (1.0,) * 12 + (1,) for b in labels]
+    summary = spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    newest = sorted(r["time_bucket"] for r in ten_minute_slice(summary).collect())
+    assert newest == ["202605041203"]
+    given = sorted(r["time_bucket"] for r in ten_minute_slice(summary, "2026-05-04 11:55:00").collect())
+    assert given == ["202605041150", "202605041157", "202605041159"]
+
+
+def test_metadata_file_reads_like_its_lines(spark, scratch_dir):
+    from telemetra.sources.meta import load_sensor_meta, read_meta_csv
+    from telemetra.sources.messages import read_table
+    lines = read_table(spark, data_dir("sf0.001"), "meta_lines").orderBy("line_no")
+    path = f"{scratch_dir}/sensors.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(r["line"] for r in lines.collect()) + "\n")
+    from_file = sorted(tuple(r) for r in load_sensor_meta(read_meta_csv(spark, path)).collect())
+    from_lines = sorted(tuple(r) for r in load_sensor_meta(lines).collect())
+    assert from_file == from_lines and len(from_file) > 0

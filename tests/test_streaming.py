@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from conftest import data_dir
@@ -85,3 +86,25 @@ def test_a_failing_output_stops_every_query(spark, scratch_dir):
     with pytest.raises(Exception):
         await_queries(spark, queries)
     assert not any(q.isActive for q in queries)
+
+
+def test_enrichment_counts_and_expiry_follow_the_stream(spark, scratch_dir):
+    from telemetra.operators.enrich import enrich_summary
+    from telemetra.operators.summary import reading_counts
+    from telemetra.plans.common import sensor_meta
+    messages = read_table(spark, data_dir("sf0.001"), "sensor_messages")
+    meta = sensor_meta(spark, data_dir("sf0.001"))
+    fill_topic(spark, messages, f"{scratch_dir}/topic", slices=3)
+    tables = run_ingest(spark, _config(f"{scratch_dir}/topic", f"{scratch_dir}/tables",
+                                       meta=meta, reading_counts=True))
+    readings = accepted(parse_messages(decode_messages(messages)))
+    expected_full = enrich_summary(window_summary(readings, "1 minute"), meta)
+    assert_same_rows(spark_rows(tables.read(spark, "full_summary")), spark_rows(expected_full),
+                     rel=1e-9, label="full_summary")
+    assert_same_rows(spark_rows(tables.read(spark, "count")),
+                     spark_rows(reading_counts(readings, "1 minute", 5)), rel=1e-9, label="count")
+    # History rows expire seven days after they were written.
+    live = tables.detail_with_write_time(spark)
+    assert live.count() == tables.read(spark, "detail").count() > 0
+    later = F.current_timestamp() + F.expr("INTERVAL 8 DAYS")
+    assert tables.detail_with_write_time(spark, as_of=later).count() == 0
