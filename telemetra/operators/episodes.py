@@ -2,7 +2,8 @@
 
 An episode is a maximal run of one sensor's consecutive alarm readings in
 which each step to the next reading is shorter than the gap limit; a normal
-reading or a longer gap ends it.
+reading or a longer gap ends it. Reporting gaps are the long pauses between
+a sensor's consecutive readings.
 
 Ordering every reading of a sensor in one window would put a busy sensor's
 whole history in one task. Instead the scan runs per (sensor, UTC day), and
@@ -20,6 +21,30 @@ from telemetra.functions.text import is_alarm
 from telemetra.schemas import ALARM_THRESHOLD
 
 
+def with_previous(rows: DataFrame, key: str, time_col: str, cols: list[str]) -> DataFrame:
+    """Add `prev_<c>` for `time_col` and each of `cols`: the previous row of the same key in time order.
+
+    The ordered scan runs per (key, UTC day). The first row of a day takes
+    the previous non-empty day's last row from a small per-day table, so a
+    key's whole history never has to sit in one task. Adds the `day` column.
+    """
+    carried = [time_col, *cols]
+    rows = rows.withColumn("day", F.date_trunc("day", time_col))
+    in_day = Window.partitionBy(key, "day").orderBy(time_col)
+    for c in carried:
+        rows = rows.withColumn(f"prev_{c}", F.lag(c).over(in_day))
+    last = (rows.groupBy(key, "day")
+            .agg(F.max_by(F.struct(*carried), F.col(time_col)).alias("_last")))
+    by_day = Window.partitionBy(key).orderBy("day")
+    before = last.select(key, "day", F.lag("_last").over(by_day).alias("_before"))
+    rows = (rows.join(before, [key, "day"], "inner")
+            .withColumn("_first", F.col(f"prev_{time_col}").isNull()))
+    for c in carried:
+        rows = rows.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col(f"_before.{c}"))
+                               .otherwise(F.col(f"prev_{c}")))
+    return rows.drop("_before", "_first")
+
+
 def alarm_episodes(readings: DataFrame, gap: str = "5 minutes",
                    threshold: float = ALARM_THRESHOLD) -> DataFrame:
     """One row per episode: serial_number, start_ts, end_ts, readings, max_value.
@@ -28,23 +53,10 @@ def alarm_episodes(readings: DataFrame, gap: str = "5 minutes",
     value are ignored. NaN values count as alarms and make max_value NaN.
     """
     rows = (readings.where(F.col("value").isNotNull())
-            .select("serial_number", "ts", "value",
-                    is_alarm("value", threshold).alias("alarm"),
-                    F.date_trunc("day", "ts").alias("day")))
+            .select("serial_number", "ts", "value", is_alarm("value", threshold).alias("alarm")))
+    rows = with_previous(rows, "serial_number", "ts", ["alarm"])
     in_day = Window.partitionBy("serial_number", "day").orderBy("ts")
-    rows = (rows.withColumn("prev_ts", F.lag("ts").over(in_day))
-            .withColumn("prev_alarm", F.lag("alarm").over(in_day)))
-
-    # Last reading of each sensor-day, and of the sensor's previous non-empty day.
-    days = (rows.groupBy("serial_number", "day")
-            .agg(F.max_by(F.struct("ts", "alarm"), "ts").alias("last")))
     by_day = Window.partitionBy("serial_number").orderBy("day")
-    days = days.withColumn("before", F.lag("last").over(by_day))
-
-    rows = (rows.join(days.select("serial_number", "day", "before"), ["serial_number", "day"], "inner")
-            .withColumn("prev_ts", F.coalesce("prev_ts", F.col("before.ts")))
-            .withColumn("prev_alarm", F.coalesce("prev_alarm", F.col("before.alarm")))
-            .drop("before"))
     continues = (F.col("prev_alarm") & (F.col("ts") < F.col("prev_ts") + F.expr(f"INTERVAL {gap}")))
     rows = rows.withColumn("start", F.when(F.col("alarm") & ~F.coalesce(continues, F.lit(False)),
                                            F.col("ts")))
@@ -66,3 +78,17 @@ def alarm_episodes(readings: DataFrame, gap: str = "5 minutes",
     return (alarm_rows.groupBy("serial_number", F.col("episode").alias("start_ts"))
             .agg(F.max("ts").alias("end_ts"), F.count("*").alias("readings"),
                  F.max("value").alias("max_value")))
+
+
+def reporting_gaps(readings: DataFrame, min_gap_minutes: float = 30.0) -> DataFrame:
+    """Periods longer than `min_gap_minutes` between a sensor's consecutive readings.
+
+    One row per gap: the reading before it (`gap_start`), the reading after
+    it (`gap_end`) and its length in minutes. Repeated readings count as
+    readings; serial numbers compare as exact text.
+    """
+    rows = with_previous(readings.select("serial_number", "ts"), "serial_number", "ts", [])
+    minutes = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(60_000_000.0)
+    return (rows.where(minutes > F.lit(min_gap_minutes))
+            .select("serial_number", F.col("prev_ts").alias("gap_start"),
+                    F.col("ts").alias("gap_end"), minutes.alias("gap_minutes")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetra.operators import reports as R
 from telemetra.operators import stats as S
 from telemetra.operators.enrich import enrich_summary
-from telemetra.operators.episodes import alarm_episodes
+from telemetra.operators.episodes import alarm_episodes, reporting_gaps
 from telemetra.operators.summary import window_summary
 from telemetra.plans.common import accepted_readings, message_table, parsed_messages, sensor_meta
 from telemetra.operators.readings import sensor_detail
@@ -132,3 +132,8 @@ def minute_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor statistics for every minute, enriched with sensor metadata."""
     minutes = window_summary(accepted_readings(spark, data_dir), "1 minute")
     return enrich_summary(minutes, sensor_meta(spark, data_dir))
+
+
+def sensor_reporting_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pauses longer than 30 minutes between a sensor's consecutive accepted readings."""
+    return reporting_gaps(accepted_readings(spark, data_dir), 30.0)

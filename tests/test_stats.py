@@ -87,7 +87,10 @@ def brute_episodes(rows, gap=dt.timedelta(minutes=5)):
 
 def test_alarm_episodes_match_brute_force_across_days(spark):
     rng = random.Random(11)
-    rows = []
+    # An episode running through midnight, and a normal reading just after one.
+    rows = [("m", dt.datetime(2026, 5, 4, 23, 58), 150.0), ("m", dt.datetime(2026, 5, 5, 0, 1), 160.0),
+            ("m", dt.datetime(2026, 5, 5, 0, 4), 170.0), ("n", dt.datetime(2026, 5, 4, 23, 59), 50.0),
+            ("n", dt.datetime(2026, 5, 5, 0, 2), 150.0)]
     for sensor in ("x", "y", "z"):
         t = T0
         for _ in range(300):
@@ -101,6 +104,7 @@ def test_alarm_episodes_match_brute_force_across_days(spark):
     expected = brute_episodes(rows)
     assert got == expected
     assert len({e[1].date() for e in expected}) > 1
+    assert ("m", dt.datetime(2026, 5, 4, 23, 58), dt.datetime(2026, 5, 5, 0, 4), 3, 170.0) in got
 
 
 def test_trailing_mean_matches_brute_force_over_sparse_days(spark):
@@ -134,3 +138,14 @@ def test_approximations_stay_within_their_bounds(spark):
         for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
             exact_q = next(v for i, v in enumerate(vals) if i + 1 >= q * len(vals))
             assert abs(r[col] - exact_q) <= 0.05 * abs(exact_q)
+
+
+def test_reporting_gaps_cross_midnight(spark):
+    from telemetra.operators.episodes import reporting_gaps
+    rows = [("a", dt.datetime(2026, 5, 4, 23, 40)), ("a", dt.datetime(2026, 5, 5, 0, 20)),
+            ("a", dt.datetime(2026, 5, 5, 0, 40)), ("a", dt.datetime(2026, 5, 5, 0, 40)),
+            ("a", dt.datetime(2026, 5, 7, 0, 0)), ("b", dt.datetime(2026, 5, 5, 1, 0))]
+    df = spark.createDataFrame(rows, "serial_number string, ts timestamp")
+    got = sorted((r["gap_start"], r["gap_end"], r["gap_minutes"]) for r in reporting_gaps(df, 30).collect())
+    assert got == [(dt.datetime(2026, 5, 4, 23, 40), dt.datetime(2026, 5, 5, 0, 20), 40.0),
+                   (dt.datetime(2026, 5, 5, 0, 40), dt.datetime(2026, 5, 7, 0, 0), 2840.0)]
