@@ -164,14 +164,16 @@ def enriched_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_summary_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Join stored summaries to metadata and upsert into sensor_full_summary.
 
-    Shows a 20-row preview of the join first. Re-running with the same
-    `target` replaces its keys and keeps its other rows.
+    Shows a 20-row preview of the join. The join runs once: it is written
+    as a batch of the target, and the preview reads that batch back.
+    Re-running with the same `target` replaces its keys and keeps its other
+    rows.
     """
     joined = enriched_summary(spark, data_dir)
-    preview(joined, 20, show=False).show(20, truncate=False)
     table = KeyedTable(target or run_folder(spark, "sensor_full_summary"), SUMMARY_KEY,
                        columns=FULL_SUMMARY_COLUMNS)
-    table.append(spark, joined)
+    batch = table.append(spark, joined)
+    preview(table.read_batch(spark, batch), 20, show=False).show(20, truncate=False)
     return table.read(spark)
 
 

@@ -54,6 +54,11 @@ class KeyedTable:
         (df.write.mode("overwrite")
          .parquet(f"{self.path}/gen={generation}/batch_id={batch_id}"))
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one write batch of the current generation, as written."""
+        gen = max(self.generation(spark), 0)
+        return spark.read.parquet(f"{self.path}/gen={gen}/batch_id={batch_id}")
+
     def append(self, spark: SparkSession, df: DataFrame) -> int:
         """Write `df` as the next batch of the current generation; returns its id."""
         gen = max(self.generation(spark), 0)

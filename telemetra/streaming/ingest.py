@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetra.operators.enrich import enrich_summary
@@ -303,17 +304,24 @@ def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTab
 
 def await_queries(spark: SparkSession, queries: list[StreamingQuery],
                   poll_seconds: int = 2) -> None:
-    """Wait until every query ends. When any fails, stop all of them and re-raise."""
+    """Wait until every query ends. When any fails, stop all of them and re-raise.
+
+    Only these queries are watched: a failure of another query in the same
+    session is not theirs to report.
+    """
     try:
         while True:
             for q in queries:
                 error = q.exception()
                 if error is not None:
                     raise error
-            if not any(q.isActive for q in queries):
+            active = [q for q in queries if q.isActive]
+            if not active:
                 return
-            spark.streams.awaitAnyTermination(poll_seconds)
-            spark.streams.resetTerminated()
+            try:
+                active[0].awaitTermination(poll_seconds)
+            except StreamingQueryException:
+                continue
     except BaseException:
         for q in queries:
             if q.isActive:

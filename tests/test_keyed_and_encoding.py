@@ -158,3 +158,27 @@ def test_metadata_file_reads_like_its_lines(spark, scratch_dir):
     from_file = sorted(tuple(r) for r in load_sensor_meta(read_meta_csv(spark, path)).collect())
     from_lines = sorted(tuple(r) for r in load_sensor_meta(lines).collect())
     assert from_file == from_lines and len(from_file) > 0
+
+
+def test_enrichment_rerun_replaces_keys_and_keeps_other_rows(spark, scratch_dir):
+    from telemetra.plans.tables import enrich_summary_job
+    from telemetra.schemas import FULL_SUMMARY_COLUMNS
+    target = f"{scratch_dir}/full"
+    table = KeyedTable(target, ["serial_number", "time_bucket"], columns=FULL_SUMMARY_COLUMNS)
+    first = enrich_summary_job(spark, data_dir("sf0.001"), target)
+    # A made-up row of a key the job never produces; it must survive reruns.
+    extra = first.limit(1).withColumn("time_bucket", F.lit("199901010000"))
+    table.append(spark, extra)
+    again = enrich_summary_job(spark, data_dir("sf0.001"), target)
+    rows = sorted(tuple(r) for r in again.collect())
+    assert len(rows) == first.count() + 1
+    assert sorted(tuple(r) for r in again.where("time_bucket <> '199901010000'").collect()) == \
+        sorted(tuple(r) for r in first.collect())
+
+
+def test_backfill_rerun_replaces_its_outputs(spark, scratch_dir):
+    from telemetra.plans.streams import backfill_ingest_batch_job
+    root = f"{scratch_dir}/backfill"
+    once = {r["output"]: r["rows"] for r in backfill_ingest_batch_job(spark, data_dir("sf0.001"), root).collect()}
+    twice = {r["output"]: r["rows"] for r in backfill_ingest_batch_job(spark, data_dir("sf0.001"), root).collect()}
+    assert once == twice and once["archive"] > 0
