@@ -52,8 +52,9 @@ def test_golden_stream_in_three_batches_equals_batch(spark, scratch_dir):
     assert counts == {"archive": 9, "detail": 6, "last": 3, "alarm": 2, "summary": 4, "rejects": 2}
 
 
-def test_stream_equals_batch_on_message_table(spark, scratch_dir):
-    messages = read_table(spark, data_dir("sf0.001"), "sensor_messages")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_equals_batch_on_message_table(spark, scratch_dir, folder):
+    messages = read_table(spark, data_dir(folder), "sensor_messages")
     fill_topic(spark, messages, f"{scratch_dir}/topic", slices=3)
     tables = run_ingest(spark, _config(f"{scratch_dir}/topic", f"{scratch_dir}/tables"))
     _assert_tables_equal(spark, tables, messages)
