@@ -6,10 +6,11 @@ reading or a longer gap ends it. Reporting gaps are the long pauses between
 a sensor's consecutive readings.
 
 Ordering every reading of a sensor in one window would put a busy sensor's
-whole history in one task. Instead the scan runs per (sensor, UTC day), and
-what crosses a day boundary travels through two small per-day tables: the
-day's last reading (for the first reading of the next day) and the start of
-an episode still open at the day's end.
+whole history in one task. Instead the scan runs per (sensor, UTC hour):
+one task holds at most one sensor's hour. What crosses an hour boundary
+travels through two small per-hour tables: the hour's last reading (for the
+first reading of the next non-empty hour) and the start of an episode still
+open at the hour's end.
 """
 
 from __future__ import annotations
@@ -21,23 +22,29 @@ from telemetra.functions.text import is_alarm
 from telemetra.schemas import ALARM_THRESHOLD
 
 
-def with_previous(rows: DataFrame, key: str, time_col: str, cols: list[str]) -> DataFrame:
+# Length of the time slices the ordered scans run in.
+SCAN_BUCKET = "hour"
+
+
+def with_previous(rows: DataFrame, key: str, time_col: str, cols: list[str],
+                  bucket: str = SCAN_BUCKET) -> DataFrame:
     """Add `prev_<c>` for `time_col` and each of `cols`: the previous row of the same key in time order.
 
-    The ordered scan runs per (key, UTC day). The first row of a day takes
-    the previous non-empty day's last row from a small per-day table, so a
-    key's whole history never has to sit in one task. Adds the `day` column.
+    The ordered scan runs per (key, time bucket). The first row of a bucket
+    takes the previous non-empty bucket's last row from a small per-bucket
+    table, so a key's whole history never has to sit in one task. Adds the
+    bucket start as column `slice`.
     """
     carried = [time_col, *cols]
-    rows = rows.withColumn("day", F.date_trunc("day", time_col))
-    in_day = Window.partitionBy(key, "day").orderBy(time_col)
+    rows = rows.withColumn("slice", F.date_trunc(bucket, time_col))
+    in_slice = Window.partitionBy(key, "slice").orderBy(time_col)
     for c in carried:
-        rows = rows.withColumn(f"prev_{c}", F.lag(c).over(in_day))
-    last = (rows.groupBy(key, "day")
+        rows = rows.withColumn(f"prev_{c}", F.lag(c).over(in_slice))
+    last = (rows.groupBy(key, "slice")
             .agg(F.max_by(F.struct(*carried), F.col(time_col)).alias("_last")))
-    by_day = Window.partitionBy(key).orderBy("day")
-    before = last.select(key, "day", F.lag("_last").over(by_day).alias("_before"))
-    rows = (rows.join(before, [key, "day"], "inner")
+    by_slice = Window.partitionBy(key).orderBy("slice")
+    before = last.select(key, "slice", F.lag("_last").over(by_slice).alias("_before"))
+    rows = (rows.join(before, [key, "slice"], "inner")
             .withColumn("_first", F.col(f"prev_{time_col}").isNull()))
     for c in carried:
         rows = rows.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col(f"_before.{c}"))
@@ -46,7 +53,7 @@ def with_previous(rows: DataFrame, key: str, time_col: str, cols: list[str]) ->
 
 
 def alarm_episodes(readings: DataFrame, gap: str = "5 minutes",
-                   threshold: float = ALARM_THRESHOLD) -> DataFrame:
+                   threshold: float = ALARM_THRESHOLD, bucket: str = SCAN_BUCKET) -> DataFrame:
     """One row per episode: serial_number, start_ts, end_ts, readings, max_value.
 
     `readings` must have one row per (serial_number, ts); rows with a NULL
@@ -54,27 +61,27 @@ def alarm_episodes(readings: DataFrame, gap: str = "5 minutes",
     """
     rows = (readings.where(F.col("value").isNotNull())
             .select("serial_number", "ts", "value", is_alarm("value", threshold).alias("alarm")))
-    rows = with_previous(rows, "serial_number", "ts", ["alarm"])
-    in_day = Window.partitionBy("serial_number", "day").orderBy("ts")
-    by_day = Window.partitionBy("serial_number").orderBy("day")
+    rows = with_previous(rows, "serial_number", "ts", ["alarm"], bucket)
+    in_slice = Window.partitionBy("serial_number", "slice").orderBy("ts")
+    by_slice = Window.partitionBy("serial_number").orderBy("slice")
     continues = (F.col("prev_alarm") & (F.col("ts") < F.col("prev_ts") + F.expr(f"INTERVAL {gap}")))
     rows = rows.withColumn("start", F.when(F.col("alarm") & ~F.coalesce(continues, F.lit(False)),
                                            F.col("ts")))
-    rows = rows.withColumn("day_start", F.last("start", ignorenulls=True).over(
-        in_day.rowsBetween(Window.unboundedPreceding, 0)))
-
-    # Start of the episode still open at each day's end, carried to the next day.
-    ends = (rows.groupBy("serial_number", "day")
-            .agg(F.max_by(F.struct("alarm", "day_start"), "ts").alias("end")))
-    latest_start = F.last("end.day_start", ignorenulls=True).over(
-        by_day.rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumn("slice_start", F.last("start", ignorenulls=True).over(
+        in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+
+    # Start of the episode still open at each bucket's end, carried to the next one.
+    ends = (rows.groupBy("serial_number", "slice")
+            .agg(F.max_by(F.struct("alarm", "slice_start"), "ts").alias("end")))
+    latest_start = F.last("end.slice_start", ignorenulls=True).over(
+        by_slice.rowsBetween(Window.unboundedPreceding, 0))
     ends = ends.withColumn("open_start", F.when(F.col("end.alarm"), latest_start))
-    carry = ends.select("serial_number", "day",
-                        F.lag("open_start").over(by_day).alias("carry"))
+    carry = ends.select("serial_number", "slice",
+                        F.lag("open_start").over(by_slice).alias("carry"))
 
     alarm_rows = (rows.where("alarm")
-                  .join(carry, ["serial_number", "day"], "inner")
-                  .withColumn("episode", F.coalesce("day_start", "carry")))
+                  .join(carry, ["serial_number", "slice"], "inner")
+                  .withColumn("episode", F.coalesce("slice_start", "carry")))
     return (alarm_rows.groupBy("serial_number", F.col("episode").alias("start_ts"))
             .agg(F.max("ts").alias("end_ts"), F.count("*").alias("readings"),
                  F.max("value").alias("max_value")))

@@ -4,12 +4,12 @@ per-group outliers and an iterative robust baseline.
 Distinct counts, percentiles and the baseline reduce readings with mergeable
 aggregates (counts, sums, HyperLogLog++ sketches, quantile summaries), so
 each group is combined map-side and no group's raw values are gathered in
-one place. Per-day outliers use window aggregates over (sensor, day).
+one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,17 +44,19 @@ def zscore_outliers(readings: DataFrame, limit: float = 3.0, min_count: int = 3)
     """Readings more than `limit` sample deviations from their sensor's mean that UTC day.
 
     Groups with fewer than `min_count` values or zero deviation give nothing.
-    The group statistics are window aggregates over (sensor, day), so the
-    readings are scanned and shuffled once; one group is one sensor's day.
+    Each group's count, mean and deviation are aggregated first (combined
+    map-side) and joined back on (sensor, day). No group is ever gathered in
+    one task: adaptive execution broadcasts the small statistics side, or
+    splits the partitions of a hot sensor-day across tasks.
     """
-    group = Window.partitionBy("serial_number", "_day")
-    values = (finite_values(readings).withColumn("_day", F.to_date("ts"))
-              .withColumn("_n", F.count("value").over(group))
-              .withColumn("_m", F.avg("value").over(group))
-              .withColumn("_s", F.stddev_samp("value").over(group)))
+    values = finite_values(readings).withColumn("_day", F.to_date("ts"))
+    stats = (values.groupBy("serial_number", "_day")
+             .agg(F.count("*").alias("_n"), F.avg("value").alias("_m"),
+                  F.stddev_samp("value").alias("_s"))
+             .where((F.col("_n") >= min_count) & (F.col("_s") > 0)))
     z = (F.col("value") - F.col("_m")) / F.col("_s")
-    return (values.where((F.col("_n") >= min_count) & (F.col("_s") > 0)
-                         & (F.abs(F.col("value") - F.col("_m")) > F.lit(limit) * F.col("_s")))
+    return (values.join(stats, ["serial_number", "_day"], "inner")
+            .where(F.abs(F.col("value") - F.col("_m")) > F.lit(limit) * F.col("_s"))
             .select("partition", "offset", "serial_number", "ts", "value", z.alias("z")))
 
 

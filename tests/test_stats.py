@@ -85,7 +85,8 @@ def brute_episodes(rows, gap=dt.timedelta(minutes=5)):
                   for e in out)
 
 
-def test_alarm_episodes_match_brute_force_across_days(spark):
+@pytest.mark.parametrize("bucket", ["hour", "day"])
+def test_alarm_episodes_match_brute_force_across_days(spark, bucket):
     rng = random.Random(11)
     # An episode running through midnight, and a normal reading just after one.
     rows = [("m", dt.datetime(2026, 5, 4, 23, 58), 150.0), ("m", dt.datetime(2026, 5, 5, 0, 1), 160.0),
@@ -100,7 +101,7 @@ def test_alarm_episodes_match_brute_force_across_days(spark):
     df = spark.createDataFrame(rows, "serial_number string, ts timestamp, value double")
     got = sorted((r["serial_number"], r["start_ts"], r["end_ts"], r["readings"],
                   "NaN" if math.isnan(r["max_value"]) else r["max_value"])
-                 for r in alarm_episodes(df).collect())
+                 for r in alarm_episodes(df, bucket=bucket).collect())
     expected = brute_episodes(rows)
     assert got == expected
     assert len({e[1].date() for e in expected}) > 1
