@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.session import workspace
+
 
 def finite_values(readings: DataFrame) -> DataFrame:
     """Readings whose value is a finite number (NULL and NaN dropped)."""
@@ -75,6 +77,7 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
     re-reading the source; the per-sensor state is checkpointed each round
     to keep the plan short.
     """
+    workspace(spark)
     values = finite_values(readings).select("serial_number", "value").checkpoint(eager=True)
     state = (values.groupBy("serial_number").agg(F.count("*").alias("_n"))
              .select("serial_number",

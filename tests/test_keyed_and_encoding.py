@@ -182,3 +182,11 @@ def test_backfill_rerun_replaces_its_outputs(spark, scratch_dir):
     once = {r["output"]: r["rows"] for r in backfill_ingest_batch_job(spark, data_dir("sf0.001"), root).collect()}
     twice = {r["output"]: r["rows"] for r in backfill_ingest_batch_job(spark, data_dir("sf0.001"), root).collect()}
     assert once == twice and once["archive"] > 0
+
+
+def test_jobs_write_under_the_configured_checkpoint_folder(spark):
+    from telemetra.session import run_folder, workspace
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert workspace(spark) == configured.rstrip("/")
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first != second and first.startswith(configured.rstrip("/") + "/job-")
