@@ -7,6 +7,8 @@ is drained (`availableNow`), and returns what the sinks hold.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def fill_topic(spark: SparkSession, messages: DataFrame, folder: str, slices: in
         messages = messages.where(F.col("timestamp") < F.lit(until).cast("timestamp"))
     if since is not None:
         messages = messages.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
-    write_topic(messages, f"{folder}/{'part' if since is None else 'rest'}",
+    write_topic(messages, f"{folder}/replay-{uuid.uuid4().hex[:12]}",
                 slice_starts(messages, slices))
 
 

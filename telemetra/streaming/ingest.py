@@ -131,11 +131,17 @@ def write_reading_tables(batch: DataFrame, batch_id: int, tables: IngestTables,
     try:
         keyed = keyed_readings(accepted(parsed)).persist()
         try:
-            tables.detail.write_batch(latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER)
-                                      .select(*STORED_READING_COLUMNS,
-                                              F.current_timestamp().alias("written_at")), batch_id)
-            tables.last.write_batch(latest_per_key(keyed, LAST_KEY, ARRIVAL_ORDER)
-                                    .select(*STORED_READING_COLUMNS), batch_id)
+            detail = latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER).persist()
+            try:
+                tables.detail.write_batch(detail.select(*STORED_READING_COLUMNS,
+                                                        F.current_timestamp().alias("written_at")),
+                                          batch_id)
+                # A sensor's last-arriving message also wins its own millisecond,
+                # so the latest reading is found among the reduced history rows.
+                tables.last.write_batch(latest_per_key(detail, LAST_KEY, ARRIVAL_ORDER)
+                                        .select(*STORED_READING_COLUMNS), batch_id)
+            finally:
+                detail.unpersist()
             tables.alarm.write_batch(latest_per_key(alarms(keyed, threshold), ALARM_KEY, ARRIVAL_ORDER)
                                      .select(*STORED_READING_COLUMNS), batch_id)
         finally:
