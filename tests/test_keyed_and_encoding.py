@@ -190,3 +190,27 @@ def test_jobs_write_under_the_configured_checkpoint_folder(spark):
     assert workspace(spark) == configured.rstrip("/")
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second and first.startswith(configured.rstrip("/") + "/job-")
+
+
+keyed_rows = st.lists(st.tuples(
+    st.sampled_from(["a", "b", "c", "A", ""]),
+    st.integers(min_value=0, max_value=5),
+    st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, width=64)),
+), min_size=0, max_size=30)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(keyed_rows, keyed_rows)
+def test_last_write_wins_and_upsert_are_idempotent(spark, rows, changes):
+    schema = "k string, t int, v double"
+    df = spark.createDataFrame(rows, schema)
+    once = latest_per_key(df, ["k"], ["t", "v"])
+    twice = latest_per_key(once, ["k"], ["t", "v"])
+    norm = lambda d: sorted((r["k"], r["t"], "NaN" if r["v"] != r["v"] else r["v"]) for r in d.collect())
+    assert norm(once) == norm(twice)
+    assert len(norm(once)) == len({r[0] for r in rows})
+    new = latest_per_key(spark.createDataFrame(changes, schema), ["k"], ["t", "v"])
+    merged = upsert(once, new, ["k"])
+    assert norm(upsert(merged, new, ["k"])) == norm(merged)
+    keys = {r[0] for r in rows} | {r[0] for r in changes}
+    assert {r["k"] for r in merged.collect()} == keys
