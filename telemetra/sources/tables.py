@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from telemetra.operators.keyed import latest_per_key
 
+# Errors that mean a table folder holds no data yet.
+NOT_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
 
 class KeyedTable:
     """A Parquet folder holding a keyed table as a log of batches.
@@ -36,10 +39,13 @@ class KeyedTable:
         self.columns = list(columns) if columns else None
 
     def _raw(self, spark: SparkSession) -> DataFrame | None:
+        """All stored batches, or None for a table that was never written."""
         try:
             return spark.read.option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in NOT_WRITTEN:
+                return None
+            raise
 
     def generation(self, spark: SparkSession) -> int:
         """The current generation, or -1 for a table never written."""
