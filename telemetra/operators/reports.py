@@ -171,15 +171,19 @@ def retired_sensor_readings(readings: DataFrame, meta: DataFrame) -> DataFrame:
 
 def silent_sensors(readings: DataFrame, meta: DataFrame, as_of: str,
                    window_hours: int = 24) -> DataFrame:
-    """Described, non-retired sensors with no reading in [as_of - window, as_of)."""
+    """Described, non-retired sensors with no reading in [as_of - window, as_of).
+
+    One aggregation per sensor gives both its last reading and whether it
+    reported in the window; the metadata is then joined to that.
+    """
     end = F.lit(as_of).cast("timestamp")
     start = end - F.make_dt_interval(hours=F.lit(window_hours))
-    recent = (readings.where((F.col("ts") >= start) & (F.col("ts") < end))
-              .select("serial_number").distinct())
-    last = readings.groupBy("serial_number").agg(F.max("ts").alias("last_ts"))
+    in_window = (F.col("ts") >= start) & (F.col("ts") < end)
+    per_sensor = readings.groupBy("serial_number").agg(
+        F.max("ts").alias("last_ts"), F.max(in_window.cast("int")).alias("_recent"))
     candidates = meta.where(~F.coalesce(F.col("retired"), F.lit(False))).select("serial_number")
-    return (candidates.join(recent, "serial_number", "left_anti")
-            .join(last, "serial_number", "left")
+    return (candidates.join(per_sensor, "serial_number", "left")
+            .where(F.coalesce(F.col("_recent"), F.lit(0)) == 0)
             .select("serial_number", "last_ts"))
 
 
