@@ -5,6 +5,9 @@ which each step to the next reading is shorter than the gap limit; a normal
 reading or a longer gap ends it. Reporting gaps are the long pauses between
 a sensor's consecutive readings.
 
+The narrow input (sensor, time, value) is written once to the checkpoint
+folder, because the scan reads it in several branches.
+
 Ordering every reading of a sensor in one window would put a busy sensor's
 whole history in one task. Instead the scan runs per (sensor, UTC hour):
 one task holds at most one sensor's hour. What crosses an hour boundary
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.text import is_alarm
 from telemetra.schemas import ALARM_THRESHOLD
+from telemetra.session import materialize
 
 
 # Length of the time slices the ordered scans run in.
@@ -59,8 +63,9 @@ def alarm_episodes(readings: DataFrame, gap: str = "5 minutes",
     `readings` must have one row per (serial_number, ts); rows with a NULL
     value are ignored. NaN values count as alarms and make max_value NaN.
     """
-    rows = (readings.where(F.col("value").isNotNull())
-            .select("serial_number", "ts", "value", is_alarm("value", threshold).alias("alarm")))
+    rows = materialize(readings.where(F.col("value").isNotNull())
+                       .select("serial_number", "ts", "value",
+                               is_alarm("value", threshold).alias("alarm")))
     rows = with_previous(rows, "serial_number", "ts", ["alarm"], bucket)
     in_slice = Window.partitionBy("serial_number", "slice").orderBy("ts")
     by_slice = Window.partitionBy("serial_number").orderBy("slice")
@@ -94,7 +99,8 @@ def reporting_gaps(readings: DataFrame, min_gap_minutes: float = 30.0) -> DataFr
     it (`gap_end`) and its length in minutes. Repeated readings count as
     readings; serial numbers compare as exact text.
     """
-    rows = with_previous(readings.select("serial_number", "ts"), "serial_number", "ts", [])
+    rows = with_previous(materialize(readings.select("serial_number", "ts")),
+                         "serial_number", "ts", [])
     minutes = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(60_000_000.0)
     return (rows.where(minutes > F.lit(min_gap_minutes))
             .select("serial_number", F.col("prev_ts").alias("gap_start"),

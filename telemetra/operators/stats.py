@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.session import workspace
+from telemetra.session import materialize
 
 
 def finite_values(readings: DataFrame) -> DataFrame:
@@ -77,8 +77,7 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
     re-reading the source; the per-sensor state is checkpointed each round
     to keep the plan short.
     """
-    workspace(spark)
-    values = finite_values(readings).select("serial_number", "value").checkpoint(eager=True)
+    values = materialize(finite_values(readings).select("serial_number", "value"))
     state = (values.groupBy("serial_number").agg(F.count("*").alias("_n"))
              .select("serial_number",
                      F.array().cast("array<struct<m:double,s:double>>").alias("bounds"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and shuffle
 # partition counts from runtime sizes, and splits skewed join partitions.
@@ -63,3 +63,14 @@ def workspace(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the workspace for one run of a job."""
     return f"{workspace(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the checkpoint folder and continue from the written copy.
+
+    For inputs that a plan reads in several branches: each branch then scans
+    the copy instead of recomputing its lineage, and a lost executor
+    recomputes from the copy, not from the source.
+    """
+    workspace(df.sparkSession)
+    return df.checkpoint(eager=True)
