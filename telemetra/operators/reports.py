@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.text import is_alarm, to_millis
 from telemetra.schemas import ALARM_THRESHOLD, ARRIVAL_ORDER
+from telemetra.session import materialize
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -26,10 +27,10 @@ def _seconds_between(later: str, earlier: str):
 def top_sensors_by_readings(readings: DataFrame, n: int = 20) -> DataFrame:
     """The n sensors with the most readings (ties by serial number), with their share of all readings.
 
-    The grand total is a scalar subquery over the same per-sensor counts, so
-    the plan stays lazy and the counting shuffle can be shared.
+    The per-sensor counts (one row per sensor) are written once; the top
+    rows and the grand total (a scalar subquery) both read them.
     """
-    counts = readings.groupBy("serial_number").agg(F.count("*").alias("readings"))
+    counts = materialize(readings.groupBy("serial_number").agg(F.count("*").alias("readings")))
     total = counts.agg(F.sum("readings")).scalar()
     top = counts.orderBy(F.col("readings").desc(), F.col("serial_number").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("readings").desc(), F.col("serial_number").asc()))

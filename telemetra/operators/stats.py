@@ -46,12 +46,14 @@ def zscore_outliers(readings: DataFrame, limit: float = 3.0, min_count: int = 3)
     """Readings more than `limit` sample deviations from their sensor's mean that UTC day.
 
     Groups with fewer than `min_count` values or zero deviation give nothing.
-    Each group's count, mean and deviation are aggregated first (combined
-    map-side) and joined back on (sensor, day). No group is ever gathered in
+    The narrow values are written once; each group's count, mean and
+    deviation are aggregated from them (combined map-side) and joined back
+    on (sensor, day). No group is ever gathered in
     one task: adaptive execution broadcasts the small statistics side, or
     splits the partitions of a hot sensor-day across tasks.
     """
-    values = finite_values(readings).withColumn("_day", F.to_date("ts"))
+    values = materialize(finite_values(readings).select(
+        "partition", "offset", "serial_number", "ts", "value", F.to_date("ts").alias("_day")))
     stats = (values.groupBy("serial_number", "_day")
              .agg(F.count("*").alias("_n"), F.avg("value").alias("_m"),
                   F.stddev_samp("value").alias("_s"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.text import time_bucket
 from telemetra.schemas import MEASURES, SUMMARY_COLUMNS
+from telemetra.session import materialize
 
 
 def _stat_aggregates() -> list:
@@ -122,10 +123,12 @@ def reading_counts(readings: DataFrame, duration: str = "1 minute", n: int = 5)
     """Readings per non-empty window over all sensors, and their moving average.
 
     `count_ma` is the mean count over the window and the up to n-1 preceding
-    non-empty windows. `pk` is always 0: the fleet-wide series.
+    non-empty windows. `pk` is always 0: the fleet-wide series. The counts
+    (one row per window) are written once, since the moving average reads
+    them in several branches.
     """
-    counts = (readings.groupBy(F.window("ts", duration).start.alias("ts"))
-              .agg(F.count("ts").alias("count")))
+    counts = materialize(readings.groupBy(F.window("ts", duration).start.alias("ts"))
+                         .agg(F.count("ts").alias("count")))
     return counts_with_average(counts, n)
 
 
