@@ -8,7 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
-from telemetra.session import build_session
+from telemetra.session import build_session, workspace
 
 TABLES = ["sensor_messages", "meta_lines", "summary_writes", "alarm_writes"]
 
@@ -29,10 +29,12 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
-        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")
+    # Jobs write under the configured spark.checkpoint.dir; a fresh local
+    # folder is used only where none is configured.
+    workspace(session)
     yield session
 
 

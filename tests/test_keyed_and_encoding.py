@@ -186,8 +186,8 @@ def test_backfill_rerun_replaces_its_outputs(spark, scratch_dir):
 
 def test_jobs_write_under_the_configured_checkpoint_folder(spark):
     from telemetra.session import run_folder, workspace
-    configured = spark.conf.get("spark.checkpoint.dir")
-    assert workspace(spark) == configured.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert configured and workspace(spark) == configured.rstrip("/")
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second and first.startswith(configured.rstrip("/") + "/job-")
 
