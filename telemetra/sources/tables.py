@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,12 @@ class KeyedTable:
         self.keys = list(keys)
         self.order_by = [*order_by, "batch_id"]
         self.columns = list(columns) if columns else None
+        self.pinned: int | None = None
+
+    def pin(self, spark: SparkSession) -> int:
+        """Fix the generation that `write_batch` writes to (for long-running writers)."""
+        self.pinned = max(self.generation(spark), 0)
+        return self.pinned
 
     def _raw(self, spark: SparkSession) -> DataFrame | None:
         """All stored batches, or None for a table that was never written."""
@@ -55,8 +61,14 @@ class KeyedTable:
         top = raw.agg(F.max("gen")).first()[0]
         return -1 if top is None else int(top)
 
-    def write_batch(self, df: DataFrame, batch_id: int, generation: int = 0) -> None:
-        """Write `df` (one row per key) as batch `batch_id`, replacing any earlier attempt."""
+    def write_batch(self, df: DataFrame, batch_id: int, generation: int | None = None) -> None:
+        """Write `df` (one row per key) as batch `batch_id`, replacing any earlier attempt.
+
+        Without `generation`, the pinned or else the current generation is used.
+        """
+        if generation is None:
+            generation = self.pinned if self.pinned is not None else max(
+                self.generation(df.sparkSession), 0)
         (df.write.mode("overwrite")
          .parquet(f"{self.path}/gen={generation}/batch_id={batch_id}"))
 
@@ -80,6 +92,19 @@ class KeyedTable:
         self.write_batch(df, 0, gen)
         return gen
 
+    def compact(self, spark: SparkSession, keep: Column | None = None) -> int:
+        """Rewrite the current rows, with their stored columns, as a new generation.
+
+        Older generations are left in place for readers still using them.
+        `keep` drops rows that fail it, for example expired history rows. Run
+        it while no writer is active; a streaming writer restarted afterwards
+        writes into the new generation.
+        """
+        current = latest_per_key(self.history(spark), self.keys, self.order_by).drop("batch_id")
+        if keep is not None:
+            current = current.where(keep)
+        return self.replace(spark, current)
+
     def history(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Every stored write of the current generation, with `batch_id`.
 

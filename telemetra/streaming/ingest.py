@@ -97,6 +97,15 @@ class IngestTables:
         self.counts = KeyedTable(f"{self.root}/minute_counts", ["ts"], (), ["ts", "count"])
         self.count = KeyedTable(f"{self.root}/count", COUNT_KEY, (), COUNT_COLUMNS)
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        return [self.detail, self.last, self.alarm, self.summary, self.full_summary,
+                self.counts, self.count]
+
+    def pin(self, spark: SparkSession) -> None:
+        """Fix each keyed table's write generation for the queries about to start."""
+        for table in self.keyed_tables():
+            table.pin(spark)
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -260,6 +269,7 @@ def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTab
     use_utc(spark)
     use_state_store(spark, config)
     tables = IngestTables(config.root, config.detail_ttl_seconds)
+    tables.pin(spark)
     messages = stream_messages(spark, config.source, config.topic, config.fmt, config.starting,
                                config.max_files_per_trigger, config.source_options)
     decoded = decode_messages(messages)

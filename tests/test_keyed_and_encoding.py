@@ -214,3 +214,19 @@ def test_last_write_wins_and_upsert_are_idempotent(spark, rows, changes):
     assert norm(upsert(merged, new, ["k"])) == norm(merged)
     keys = {r[0] for r in rows} | {r[0] for r in changes}
     assert {r["k"] for r in merged.collect()} == keys
+
+
+def test_compaction_keeps_current_rows_and_later_writes_win(spark, scratch_dir):
+    table = KeyedTable(f"{scratch_dir}/t", ["k"], ["t"], columns=["k", "t", "v"])
+    schema = "k string, t int, v double"
+    table.append(spark, spark.createDataFrame([("a", 1, 1.0), ("b", 1, 2.0)], schema))
+    table.append(spark, spark.createDataFrame([("a", 2, 3.0), ("c", 1, None)], schema))
+    before = sorted(tuple(r) for r in table.read(spark).collect())
+    table.compact(spark)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == before
+    assert table.history(spark).count() == 3
+    table.pin(spark)
+    table.write_batch(spark.createDataFrame([("b", 5, 9.0)], schema), 7)
+    assert ("b", 5, 9.0) in [tuple(r) for r in table.read(spark).collect()]
+    table.compact(spark, keep=F.col("k") != "c")
+    assert sorted(r["k"] for r in table.read(spark).collect()) == ["a", "b"]
