@@ -16,6 +16,7 @@ from telemetra.plans.common import accepted_readings, message_table, parsed_mess
 from telemetra.schemas import COUNT_COLUMNS, COUNT_KEY, SUMMARY_COLUMNS, SUMMARY_KEY
 from telemetra.session import run_folder, use_utc
 from telemetra.sources.messages import decode_messages
+from telemetra.sources.archive import append_archive, read_archive
 from telemetra.sources.tables import KeyedTable
 
 
@@ -71,19 +72,13 @@ def replay_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition", "offset", "hours", F.col("value").cast("string").alias("text"))
 
 
-def write_archive(parsed: DataFrame, path: str) -> str:
-    """Append parsed messages (rejects included) to a Parquet archive folder."""
-    parsed.select(*PARSED_COLUMNS).write.mode("append").parquet(path)
-    return path
-
-
 def rebuild_summary(spark: SparkSession, archive: str, table: KeyedTable) -> DataFrame:
     """Recompute the per-minute summary from an archive folder and replace `table` with it.
 
     Reads the archive once; only its accepted rows count. The history table
     is never used, since it has collapsed repeated messages.
     """
-    rows = accepted(spark.read.parquet(archive))
+    rows = accepted(read_archive(spark, archive))
     table.replace(spark, window_summary(rows, "1 minute"))
     return table.read(spark)
 
@@ -91,6 +86,6 @@ def rebuild_summary(spark: SparkSession, archive: str, table: KeyedTable) -> Dat
 def rebuild_summary_from_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every parsed message, then rebuild the per-minute summary from the archive."""
     folder = run_folder(spark, "rebuild")
-    archive = write_archive(parsed_messages(spark, data_dir), f"{folder}/archive")
+    archive = append_archive(parsed_messages(spark, data_dir), f"{folder}/archive")
     table = KeyedTable(f"{folder}/sensor_summary", SUMMARY_KEY, columns=SUMMARY_COLUMNS)
     return rebuild_summary(spark, archive, table)
