@@ -112,13 +112,21 @@ class IngestTables:
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """Current content of one output."""
         if output == "archive":
-            return spark.read.parquet(self.archive)
+            return self._log(spark, self.archive).select(*PARSED_COLUMNS)
         if output == "rejects":
-            return spark.read.parquet(self.rejects).drop("batch_id")
+            return self._log(spark, self.rejects)
         if output == "detail":
             return self.detail_with_write_time(spark).select(*KEYED_READING_COLUMNS)
         return getattr(self, output).read(spark)
 
+    @staticmethod
+    def _log(spark: SparkSession, path: str) -> DataFrame:
+        """An append-only output: stream batches, or the newest generation of a backfill."""
+        raw = spark.read.parquet(path)
+        if "gen" in raw.columns:
+            return KeyedTable(path, ["partition", "offset"]).history(spark).drop("batch_id")
+        return raw.drop("batch_id")
+
     def detail_with_write_time(self, spark: SparkSession, as_of: Column | None = None) -> DataFrame:
         """Live history rows with `written_at`: written less than the lifetime before `as_of` (now)."""
         history = self.detail.history(spark)

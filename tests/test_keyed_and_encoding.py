@@ -230,3 +230,14 @@ def test_compaction_keeps_current_rows_and_later_writes_win(spark, scratch_dir):
     assert ("b", 5, 9.0) in [tuple(r) for r in table.read(spark).collect()]
     table.compact(spark, keep=F.col("k") != "c")
     assert sorted(r["k"] for r in table.read(spark).collect()) == ["a", "b"]
+
+
+def test_backfill_outputs_read_like_stream_outputs(spark, scratch_dir):
+    from telemetra.plans.streams import backfill_ingest_batch_job
+    from telemetra.streaming.ingest import IngestTables
+    root = f"{scratch_dir}/backfill"
+    counts = {r["output"]: r["rows"] for r in backfill_ingest_batch_job(spark, data_dir("sf0.001"), root).collect()}
+    backfill_ingest_batch_job(spark, data_dir("sf0.001"), root)
+    tables = IngestTables(root)
+    for name in ("archive", "rejects", "detail", "last", "alarm", "summary"):
+        assert tables.read(spark, name).count() == counts[name], name
