@@ -25,9 +25,8 @@ from telemetra.sources.tables import KeyedTable
 from telemetra.sources.topics import write_topic
 from telemetra.streaming.ingest import IngestConfig, IngestTables, run_ingest
 
-# Draining a replayed topic folder: one file per micro-batch, and the replay
-# cut into this many arrival-time slices, so every run spans several batches.
-FILES_PER_TRIGGER = 1
+# A replay is cut into this many arrival-time slices; each micro-batch takes
+# about one slice, so every run spans several batches.
 TOPIC_SLICES = 4
 
 
@@ -41,27 +40,31 @@ def slice_starts(messages: DataFrame, slices: int) -> list[str]:
 
 
 def fill_topic(spark: SparkSession, messages: DataFrame, folder: str, slices: int = TOPIC_SLICES,
-               until: str | None = None, since: str | None = None) -> None:
+               until: str | None = None, since: str | None = None) -> int:
     """Replay envelope rows into a topic folder in arrival-time slices.
 
     `until` / `since` restrict the replay to broker times before / from a
-    point, to run a stream in parts.
+    point, to run a stream in parts. Returns the largest number of files in
+    a slice: used as the files per trigger, a micro-batch takes about one
+    slice however large the replay is.
     """
     if until is not None:
         messages = messages.where(F.col("timestamp") < F.lit(until).cast("timestamp"))
     if since is not None:
         messages = messages.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
-    write_topic(messages, f"{folder}/replay-{uuid.uuid4().hex[:12]}",
-                slice_starts(messages, slices))
+    written = write_topic(messages, f"{folder}/replay-{uuid.uuid4().hex[:12]}",
+                          slice_starts(messages, slices))
+    return max([len(spark.read.parquet(w).inputFiles()) for w in written] + [1])
 
 
-def replay_config(spark: SparkSession, topic: str, root: str, **options) -> IngestConfig:
+def replay_config(spark: SparkSession, topic: str, root: str, files_per_trigger: int = 1,
+                  **options) -> IngestConfig:
     """Ingest settings for draining a replayed topic folder once.
 
     State and per-batch shuffles get one partition per core of the session.
     """
     return IngestConfig(source=topic, root=root, available_now=True,
-                        max_files_per_trigger=FILES_PER_TRIGGER,
+                        max_files_per_trigger=files_per_trigger,
                         state_partitions=spark.sparkContext.defaultParallelism,
                         source_options={"recursiveFileLookup": "true"}, **options)
 
@@ -70,8 +73,9 @@ def _ingest_run(spark: SparkSession, data_dir: str, **options) -> tuple[IngestTa
     use_utc(spark)
     root = run_folder(spark, "ingest")
     topic = f"{root}/topic"
-    fill_topic(spark, read_table(spark, data_dir, "sensor_messages"), topic)
-    return run_ingest(spark, replay_config(spark, topic, f"{root}/tables", **options)), root
+    per_slice = fill_topic(spark, read_table(spark, data_dir, "sensor_messages"), topic)
+    config = replay_config(spark, topic, f"{root}/tables", per_slice, **options)
+    return run_ingest(spark, config), root
 
 
 def ingest_sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +150,10 @@ def restart_ingest_stream_job(spark: SparkSession, data_dir: str,
     root = run_folder(spark, "ingest_restart")
     topic = f"{root}/topic"
     messages = read_table(spark, data_dir, "sensor_messages")
-    config = replay_config(spark, topic, f"{root}/tables")
-    fill_topic(spark, messages, topic, until=stop_at)
-    run_ingest(spark, config)
-    fill_topic(spark, messages, topic, since=stop_at)
-    tables = run_ingest(spark, config)
+    per_slice = fill_topic(spark, messages, topic, until=stop_at)
+    run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice))
+    per_slice = fill_topic(spark, messages, topic, since=stop_at)
+    tables = run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice))
     return tables.read(spark, "summary")
 
 
