@@ -71,6 +71,7 @@ class IngestConfig:
     state_store: str = "rocksdb"
     state_partitions: int | None = None
     detail_ttl_seconds: int = DETAIL_TTL_SECONDS
+    last_by: str = "arrival"
     source_options: dict[str, str] = field(default_factory=dict)
 
 
@@ -81,14 +82,17 @@ class IngestTables:
     expire `detail_ttl_seconds` after their last write, like a table TTL.
     """
 
-    def __init__(self, root: str, detail_ttl_seconds: int = DETAIL_TTL_SECONDS):
+    def __init__(self, root: str, detail_ttl_seconds: int = DETAIL_TTL_SECONDS,
+                 last_by: str = "arrival"):
         self.root = root.rstrip("/")
         self.detail_ttl_seconds = detail_ttl_seconds
+        # "arrival": the last-written reading wins; "event_time": the newest ts wins.
+        self.last_order = ARRIVAL_ORDER if last_by == "arrival" else ["ts", *ARRIVAL_ORDER]
         self.archive = f"{self.root}/archive"
         self.rejects = f"{self.root}/rejects"
         self.detail = KeyedTable(f"{self.root}/sensor_detail", DETAIL_KEY, ARRIVAL_ORDER,
                                  KEYED_READING_COLUMNS)
-        self.last = KeyedTable(f"{self.root}/last", LAST_KEY, ARRIVAL_ORDER, KEYED_READING_COLUMNS)
+        self.last = KeyedTable(f"{self.root}/last", LAST_KEY, self.last_order, KEYED_READING_COLUMNS)
         self.alarm = KeyedTable(f"{self.root}/sensor_alarm", ALARM_KEY, ARRIVAL_ORDER,
                                 KEYED_READING_COLUMNS)
         self.summary = KeyedTable(f"{self.root}/sensor_summary", SUMMARY_KEY, (), SUMMARY_COLUMNS)
@@ -153,9 +157,9 @@ def write_reading_tables(batch: DataFrame, batch_id: int, tables: IngestTables,
                 tables.detail.write_batch(detail.select(*STORED_READING_COLUMNS,
                                                         F.current_timestamp().alias("written_at")),
                                           batch_id)
-                # A sensor's last-arriving message also wins its own millisecond,
-                # so the latest reading is found among the reduced history rows.
-                tables.last.write_batch(latest_per_key(detail, LAST_KEY, ARRIVAL_ORDER)
+                # A sensor's latest reading, by arrival or by event time, also wins
+                # its own millisecond, so it is found among the reduced history rows.
+                tables.last.write_batch(latest_per_key(detail, LAST_KEY, tables.last_order)
                                         .select(*STORED_READING_COLUMNS), batch_id)
             finally:
                 detail.unpersist()
@@ -276,7 +280,9 @@ def start_ingest(spark: SparkSession, config: IngestConfig) -> tuple[IngestTable
 def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTables, list[StreamingQuery]]:
     use_utc(spark)
     use_state_store(spark, config)
-    tables = IngestTables(config.root, config.detail_ttl_seconds)
+    if config.last_by not in ("arrival", "event_time"):
+        raise ValueError("last_by must be 'arrival' or 'event_time'")
+    tables = IngestTables(config.root, config.detail_ttl_seconds, config.last_by)
     tables.pin(spark)
     messages = stream_messages(spark, config.source, config.topic, config.fmt, config.starting,
                                config.max_files_per_trigger, config.source_options)

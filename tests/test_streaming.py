@@ -109,3 +109,18 @@ def test_enrichment_counts_and_expiry_follow_the_stream(spark, scratch_dir):
     assert live.count() == tables.read(spark, "detail").count() > 0
     later = F.current_timestamp() + F.expr("INTERVAL 8 DAYS")
     assert tables.detail_with_write_time(spark, as_of=later).count() == 0
+
+
+def test_latest_reading_by_event_time_in_the_stream(spark, scratch_dir):
+    # Made-up messages: the late one (offset 2) arrives last but is older.
+    texts = ["e;s1;0;2024-01-01 00:00:10;1;10", "e;s1;0;2024-01-01 00:00:30;2;20",
+             "e;s1;0;2024-01-01 00:00:05;3;30", "e;s2;0;2024-01-01 00:00:01;4;40"]
+    messages = spark.createDataFrame(message_rows(texts), MESSAGE_SCHEMA)
+    write_topic(messages, f"{scratch_dir}/topic", ["2024-01-01 01:00:02"])
+    tables = run_ingest(spark, _config(f"{scratch_dir}/topic", f"{scratch_dir}/tables",
+                                       last_by="event_time"))
+    got = {r["serial_number"]: r["value"] for r in tables.read(spark, "last").collect()}
+    assert got == {"s1": 20.0, "s2": 40.0}
+    readings = accepted(parse_messages(decode_messages(messages)))
+    assert_same_rows(spark_rows(tables.read(spark, "last")),
+                     spark_rows(latest_reading(readings, by="event_time")), label="last")
