@@ -241,3 +241,12 @@ def test_backfill_outputs_read_like_stream_outputs(spark, scratch_dir):
     tables = IngestTables(root)
     for name in ("archive", "rejects", "detail", "last", "alarm", "summary"):
         assert tables.read(spark, name).count() == counts[name], name
+
+
+def test_small_scans_are_spread_and_split_scans_left_alone(spark):
+    from telemetra.sources.messages import spread_input
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread_input(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores)
+    assert spread_input(wide) is wide
