@@ -91,5 +91,7 @@ def read_meta_csv(spark: SparkSession, path: str) -> DataFrame:
     file position of each line, so it needs no shuffle.
     """
     text = spark.read.option("wholetext", "false").text(path)
+    # A byte-order mark at the start of a file is not part of its first line.
+    line = F.regexp_replace(F.col("value"), "^\ufeff", "")
     return (text.withColumn("line_no", F.monotonically_increasing_id())
-            .select("line_no", F.col("value").alias("line")))
+            .select("line_no", line.alias("line")))

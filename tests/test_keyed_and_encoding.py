@@ -153,11 +153,16 @@ def test_metadata_file_reads_like_its_lines(spark, scratch_dir):
     from telemetra.sources.messages import read_table
     lines = read_table(spark, data_dir("sf0.001"), "meta_lines").orderBy("line_no")
     path = f"{scratch_dir}/sensors.csv"
-    with open(path, "w", encoding="utf-8") as f:
+    # Written with a byte-order mark and Windows line ends, as some editors save.
+    with open(path, "w", encoding="utf-8-sig", newline="\r\n") as f:
         f.write("\n".join(r["line"] for r in lines.collect()) + "\n")
     from_file = sorted(tuple(r) for r in load_sensor_meta(read_meta_csv(spark, path)).collect())
     from_lines = sorted(tuple(r) for r in load_sensor_meta(lines).collect())
     assert from_file == from_lines and len(from_file) > 0
+    from telemetra.sources.meta import meta_line_rejects
+    rejected_file = sorted(r["line"] for r in meta_line_rejects(read_meta_csv(spark, path)).collect())
+    rejected_lines = sorted(r["line"] for r in meta_line_rejects(lines).collect())
+    assert rejected_file == rejected_lines
 
 
 def test_enrichment_rerun_replaces_keys_and_keeps_other_rows(spark, scratch_dir):
