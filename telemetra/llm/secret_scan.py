@@ -93,10 +93,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
+def _of_kind(spans: str, kind: str) -> Column:
+    return F.filter(spans, lambda s: s.kind == kind)
+
+
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per row of `docs`: doc_id, spans per kind, a digest of the pattern spans, and all spans as text."""
     found = docs.select("doc_id", secret_spans(F.col("text")).alias("found"))
-    count = {kind: F.size(F.filter("found", lambda s, k=kind: s.kind == k)).cast("long") for kind in KINDS}
+    count = {kind: F.size(_of_kind("found", kind)).cast("long") for kind in KINDS}
     base = F.filter("found", lambda s: s.kind != "novel")
     return found.select(
         "doc_id", *(count[k].alias(f"n_{k}") for k in KINDS[:3]), F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"),
