@@ -43,7 +43,8 @@ BLOCK_IDS = 1 << 14
 READ_IDS = 1 << 22
 INDEX_SCHEMA = "doc_id long, shard int, file string, first long, n_tokens long"
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-RARE_SPACE = re.compile(r"[^\S \n]")
+# White space other than space and line feed, and the character that marks where to split.
+RARE_SPACES = ["\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 END_MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
 
 
@@ -146,10 +147,10 @@ class TextEncoder:
 
     @staticmethod
     def _units(text: str) -> list[str]:
-        words = text.split(" ")
-        if "  " in text or text[:1].isspace() or text[-1:].isspace() or " \n" in text or "\n " in text or RARE_SPACE.search(text):
+        if (text[0].isspace() or text[-1].isspace() or "  " in text or " \n" in text or "\n " in text
+                or any(c in text for c in RARE_SPACES)):
             return BETWEEN_WORDS.split(text)
-        return [words[0], *[" " + w for w in words[1:]]]
+        return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
