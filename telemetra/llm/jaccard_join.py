@@ -38,8 +38,8 @@ from telemetra.llm.words import WordSpans, grouped, mix
 WORDS = 5
 SIMILAR = 75  # links need 100 * shared >= SIMILAR * together
 LIMIT = 1 - SIMILAR / 100
-COMMON_SLOTS = 1 << 16
-SHARED_BITS = 1 << 26
+TIERS = (2, 8, 64, 512)
+TIER_BITS = 1 << 26
 BLOCK = 2000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -64,91 +64,78 @@ def shingle_hashes(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
-def _common_counts(rows: DataFrame) -> np.ndarray:
-    """How many shingles of the whole corpus fall on each of COMMON_SLOTS slots (half a megabyte)."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COMMON_SLOTS, np.int64)
+class Frequencies:
+    """How often shingles occur in the corpus, in steps: one bitmap for each of TIERS (8 MB each).
+
+    Only repeated shingles set bits. A shingle may seem more frequent than it is
+    when it shares a bit; that costs time, never a link.
+    """
+
+    def __init__(self, bitmaps: list[np.ndarray]):
+        self._bitmaps = bitmaps
+
+    def tier(self, shingles: np.ndarray) -> np.ndarray:
+        """0 for shingles that occur once, up to len(TIERS) for very common ones."""
+        slot = (shingles % np.uint64(TIER_BITS)).astype(np.int64)
+        # Spark's bitmap functions keep slot 0 alone in bucket 0.
+        place = np.where(slot > 0, 32768 + slot - 1, 0)
+        bit = (place & 7).astype(np.uint8)
+        return sum(((b[place >> 3] >> bit) & 1).astype(np.int8) for b in self._bitmaps)
+
+
+def _frequencies(rows: DataFrame) -> Frequencies:
+    """Count all shingles of the corpus by 32 bits of their hash and keep the repeated ones as bitmaps."""
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, group in grouped(batch["text"].tolist()):
-                hashes = np.concatenate(shingle_hashes(group))
-                total += np.bincount((hashes % np.uint64(COMMON_SLOTS)).astype(np.int64), minlength=COMMON_SLOTS)
-        slots = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": slots, "n": total[slots]})
-
-    found = rows.select("text").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COMMON_SLOTS, np.int64)
-    counts[found["slot"]] = found["n"]
-    return counts
+                yield pd.DataFrame({"code": np.concatenate(shingle_hashes(group)).astype(np.uint32).view(np.int32)})
+
+    repeated = stored(rows.select("text").mapInPandas(shingles, "code int").groupBy("code")
+                      .agg(F.count("*").alias("n")).where(F.col("n") >= TIERS[0]), "repeated-shingles")
+    slot = F.pmod("code", F.lit(TIER_BITS)).cast("long")
+    bitmaps = []
+    for least in TIERS:
+        found = (repeated.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+        bits = np.zeros((TIER_BITS // 32768 + 1, 4096), np.uint8)
+        for row in found.toLocalIterator():
+            bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
+        bitmaps.append(bits.ravel())
+    return Frequencies(bitmaps)
 
 
 class ShingleSet:
-    """A document's distinct shingles, rarest first, with its digest and how common they are on average."""
+    """A document's distinct shingles, its digest, how common they are, and which of the rarest are repeated."""
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+    def __init__(self, hashes: np.ndarray, frequencies: Frequencies):
         values = np.unique(hashes)
-        often = counts[(values % np.uint64(COMMON_SLOTS)).astype(np.int64)]
+        tier = frequencies.tier(values)
         self.size = len(values)
         self.node = int((values.sum(dtype=np.uint64) ^ np.bitwise_xor.reduce(mix(values))) >> np.uint64(1)) if self.size else 0
-        self.typical = float(np.log1p(often).mean()) if self.size else 0.0
+        self.typical = float(tier.mean()) if self.size else 0.0
         self.values = values.view(np.int64)
         rare = self.size - -(-SIMILAR * self.size // 100) + 1 if self.size else 0
-        self.rarest = self.values[np.lexsort((values, often))[:rare]]
-
-
-def _sets(texts: list[str], counts: np.ndarray) -> Iterator[ShingleSet]:
-    for _, group in grouped(texts):
-        for hashes in shingle_hashes(group):
-            yield ShingleSet(hashes, counts)
+        rarest = np.lexsort((values, tier))[:rare]
+        self.shared = self.values[rarest[tier[rarest] > 0]]
 
 
-def _pivots(rows: DataFrame, counts: np.ndarray) -> DataFrame:
-    """For every rare shingle that different sets share: the most typical of them, as `pivot`."""
-    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = list(_sets(batch["text"].tolist(), counts))
-            sizes = [len(s.rarest) for s in sets]
-            yield pd.DataFrame({"shingle": np.concatenate([s.rarest for s in sets]),
-                                "node": np.repeat([s.node for s in sets], sizes),
-                                "typical": np.repeat(np.array([s.typical for s in sets], np.float32), sizes)})
-
-    found = rows.select("text").mapInPandas(rare, "shingle long, node long, typical float")
-    return (found.groupBy("shingle")
-            .agg(F.max(F.struct("typical", "node")).alias("best"), F.min("node").alias("least"), F.max("node").alias("most"))
-            .where("least != most").select("shingle", F.col("best.node").alias("pivot")))
-
-
-def _shared_bits(pivots: DataFrame) -> np.ndarray:
-    """A bitmap of the shared shingles (SHARED_BITS bits, 8 MB), for leaving out most others early."""
-    slot = F.pmod("shingle", F.lit(SHARED_BITS))
-    found = (pivots.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
-    bits = np.zeros((SHARED_BITS // 32768 + 1, 4096), np.uint8)
-    for row in found.toLocalIterator():
-        bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return bits.ravel()
-
-
-def _bit_places(shingles: np.ndarray) -> np.ndarray:
-    """Where Spark's bitmap functions put each shingle: bucket 0 holds slot 0 alone."""
-    slot = shingles % SHARED_BITS
-    return np.where(slot > 0, 32768 + slot - 1, 0)
-
-
-def _documents(rows: DataFrame, counts: np.ndarray, bits: np.ndarray) -> DataFrame:
+def _documents(rows: DataFrame, frequencies: Frequencies) -> DataFrame:
     """Per row: key, doc_id, node and size of its set; the set itself only where a rare shingle may be shared."""
-    packed = rows.sparkSession.sparkContext.broadcast(bits)
+    known = rows.sparkSession.sparkContext.broadcast(frequencies)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for s in _sets(batch["text"].tolist(), counts):
-                place = _bit_places(s.rarest)
-                shared = s.rarest[(packed.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
-                out.append((s.node, s.size, s.values if len(shared) else None, shared if len(shared) else None))
+            for _, group in grouped(batch["text"].tolist()):
+                for hashes in shingle_hashes(group):
+                    s = ShingleSet(hashes, known.value)
+                    some = len(s.shared) > 0
+                    out.append((s.node, s.size, s.typical, s.values if some else None, s.shared if some else None))
             yield pd.concat([batch[["key", "doc_id"]].astype({"doc_id": "Int64"}).reset_index(drop=True),
-                             pd.DataFrame(out, columns=["node", "size", "shingles", "shared"])], axis=1)
+                             pd.DataFrame(out, columns=["node", "size", "typical", "shingles", "shared"])], axis=1)
 
-    return rows.mapInPandas(measure, "key long, doc_id long, node long, size int, shingles array<long>, shared array<long>")
+    return rows.mapInPandas(measure, "key long, doc_id long, node long, size int, typical double, "
+                                     "shingles array<long>, shared array<long>")
 
 
 def _distance(shared: Column, one: Column, other: Column) -> Column:
@@ -180,16 +167,20 @@ def _compare_region(region: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _links(documents: DataFrame, pivots: DataFrame) -> DataFrame:
+def _links(documents: DataFrame) -> DataFrame:
     """Links (`a`, `b`) between different sets, enough of them to connect all that belong together."""
-    sets = stored(documents.where("shingles is not null").select("node", "size", "shingles", "shared")
-                  .dropDuplicates(["node"]), "shingle-sets")
-    shared = sets.select("node", F.explode("shared").alias("shingle"))
-    regions = stored(shared.join(pivots, "shingle").where("node != pivot").select("pivot", "node").distinct(), "regions")
+    found = documents.where("shingles is not null")
+    rare = found.select("node", "typical", F.explode("shared").alias("shingle"))
+    pivots = stored(rare.groupBy("shingle").agg(
+        F.max(F.struct("typical", "node")).alias("best"), F.min("node").alias("least"), F.max("node").alias("most"))
+        .where("least != most").select("shingle", F.col("best.node").alias("pivot")), "pivots")
+    regions = stored(rare.join(pivots, "shingle").where("node != pivot").select("pivot", "node").distinct(), "regions")
+    members = regions.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    sets = stored(found.select("node", "size", "shingles").join(members, "node").dropDuplicates(["node"]), "shingle-sets")
     centres = sets.select(F.col("node").alias("pivot"), F.col("size").alias("p_size"), F.col("shingles").alias("p_shingles"))
     both = F.size(F.array_intersect("shingles", "p_shingles"))
     members = stored(
-        regions.join(sets.drop("shared"), "node").join(centres, "pivot")
+        regions.join(sets, "node").join(centres, "pivot")
         .select("pivot", "node", "size", "p_size", both.alias("both"))
         .select("pivot", "node", _distance(F.col("both"), F.col("size"), F.col("p_size")).alias("distance"),
                 (100 * F.col("both") >= SIMILAR * (F.col("size") + F.col("p_size") - F.col("both"))).alias("linked")),
@@ -201,7 +192,7 @@ def _links(documents: DataFrame, pivots: DataFrame) -> DataFrame:
                   .where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - LIMIT - 1e-9)).drop("nearest"), "region-rest")
     blocks = stored(left.groupBy("pivot").agg(F.count("*").alias("n")).where("n > 1")
                     .select("pivot", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "region-blocks")
-    rest = left.join(blocks, "pivot").join(sets.drop("shared"), "node")
+    rest = left.join(blocks, "pivot").join(sets, "node")
     residents = rest.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("visits", F.lit(False))
     visitors = (rest.where("not linked").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .withColumn("visits", F.lit(True)))
@@ -218,10 +209,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    counts = _common_counts(rows)
-    pivots = stored(_pivots(rows, counts), "pivots")
-    documents = stored(_documents(rows, counts, _shared_bits(pivots)), "document-sets")
-    roots = components(_links(documents, pivots))
+    documents = stored(_documents(rows, _frequencies(rows)), "document-sets")
+    roots = components(_links(documents))
     placed = stored(documents.select("key", "doc_id", "node", "size").where("size > 0").join(roots, "node", "left")
                     .select("key", "doc_id", "size", F.coalesce("root", "node").alias("root")), "placed-documents")
     first = stored(placed.groupBy("root").agg(
