@@ -10,8 +10,8 @@ beginnings learns from those posteriors and scores every whole text.
 
 Learning uses a bounded sample of labelled rows; scoring sends the tasks one
 weight per hashed feature (`1 << FEATURE_BITS` floats). Null and empty texts
-have no features and get the score of the bias alone. Without labelled rows
-the word lists and patterns still decide.
+have no features and get the score of the bias alone. Without labelled toxic
+rows the word lists alone decide.
 """
 
 from __future__ import annotations
@@ -167,7 +167,14 @@ def linear_weights(owner: np.ndarray, feature: np.ndarray, target: np.ndarray, s
 
 
 def train(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias of the classifier, from texts and their given labels."""
+    """Weights and bias of the classifier, from texts and their given labels.
+
+    Without any toxic example the listed insults alone decide.
+    """
+    if not labels.any():
+        weights = np.zeros(1 << FEATURE_BITS, np.float32)
+        weights[lexicon_features()] = 4
+        return weights, -3.0
     owner, feature = features(texts)
     fired = votes(texts, owner, feature, mined_voters(owner, feature, labels))
     return linear_weights(owner, feature, posterior_labels(fired, labels.astype(float)))
