@@ -1,27 +1,14 @@
-"""Shared fixtures: one local Spark session, the input folders, DuckDB views."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from telemetra.session import build_session, workspace
 
-TABLES = ["sensor_messages", "meta_lines", "summary_writes", "alarm_writes"]
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 (and the odd-rows copy), from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="telemetra-tests-")
@@ -42,12 +29,3 @@ def spark():
 def scratch_dir():
     """A new, empty folder for one test."""
     return tempfile.mkdtemp(prefix="telemetra-test-")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the input tables of `folder` as views, in UTC."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

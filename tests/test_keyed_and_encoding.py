@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from telemetra.functions.text import to_millis
 from telemetra.operators.encode import encode_readings, render_json, render_rows
 from telemetra.operators.keyed import latest_per_key, upsert

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from conftest import data_dir
+from support import data_dir
 from telemetra.functions.text import to_millis
 from telemetra.operators.readings import parse_messages
 from telemetra.operators.summary import window_summary

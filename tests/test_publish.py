@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from conftest import data_dir
+from support import data_dir
 from telemetra.plans.tables import enriched_summary, publish_full_summary_job, publish_full_summary_json_job
 from telemetra.schemas import FULL_SUMMARY_COLUMNS
 

@@ -10,7 +10,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from telemetra.operators.episodes import alarm_episodes
 from telemetra.operators.stats import (
     approx_active_sensors, approx_value_percentiles, robust_baseline,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from conftest import data_dir
+from support import data_dir
 from test_golden import MESSAGES, message_rows
 from telemetra.operators.readings import PARSED_COLUMNS, accepted, parse_messages, rejects
 from telemetra.operators.summary import window_summary
