@@ -80,5 +80,11 @@ def is_alarm(value: Column | str, threshold: float) -> Column:
 
 
 def measure_text(c: Column | str) -> Column:
-    """A double written so that it reads back to the same value; NULL as empty text."""
-    return F.coalesce(as_column(c).cast("string"), F.lit(""))
+    """A double written so that it reads back to the same value; NULL as empty text.
+
+    Infinity has no decimal form; a number too large for a double reads back as it.
+    """
+    value = as_column(c)
+    text = (F.when(value == float("inf"), F.lit("1e999")).when(value == float("-inf"), F.lit("-1e999"))
+            .otherwise(value.cast("string")))
+    return F.coalesce(text, F.lit(""))

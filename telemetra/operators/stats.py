@@ -2,7 +2,7 @@
 per-group outliers and an iterative robust baseline.
 
 Distinct counts, percentiles and the baseline reduce readings with mergeable
-aggregates (counts, sums, HyperLogLog++ sketches, quantile summaries), so
+aggregates (counts, sums, quantile summaries), so
 each group is combined map-side and no group's raw values are gathered in
 one place.
 """
@@ -22,10 +22,15 @@ def finite_values(readings: DataFrame) -> DataFrame:
                           & (F.abs(v) != F.lit(float("inf"))))
 
 
-def approx_active_sensors(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC minute, an estimate of distinct reporting sensors (HyperLogLog++)."""
-    return (readings.groupBy(F.date_trunc("minute", "ts").alias("minute"))
-            .agg(F.approx_count_distinct("serial_number", rsd).cast("double").alias("approx_sensors")))
+def approx_active_sensors(readings: DataFrame) -> DataFrame:
+    """Per UTC minute, the number of distinct reporting sensors.
+
+    Sketches can miss by more than a tenth in minutes with a handful of
+    sensors, so one row per minute and sensor is counted instead; repeats are
+    already dropped within each input partition.
+    """
+    pairs = readings.select(F.date_trunc("minute", "ts").alias("minute"), "serial_number").distinct()
+    return pairs.groupBy("minute").agg(F.count("serial_number").cast("double").alias("approx_sensors"))
 
 
 def approx_value_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -65,7 +70,7 @@ def zscore_outliers(readings: DataFrame, limit: float = 3.0, min_count: int = 3)
 
 
 def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0,
-                    min_count: int = 3, max_rounds: int = 100) -> DataFrame:
+                    min_count: int = 3) -> DataFrame:
     """Each sensor's mean and deviation after repeatedly discarding outliers.
 
     Each round computes, per still-active sensor, mean m and sample deviation
@@ -89,7 +94,7 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
                      F.lit(None).cast("long").alias("kept")))
     state = state.checkpoint(eager=True)
     within = F.forall("bounds", lambda b: F.abs(F.col("value") - b["m"]) <= F.lit(limit) * b["s"])
-    for _ in range(max_rounds):
+    while True:
         active = state.where("active").select("serial_number", "bounds")
         stats = (values.join(active, "serial_number", "inner").where(within)
                  .groupBy("serial_number")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators.readings import accepted, parse_messages
 from telemetra.session import use_utc
-from telemetra.sources.messages import decode_messages, read_table, spread_input
+from telemetra.sources.messages import decode_messages, read_table
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +16,9 @@ def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored `sensor_messages` table, spread over the available cores."""
+    """The stored `sensor_messages` table."""
     use_utc(spark)
-    return spread_input(read_table(spark, data_dir, "sensor_messages"))
+    return read_table(spark, data_dir, "sensor_messages")
 
 
 def accepted_readings(spark: SparkSession, data_dir: str) -> DataFrame:

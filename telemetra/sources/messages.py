@@ -57,21 +57,6 @@ def stream_messages(spark: SparkSession, source: str, topic: str = "stream_ts",
     return reader.options(**(options or {})).parquet(source)
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in far fewer partitions than the session has cores.
-
-    A table stored as one or a few large row groups would be parsed by that
-    many tasks; a round-robin repartition lets every core take a share. The
-    shuffle costs about as much as a second read, so it is only worth it
-    when at most a quarter of the cores would otherwise work: a large table
-    arrives in many file splits and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Key and value bytes as UTF-8 text, with each message's position and broker time."""
     return messages.select(

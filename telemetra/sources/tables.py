@@ -13,15 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telemetra.operators.keyed import latest_per_key
 
-# Errors that mean a table folder holds no data yet.
-NOT_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+# The batch that loads a generation. Streams number theirs from 0, so a stream
+# started on a loaded table adds to it and its writes are newer.
+LOADED = -1
 
 
 class KeyedTable:
@@ -44,22 +44,20 @@ class KeyedTable:
         self.pinned = max(self.generation(spark), 0)
         return self.pinned
 
-    def _raw(self, spark: SparkSession) -> DataFrame | None:
-        """All stored batches, or None for a table that was never written."""
-        try:
-            return spark.read.option("basePath", self.path).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() in NOT_WRITTEN:
-                return None
-            raise
+    def _batches(self, spark: SparkSession) -> dict[int, list[int]]:
+        """Completely written batches by generation, told by the marker that ends every write."""
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/gen=*/batch_id=*/_SUCCESS")
+        store = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+        found: dict[int, list[int]] = {}
+        for status in store.globStatus(marker) or []:
+            folder = status.getPath().getParent()
+            generation = int(folder.getParent().getName().removeprefix("gen="))
+            found.setdefault(generation, []).append(int(folder.getName().removeprefix("batch_id=")))
+        return found
 
     def generation(self, spark: SparkSession) -> int:
-        """The current generation, or -1 for a table never written."""
-        raw = self._raw(spark)
-        if raw is None:
-            return -1
-        top = raw.agg(F.max("gen")).first()[0]
-        return -1 if top is None else int(top)
+        """The newest generation with a complete batch, be it empty; -1 for a table never written."""
+        return max(self._batches(spark), default=-1)
 
     def write_batch(self, df: DataFrame, batch_id: int, generation: int | None = None) -> None:
         """Write `df` (one row per key) as batch `batch_id`, replacing any earlier attempt.
@@ -79,17 +77,16 @@ class KeyedTable:
 
     def append(self, spark: SparkSession, df: DataFrame) -> int:
         """Write `df` as the next batch of the current generation; returns its id."""
-        gen = max(self.generation(spark), 0)
-        raw = self._raw(spark)
-        last = None if raw is None else raw.where(F.col("gen") == gen).agg(F.max("batch_id")).first()[0]
-        batch_id = 0 if last is None else int(last) + 1
+        batches = self._batches(spark)
+        gen = max(batches, default=0)
+        batch_id = max(batches.get(gen, []), default=-1) + 1
         self.write_batch(df, batch_id, gen)
         return batch_id
 
     def replace(self, spark: SparkSession, df: DataFrame) -> int:
-        """Empty the table and load `df`: it becomes batch 0 of a new generation."""
+        """Empty the table and load `df`: it becomes the first batch of a new generation."""
         gen = self.generation(spark) + 1
-        self.write_batch(df, 0, gen)
+        self.write_batch(df, LOADED, gen)
         return gen
 
     def compact(self, spark: SparkSession, keep: Column | None = None) -> int:
@@ -108,16 +105,16 @@ class KeyedTable:
     def history(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Every stored write of the current generation, with `batch_id`.
 
-        The newest generation is a scalar subquery on the partition column,
-        so the scan prunes older generations within the same plan.
+        Only completely written batches are read.
         """
-        raw = self._raw(spark)
-        if raw is None:
+        batches = self._batches(spark)
+        if not batches:
             if schema is None:
                 raise FileNotFoundError(f"table {self.path} has no data")
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
-        newest = raw.agg(F.max("gen")).scalar()
-        return raw.where(F.col("gen") == newest).drop("gen")
+        folder = f"{self.path}/gen={max(batches)}"
+        return (spark.read.option("basePath", folder)
+                .parquet(*(f"{folder}/batch_id={batch}" for batch in sorted(batches[max(batches)]))))
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Current rows: per key, the newest write."""

@@ -248,10 +248,39 @@ def test_backfill_outputs_read_like_stream_outputs(spark, scratch_dir):
         assert tables.read(spark, name).count() == counts[name], name
 
 
-def test_small_scans_are_spread_and_split_scans_left_alone(spark):
-    from telemetra.sources.messages import spread_input
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_input(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores)
-    assert spread_input(wide) is wide
+def keyed(spark, rows):
+    return spark.createDataFrame(rows, "k string, v int")
+
+
+def test_replacing_with_no_rows_empties_a_table(spark, scratch_dir):
+    from telemetra.sources.tables import KeyedTable
+    table = KeyedTable(f"{scratch_dir}/t", ["k"])
+    table.replace(spark, keyed(spark, [("a", 1)]))
+    table.replace(spark, keyed(spark, []))
+    assert table.read(spark).count() == 0
+
+
+def test_unfinished_generation_is_ignored(spark, scratch_dir):
+    from telemetra.sources.tables import KeyedTable
+    table = KeyedTable(f"{scratch_dir}/t", ["k"])
+    table.replace(spark, keyed(spark, [("a", 1)]))
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        table.replace(spark, keyed(spark, [("b", 2)]))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert [r.k for r in table.read(spark).collect()] == ["a"]
+
+
+def test_stream_batches_add_to_a_loaded_table(spark, scratch_dir):
+    from telemetra.sources.tables import KeyedTable
+    table = KeyedTable(f"{scratch_dir}/t", ["k"])
+    table.replace(spark, keyed(spark, [("a", 1), ("b", 1)]))
+    table.write_batch(keyed(spark, [("b", 2)]), 0)
+    assert {(r.k, r.v) for r in table.read(spark).collect()} == {("a", 1), ("b", 2)}
+
+
+def test_infinite_measures_survive_their_text(spark):
+    from telemetra.functions.text import measure_text
+    values = spark.createDataFrame([(float("inf"),), (float("-inf"),), (0.1,)], "v double")
+    assert values.where(measure_text("v").cast("double") != values.v).count() == 0
