@@ -66,8 +66,8 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             part = spans.hashes(start, start + n) >> np.uint64(64 - FEATURE_BITS)
             keys.append((owner[long] << FEATURE_BITS) | part.astype(np.int64))
         keys = np.unique(np.concatenate(keys))
-        owners.append(first + (keys >> FEATURE_BITS))
-        found.append(keys & ((1 << FEATURE_BITS) - 1))
+        owners.append((first + (keys >> FEATURE_BITS)).astype(np.int32))
+        found.append((keys & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
     if not owners:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return np.concatenate(owners), np.concatenate(found)
@@ -188,7 +188,7 @@ def scores(weights: np.ndarray, bias: float, texts: list[str]) -> np.ndarray:
 
 
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, held_out: tuple[int, int] = (3, 1),
-                    most_rows: int = 10_000, longest: int = 20_000) -> Callable[[Column], Column]:
+                    most_rows: int = 6_000, longest: int = 6_000) -> Callable[[Column], Column]:
     """A column function giving a text's toxicity, learned from `labels` (doc_id, toxic).
 
     Learns from outside the held-out fold, given as (folds, fold), with at
