@@ -7,6 +7,7 @@ is drained (`availableNow`), and returns what the sinks hold.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,28 +26,33 @@ from telemetra.sources.tables import KeyedTable
 from telemetra.sources.topics import write_topic
 from telemetra.streaming.ingest import IngestConfig, IngestTables, run_ingest
 
-# A replay is cut into this many arrival-time slices; each micro-batch takes
-# about one slice, so every run spans several batches.
-TOPIC_SLICES = 4
+# A replay is cut into arrival-time slices, and each micro-batch takes about
+# one: at least this many, so that every run spans several batches, and more
+# when slices would hold more messages than this for each core.
+LEAST_SLICES = 4
+MESSAGES_PER_CORE = 1_000_000
 
 
-def slice_starts(messages: DataFrame, slices: int) -> list[str]:
-    """Boundaries that cut the broker-time span of `messages` into equal slices."""
-    lo, hi = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
+def slice_starts(messages: DataFrame, slices: int | None = None) -> list[str]:
+    """Boundaries that cut the broker-time span of `messages` into equal slices, as many as its size needs."""
+    lo, hi, count = messages.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).first()
+    if slices is None:
+        batch = MESSAGES_PER_CORE * messages.sparkSession.sparkContext.defaultParallelism
+        slices = max(LEAST_SLICES, math.ceil(count / batch))
     if lo is None or slices < 2:
         return []
     step = (hi - lo) / slices
     return [(lo + step * i).strftime("%Y-%m-%d %H:%M:%S.%f") for i in range(1, slices)]
 
 
-def fill_topic(spark: SparkSession, messages: DataFrame, folder: str, slices: int = TOPIC_SLICES,
+def fill_topic(spark: SparkSession, messages: DataFrame, folder: str, slices: int | None = None,
                until: str | None = None, since: str | None = None) -> int:
     """Replay envelope rows into a topic folder in arrival-time slices.
 
     `until` / `since` restrict the replay to broker times before / from a
     point, to run a stream in parts. Returns the largest number of files in
     a slice: used as the files per trigger, a micro-batch takes about one
-    slice however large the replay is.
+    slice.
     """
     if until is not None:
         messages = messages.where(F.col("timestamp") < F.lit(until).cast("timestamp"))
@@ -86,50 +92,50 @@ def ingest_sensor_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Parquet archive after streaming every message: one row per message."""
-    tables, _ = _ingest_run(spark, data_dir)
+    tables, _ = _ingest_run(spark, data_dir, outputs=["archive"])
     return tables.read(spark, "archive")
 
 
 def stream_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading history after streaming: one row per sensor and millisecond."""
-    tables, _ = _ingest_run(spark, data_dir)
+    tables, _ = _ingest_run(spark, data_dir, outputs=["detail"])
     return tables.read(spark, "detail")
 
 
 def stream_last_reading_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's last-arriving reading after streaming."""
-    tables, _ = _ingest_run(spark, data_dir)
+    tables, _ = _ingest_run(spark, data_dir, outputs=["last"])
     return tables.read(spark, "last")
 
 
 def stream_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's last-arriving alarm after streaming."""
-    tables, _ = _ingest_run(spark, data_dir)
+    tables, _ = _ingest_run(spark, data_dir, outputs=["alarm"])
     return tables.read(spark, "alarm")
 
 
 def stream_minute_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute summary table maintained by the stream."""
-    tables, _ = _ingest_run(spark, data_dir)
+    tables, _ = _ingest_run(spark, data_dir, outputs=["summary"])
     return tables.read(spark, "summary")
 
 
 def stream_enriched_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute summary enriched with metadata as the stream runs."""
     meta = sensor_meta(spark, data_dir).persist()
-    tables, _ = _ingest_run(spark, data_dir, meta=meta)
+    tables, _ = _ingest_run(spark, data_dir, outputs=["summary"], meta=meta)
     return tables.read(spark, "full_summary")
 
 
 def stream_reading_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute reading counts and their moving average maintained by the stream."""
-    tables, _ = _ingest_run(spark, data_dir, reading_counts=True)
+    tables, _ = _ingest_run(spark, data_dir, outputs=[], reading_counts=True)
     return tables.read(spark, "count")
 
 
 def stream_debug_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print narrow views of readings and changed minutes; return the final minute view."""
-    tables, _ = _ingest_run(spark, data_dir, debug=True)
+    tables, _ = _ingest_run(spark, data_dir, outputs=["summary"], debug=True)
     return tables.read(spark, "summary").select("serial_number", "time_bucket", "row_count")
 
 
@@ -139,7 +145,7 @@ def watermarked_minute_summary_job(spark: SparkSession, data_dir: str) -> DataFr
     Readings arriving after the watermark has passed their minute are
     dropped, which bounds the aggregation state.
     """
-    tables, _ = _ingest_run(spark, data_dir, watermark="10 minutes")
+    tables, _ = _ingest_run(spark, data_dir, outputs=["summary"], watermark="10 minutes")
     return tables.read(spark, "summary")
 
 
@@ -151,9 +157,9 @@ def restart_ingest_stream_job(spark: SparkSession, data_dir: str,
     topic = f"{root}/topic"
     messages = read_table(spark, data_dir, "sensor_messages")
     per_slice = fill_topic(spark, messages, topic, until=stop_at)
-    run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice))
+    run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice, outputs=["summary"]))
     per_slice = fill_topic(spark, messages, topic, since=stop_at)
-    tables = run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice))
+    tables = run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice, outputs=["summary"]))
     return tables.read(spark, "summary")
 
 

@@ -11,8 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from telemetra.schemas import MESSAGE_SCHEMA
+from telemetra.session import run_folder
 
 
 def publish(messages: DataFrame, sink: str, topic: str = "full_summary",
@@ -59,17 +61,22 @@ def write_topic(messages: DataFrame, folder: str, slice_starts: Sequence[str] =
     Slice i holds messages with broker `timestamp` in
     [slice_starts[i-1], slice_starts[i]); the slices are written one after
     another, so a file stream over the folder sees them in arrival order.
-    Returns the written slice folders.
+    With several slices the messages are first divided in one pass, so the
+    source is read once however many there are. Returns the written slice folders.
     """
-    bounds = [None, *slice_starts, None]
-    written = []
+    spark = messages.sparkSession
     rows = messages.select(*MESSAGE_SCHEMA.names)
-    for i in range(len(bounds) - 1):
-        part = rows
-        if bounds[i] is not None:
-            part = part.where(F.col("timestamp") >= F.lit(bounds[i]).cast("timestamp"))
-        if bounds[i + 1] is not None:
-            part = part.where(F.col("timestamp") < F.lit(bounds[i + 1]).cast("timestamp"))
+    parts = [rows]
+    if slice_starts:
+        starts = F.array(*(F.lit(start).cast("timestamp") for start in slice_starts))
+        number = F.size(F.filter(starts, lambda start: start <= F.col("timestamp")))
+        divided = run_folder(spark, "topic_slices")
+        (rows.withColumn("slice", F.when(F.col("timestamp").isNull(), 0).otherwise(number))
+         .repartitionByRange("timestamp", "offset").write.partitionBy("slice").parquet(divided))
+        divided = spark.read.schema(StructType([*rows.schema, StructField("slice", IntegerType())])).parquet(divided)
+        parts = [divided.where(F.col("slice") == i).drop("slice") for i in range(len(slice_starts) + 1)]
+    written = []
+    for i, part in enumerate(parts):
         target = f"{folder.rstrip('/')}/slice={i:05d}"
         part.write.mode("errorifexists").parquet(target)
         written.append(target)

@@ -11,8 +11,10 @@ One message stream feeds every output:
   whose changed rows replace the stored ones; without a watermark its state
   is never evicted, so late readings always revise their minute;
 * optional: the summary enriched with static metadata, the fleet-wide
-  per-minute reading counts with their moving average, and console views
-  for debugging.
+  per-minute reading counts with their moving average, and narrow views
+  for debugging, written as lines of text.
+
+Only the queries that the chosen outputs need are started.
 
 Each query has its own checkpoint; writes are idempotent per batch id, so a
 restart resumes offsets and state and a replayed batch changes nothing.
@@ -22,7 +24,7 @@ tables do not depend on how messages are split into micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +49,7 @@ from telemetra.sources.tables import KeyedTable
 
 STORED_READING_COLUMNS = [*KEYED_READING_COLUMNS, *ARRIVAL_ORDER]
 OUTPUTS = ["archive", "detail", "last", "alarm", "summary", "rejects"]
+READING_OUTPUTS = ("detail", "last", "alarm", "rejects")
 
 
 @dataclass
@@ -64,10 +67,10 @@ class IngestConfig:
     available_now: bool = False
     watermark: str | None = None
     threshold: float = ALARM_THRESHOLD
+    outputs: Sequence[str] = tuple(OUTPUTS)
     meta: DataFrame | None = None
     reading_counts: bool = False
     debug: bool = False
-    debug_rows: int = 20
     state_store: str = "rocksdb"
     state_partitions: int | None = None
     detail_ttl_seconds: int = DETAIL_TTL_SECONDS
@@ -90,6 +93,8 @@ class IngestTables:
         self.last_order = ARRIVAL_ORDER if last_by == "arrival" else ["ts", *ARRIVAL_ORDER]
         self.archive = f"{self.root}/archive"
         self.rejects = f"{self.root}/rejects"
+        self.debug_readings = f"{self.root}/debug_readings"
+        self.debug_minutes = f"{self.root}/debug_minutes"
         self.detail = KeyedTable(f"{self.root}/sensor_detail", DETAIL_KEY, ARRIVAL_ORDER,
                                  KEYED_READING_COLUMNS)
         self.last = KeyedTable(f"{self.root}/last", LAST_KEY, self.last_order, KEYED_READING_COLUMNS)
@@ -146,30 +151,39 @@ class IngestTables:
 
 
 def write_reading_tables(batch: DataFrame, batch_id: int, tables: IngestTables,
-                         threshold: float = ALARM_THRESHOLD) -> None:
-    """Write one micro-batch of decoded messages to detail, last, alarm and rejects."""
-    parsed = parse_messages(batch).persist()
+                         threshold: float = ALARM_THRESHOLD,
+                         outputs: Sequence[str] = READING_OUTPUTS) -> None:
+    """Write one micro-batch of decoded messages to those of detail, last, alarm and rejects in `outputs`.
+
+    The batch is cached when several outputs read it.
+    """
+    wanted = [name for name in READING_OUTPUTS if name in outputs]
+    parsed = parse_messages(batch)
+    if len(wanted) > 1:
+        parsed = parsed.persist()
     try:
-        keyed = keyed_readings(accepted(parsed)).persist()
-        try:
-            detail = latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER).persist()
-            try:
-                tables.detail.write_batch(detail.select(*STORED_READING_COLUMNS,
-                                                        F.current_timestamp().alias("written_at")),
-                                          batch_id)
+        keyed = keyed_readings(accepted(parsed))
+        if "detail" in wanted:
+            detail = latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER)
+            tables.detail.write_batch(detail.select(*STORED_READING_COLUMNS,
+                                                    F.current_timestamp().alias("written_at")), batch_id)
+        if "last" in wanted:
+            if "detail" in wanted:
                 # A sensor's latest reading, by arrival or by event time, also wins
-                # its own millisecond, so it is found among the reduced history rows.
-                tables.last.write_batch(latest_per_key(detail, LAST_KEY, tables.last_order)
-                                        .select(*STORED_READING_COLUMNS), batch_id)
-            finally:
-                detail.unpersist()
+                # its own millisecond, so it is found among the history rows just written.
+                keyed_last = tables.detail.read_batch(batch.sparkSession, batch_id)
+            else:
+                keyed_last = keyed
+            tables.last.write_batch(latest_per_key(keyed_last, LAST_KEY, tables.last_order)
+                                    .select(*STORED_READING_COLUMNS), batch_id)
+        if "alarm" in wanted:
             tables.alarm.write_batch(latest_per_key(alarms(keyed, threshold), ALARM_KEY, ARRIVAL_ORDER)
                                      .select(*STORED_READING_COLUMNS), batch_id)
-        finally:
-            keyed.unpersist()
-        rejects(parsed).write.mode("overwrite").parquet(f"{tables.rejects}/batch_id={batch_id}")
+        if "rejects" in wanted:
+            rejects(parsed).write.mode("overwrite").parquet(f"{tables.rejects}/batch_id={batch_id}")
     finally:
-        parsed.unpersist()
+        if len(wanted) > 1:
+            parsed.unpersist()
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -251,17 +265,21 @@ def write_keyed(updates: DataFrame, table: KeyedTable, checkpoint: str,
     return _trigger(writer, every, available_now).start()
 
 
-def debug_stream(stream: DataFrame, columns: list[str], checkpoint: str, rows: int = 20,
+def debug_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row's chosen columns as one line of JSON text, untruncated."""
+    return df.select(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("line"))
+
+
+def debug_stream(stream: DataFrame, columns: Sequence[str], path: str, checkpoint: str,
                  every: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Print a narrow projection of a stream on the console, values untruncated."""
-    writer = (stream.select(*columns).writeStream.format("console")
-              .option("truncate", "false").option("numRows", str(rows))
-              .option("checkpointLocation", checkpoint))
+    """Print a narrow projection of all rows of a stream as text files, written by the executors."""
+    writer = (debug_lines(stream, columns).writeStream.format("text")
+              .option("path", path).option("checkpointLocation", checkpoint))
     return _trigger(writer, every, available_now).start()
 
 
 def start_ingest(spark: SparkSession, config: IngestConfig) -> tuple[IngestTables, list[StreamingQuery]]:
-    """Start every ingest query; returns the tables and the running queries.
+    """Start the queries that `config.outputs` needs; returns the tables and the running queries.
 
     `state_partitions` sets the shuffle partitioning of the stateful and
     per-batch work. Each query keeps the settings of the moment it starts
@@ -284,39 +302,47 @@ def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTab
         raise ValueError("last_by must be 'arrival' or 'event_time'")
     tables = IngestTables(config.root, config.detail_ttl_seconds, config.last_by)
     tables.pin(spark)
+    unknown = set(config.outputs) - set(OUTPUTS)
+    if unknown:
+        raise ValueError(f"unknown outputs: {sorted(unknown)}")
     messages = stream_messages(spark, config.source, config.topic, config.fmt, config.starting,
                                config.max_files_per_trigger, config.source_options)
     decoded = decode_messages(messages)
     parsed = parse_messages(decoded)
     every, now = config.every, config.available_now
-    # The archive reads the topic without a per-trigger file limit: each
-    # trigger (every `archive_every`, or once when draining) writes one set
-    # of large files.
-    archive_source = stream_messages(spark, config.source, config.topic, config.fmt,
-                                     config.starting, None, config.source_options)
-    queries = [write_archive(parse_messages(decode_messages(archive_source)), tables.archive,
-                             tables.checkpoint("archive"), config.archive_every, now)]
-
-    threshold = config.threshold
-    keyed = (decoded.writeStream
-             .foreachBatch(lambda df, bid: write_reading_tables(df, bid, tables, threshold))
-             .option("checkpointLocation", tables.checkpoint("reading_tables")))
-    queries.append(_trigger(keyed, every, now).start())
+    queries = []
+
+    if "archive" in config.outputs:
+        # The archive reads the topic without a per-trigger file limit: each
+        # trigger (every `archive_every`, or once when draining) writes one set
+        # of large files.
+        archive_source = stream_messages(spark, config.source, config.topic, config.fmt,
+                                         config.starting, None, config.source_options)
+        queries.append(write_archive(parse_messages(decode_messages(archive_source)), tables.archive,
+                                     tables.checkpoint("archive"), config.archive_every, now))
+
+    threshold, outputs = config.threshold, tuple(config.outputs)
+    if set(outputs) & set(READING_OUTPUTS):
+        keyed = (decoded.writeStream
+                 .foreachBatch(lambda df, bid: write_reading_tables(df, bid, tables, threshold, outputs))
+                 .option("checkpointLocation", tables.checkpoint("reading_tables")))
+        queries.append(_trigger(keyed, every, now).start())
 
     readings = accepted(parsed)
-    summary = window_summary(readings, "1 minute", config.watermark)
-    meta = config.meta
-    debug_rows = config.debug_rows if config.debug else 0
+    meta, debug = config.meta, config.debug
 
     def summary_outputs(changed: DataFrame, batch_id: int) -> None:
         if meta is not None:
             tables.full_summary.write_batch(enrich_summary(changed, meta), batch_id)
-        if debug_rows:
-            changed.select("serial_number", "time_bucket", "row_count").show(debug_rows, truncate=False)
+        if debug:
+            (debug_lines(changed, ["serial_number", "time_bucket", "row_count"])
+             .write.mode("overwrite").text(f"{tables.debug_minutes}/batch_id={batch_id}"))
 
-    queries.append(write_keyed(summary, tables.summary, tables.checkpoint("summary"),
-                               "append" if config.watermark else "update", every, now,
-                               also=summary_outputs))
+    if "summary" in outputs or meta is not None or debug:
+        summary = window_summary(readings, "1 minute", config.watermark)
+        queries.append(write_keyed(summary, tables.summary, tables.checkpoint("summary"),
+                                   "append" if config.watermark else "update", every, now,
+                                   also=summary_outputs))
 
     if config.reading_counts:
         counts = (readings.groupBy(F.window("ts", "1 minute").start.alias("ts"))
@@ -325,10 +351,9 @@ def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTab
                                    "update", every, now,
                                    also=lambda changed, bid: refresh_moving_average(changed, bid, tables)))
 
-    if config.debug:
-        queries.append(debug_stream(parsed, ["serial_number", "ts"],
-                                    tables.checkpoint("debug_readings"), config.debug_rows,
-                                    every, now))
+    if debug:
+        queries.append(debug_stream(parsed, ["serial_number", "ts"], tables.debug_readings,
+                                    tables.checkpoint("debug_readings"), every, now))
     return tables, queries
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from support import data_dir
 from test_golden import MESSAGES, message_rows
 from telemetra.operators.readings import PARSED_COLUMNS, accepted, parse_messages, rejects
 from telemetra.operators.summary import window_summary
-from telemetra.plans.streams import fill_topic
+from telemetra.plans.streams import LEAST_SLICES, fill_topic, slice_starts
 from telemetra.operators.readings import latest_alarm, latest_reading, sensor_detail
 from telemetra.schemas import KEYED_READING_COLUMNS, MESSAGE_SCHEMA
 from telemetra.sources.messages import decode_messages, read_table
@@ -124,3 +127,35 @@ def test_latest_reading_by_event_time_in_the_stream(spark, scratch_dir):
     readings = accepted(parse_messages(decode_messages(messages)))
     assert_same_rows(spark_rows(tables.read(spark, "last")),
                      spark_rows(latest_reading(readings, by="event_time")), label="last")
+
+
+def test_debug_views_show_every_row(spark, scratch_dir):
+    # Made-up messages: more rows in one batch than a console view would show.
+    texts = [f"e;s{i};0;2024-01-01 00:00:10;1;10" for i in range(50)]
+    write_topic(spark.createDataFrame(message_rows(texts), MESSAGE_SCHEMA), f"{scratch_dir}/topic")
+    tables = run_ingest(spark, _config(f"{scratch_dir}/topic", f"{scratch_dir}/tables",
+                                       outputs=["summary"], debug=True))
+    serials = {f"s{i}" for i in range(50)}
+    for path in (tables.debug_readings, tables.debug_minutes):
+        lines = [json.loads(r["value"]) for r in spark.read.text(path).collect()]
+        assert len(lines) == 50 and {line["serial_number"] for line in lines} == serials
+
+
+def test_only_the_chosen_outputs_run(spark, scratch_dir):
+    messages = spark.createDataFrame(message_rows(MESSAGES), MESSAGE_SCHEMA)
+    write_topic(messages, f"{scratch_dir}/topic")
+    tables, queries = start_ingest(spark, _config(f"{scratch_dir}/topic", f"{scratch_dir}/tables",
+                                                  outputs=["alarm"]))
+    await_queries(spark, queries)
+    assert len(queries) == 1
+    assert {p.name for p in Path(tables.root).iterdir()} == {"_checkpoints", "sensor_alarm"}
+    assert tables.read(spark, "alarm").count() == 2
+    with pytest.raises(ValueError):
+        start_ingest(spark, _config(f"{scratch_dir}/topic", f"{scratch_dir}/tables", outputs=["alarms"]))
+
+
+def test_large_replays_have_more_slices(spark, monkeypatch):
+    messages = read_table(spark, data_dir("sf0.001"), "sensor_messages")
+    assert len(slice_starts(messages)) == LEAST_SLICES - 1
+    monkeypatch.setattr("telemetra.plans.streams.MESSAGES_PER_CORE", 10)
+    assert len(slice_starts(messages)) >= messages.count() // (10 * spark.sparkContext.defaultParallelism) - 1 > LEAST_SLICES
