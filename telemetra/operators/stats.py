@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 
 from telemetra.session import materialize
 
+# Rows of one sensor are dealt over this many tasks where they meet its statistics.
+SHARES = 64
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """`rows` with a share number that spreads each key's rows evenly; write them before use."""
+    return rows.withColumn("_share", F.pmod(F.monotonically_increasing_id(), F.lit(SHARES)).cast("int"))
+
+
+def _for_every_share(statistics: DataFrame) -> DataFrame:
+    """Small per-key `statistics`, once for each share of the key's rows."""
+    return statistics.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+
 
 def finite_values(readings: DataFrame) -> DataFrame:
     """Readings whose value is a finite number (NULL and NaN dropped)."""
@@ -53,18 +66,17 @@ def zscore_outliers(readings: DataFrame, limit: float = 3.0, min_count: int = 3)
     Groups with fewer than `min_count` values or zero deviation give nothing.
     The narrow values are written once; each group's count, mean and
     deviation are aggregated from them (combined map-side) and joined back
-    on (sensor, day). No group is ever gathered in
-    one task: adaptive execution broadcasts the small statistics side, or
-    splits the partitions of a hot sensor-day across tasks.
+    on (sensor, day). No group is ever gathered in one task: its rows are
+    dealt into shares, and each share meets its own copy of the statistics.
     """
-    values = materialize(finite_values(readings).select(
-        "partition", "offset", "serial_number", "ts", "value", F.to_date("ts").alias("_day")))
+    values = materialize(_dealt(finite_values(readings).select(
+        "partition", "offset", "serial_number", "ts", "value", F.to_date("ts").alias("_day"))))
     stats = (values.groupBy("serial_number", "_day")
              .agg(F.count("*").alias("_n"), F.avg("value").alias("_m"),
                   F.stddev_samp("value").alias("_s"))
              .where((F.col("_n") >= min_count) & (F.col("_s") > 0)))
     z = (F.col("value") - F.col("_m")) / F.col("_s")
-    return (values.join(stats, ["serial_number", "_day"], "inner")
+    return (values.join(_for_every_share(stats), ["serial_number", "_day", "_share"], "inner")
             .where(F.abs(F.col("value") - F.col("_m")) > F.lit(limit) * F.col("_s"))
             .select("partition", "offset", "serial_number", "ts", "value", z.alias("z")))
 
@@ -82,9 +94,10 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
     are never rewritten. The (sensor, value) pairs are materialized once in
     the checkpoint folder, so rounds scan that narrow table instead of
     re-reading the source; the per-sensor state is checkpointed each round
-    to keep the plan short.
+    to keep the plan short. A busy sensor's values are dealt into shares, and
+    each share meets its own copy of the bounds.
     """
-    values = materialize(finite_values(readings).select("serial_number", "value"))
+    values = materialize(_dealt(finite_values(readings).select("serial_number", "value")))
     state = (values.groupBy("serial_number").agg(F.count("*").alias("_n"))
              .select("serial_number",
                      F.array().cast("array<struct<m:double,s:double>>").alias("bounds"),
@@ -95,8 +108,8 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
     state = state.checkpoint(eager=True)
     within = F.forall("bounds", lambda b: F.abs(F.col("value") - b["m"]) <= F.lit(limit) * b["s"])
     while True:
-        active = state.where("active").select("serial_number", "bounds")
-        stats = (values.join(active, "serial_number", "inner").where(within)
+        active = _for_every_share(state.where("active").select("serial_number", "bounds"))
+        stats = (values.join(active, ["serial_number", "_share"], "inner").where(within)
                  .groupBy("serial_number")
                  .agg(F.count("*").alias("n"), F.avg("value").alias("m"),
                       F.stddev_samp("value").alias("s"), F.min("value").alias("lo"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from support import data_dir
 from telemetra.operators.episodes import alarm_episodes
 from telemetra.operators.stats import (
-    approx_active_sensors, approx_value_percentiles, robust_baseline,
+    approx_active_sensors, approx_value_percentiles, robust_baseline, zscore_outliers,
 )
 from telemetra.operators.summary import trailing_mean
 from telemetra.plans.common import accepted_readings
@@ -60,6 +60,26 @@ def test_robust_baseline_matches_brute_force(spark):
         assert (r["kept"], r["rounds"]) == (n, rounds)
 
 
+def test_a_busy_sensors_readings_meet_their_statistics_in_many_tasks(spark):
+    rng = random.Random(5)
+    rows = [(0, i, "busy", T0, 500.0 + i if i % 20 == 0 else rng.gauss(10, 1)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "partition int, offset long, serial_number string, ts timestamp, value double")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = zscore_outliers(df, limit=1.0).select("offset", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    values = [r[4] for r in rows]
+    mean, sd = statistics.fmean(values), statistics.stdev(values)
+    assert sorted(r["offset"] for r in found) == [i for i, v in enumerate(values) if abs(v - mean) > sd]
+    assert len({r["task"] for r in found}) >= 8
+
+
 def brute_episodes(rows, gap=dt.timedelta(minutes=5)):
     out = []
     by_sensor = {}
