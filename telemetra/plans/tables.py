@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.text import time_bucket
 from telemetra.operators.enrich import enrich_summary
-from telemetra.operators.keyed import latest_per_key, newest_first, preview, retain, upsert
+from telemetra.operators.keyed import latest_per_key, newest_first, preview, retain
 from telemetra.operators.readings import latest_alarm, latest_reading, sensor_detail
 from telemetra.operators.summary import window_summary
 from telemetra.plans.common import accepted_readings, sensor_meta
@@ -106,9 +106,9 @@ def upsert_minute_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh minute summaries upserted into the stored summary table, written as the new current table."""
     stored = summary_table_scan_job(spark, data_dir)
     fresh = window_summary(accepted_readings(spark, data_dir), "1 minute")
-    merged = upsert(stored, fresh, SUMMARY_KEY)
     table = KeyedTable(run_folder(spark, "sensor_summary"), SUMMARY_KEY, columns=SUMMARY_COLUMNS)
-    table.replace(spark, merged)
+    table.replace(spark, stored.select(*SUMMARY_COLUMNS))
+    table.append(spark, fresh.select(*SUMMARY_COLUMNS))
     return table.read(spark)
 
 
@@ -156,20 +156,32 @@ def copy_sensor_meta_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- enrichment and publication -------------------------------------------
 
-def enriched_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored minute summaries joined to sensor metadata."""
-    return enrich_summary(summary_table_scan_job(spark, data_dir), sensor_meta(spark, data_dir))
+def enriched_summary(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Stored minute summaries joined to sensor metadata; with `as_of`, only its ten-minute slice."""
+    summary = summary_table_scan_job(spark, data_dir)
+    if as_of is not None:
+        summary = ten_minute_slice(summary, as_of)
+    return enrich_summary(summary, sensor_meta(spark, data_dir))
+
+
+def _rows_to_publish(spark: SparkSession, data_dir: str, stored: str | None) -> DataFrame:
+    """The enriched table kept in the folder `stored`, or else a fresh join."""
+    if stored is not None:
+        return KeyedTable(stored, SUMMARY_KEY, columns=FULL_SUMMARY_COLUMNS).read(spark)
+    return enriched_summary(spark, data_dir).select(*FULL_SUMMARY_COLUMNS)
 
 
-def enrich_summary_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def enrich_summary_job(spark: SparkSession, data_dir: str, target: str | None = None,
+                       as_of: str | None = None) -> DataFrame:
     """Join stored summaries to metadata and upsert into sensor_full_summary.
 
+    `as_of` enriches only the ten-minute slice that holds this time.
     Shows a 20-row preview of the join. The join runs once: it is written
     as a batch of the target, and the preview reads that batch back.
     Re-running with the same `target` replaces its keys and keeps its other
     rows.
     """
-    joined = enriched_summary(spark, data_dir)
+    joined = enriched_summary(spark, data_dir, as_of)
     table = KeyedTable(target or run_folder(spark, "sensor_full_summary"), SUMMARY_KEY,
                        columns=FULL_SUMMARY_COLUMNS)
     batch = table.append(spark, joined)
@@ -193,20 +205,21 @@ def upsert_full_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = enrich_summary(window_summary(accepted_readings(spark, data_dir), "1 minute"), meta)
     table = KeyedTable(run_folder(spark, "sensor_full_summary"), SUMMARY_KEY,
                        columns=FULL_SUMMARY_COLUMNS)
-    table.replace(spark, upsert(current, changes, SUMMARY_KEY))
+    table.replace(spark, current)
+    table.append(spark, changes)
     return table.read(spark)
 
 
-def publish_full_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_full_summary_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Send every enriched summary row as `[v1,...,v27]` text on the full_summary topic."""
-    rows = enriched_summary(spark, data_dir).select(*FULL_SUMMARY_COLUMNS)
+    rows = _rows_to_publish(spark, data_dir, stored)
     sink = publish_rows(rows, run_folder(spark, "full_summary_topic"), "full_summary", "row_text")
     return spark.read.parquet(sink).select("topic", F.col("value").cast("string").alias("value"))
 
 
-def publish_full_summary_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_full_summary_json_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Send every enriched summary row as a JSON object on the full_summary topic."""
-    rows = enriched_summary(spark, data_dir).select(*FULL_SUMMARY_COLUMNS)
+    rows = _rows_to_publish(spark, data_dir, stored)
     sink = publish_rows(rows, run_folder(spark, "full_summary_topic"), "full_summary", "json",
                         key_columns=["serial_number", "time_bucket"])
     return spark.read.parquet(sink).select(

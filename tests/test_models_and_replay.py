@@ -3,12 +3,16 @@ round trip, and the watermarked summary against the exact one."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from support import data_dir
 from telemetra.functions.text import to_millis
+from telemetra.operators.models import minute_levels
 from telemetra.operators.readings import parse_messages
+from telemetra.operators.stats import finite_values
 from telemetra.operators.summary import window_summary
 from telemetra.plans import models, readings, streams
 from telemetra.plans.common import accepted_readings
@@ -26,9 +30,22 @@ def test_alarm_risk_beats_chance_and_scores_every_sensor(spark):
 
 def test_value_forecast_beats_repeating_the_last_minute(spark):
     rows = models.value_forecast_model_job(spark, data_dir("sf0.01")).collect()
-    assert rows
     assert rows[0]["holdout_rmse"] < rows[0]["naive_rmse"]
-    assert len({r["serial_number"] for r in rows}) == len(rows)
+    # Every sensor with a finite value has a forecast for each of the next five minutes.
+    readings = finite_values(accepted_readings(spark, data_dir("sf0.01")))
+    last = {r["serial_number"]: r["last"] for r in readings.groupBy("serial_number").agg(
+        F.date_trunc("minute", F.max("ts")).alias("last")).collect()}
+    expected = {(s, minute + dt.timedelta(minutes=k)) for s, minute in last.items() for k in range(1, 6)}
+    assert len(rows) == len(expected)
+    assert {(r["serial_number"], r["forecast_minute"]) for r in rows} == expected
+
+
+def test_forecast_levels_leave_distant_minutes_out(spark):
+    start = dt.datetime(2026, 5, 4, 10, 0)
+    rows = [("a", start, 10.0), ("a", start + dt.timedelta(minutes=20), 20.0), ("a", start + dt.timedelta(hours=5), 60.0)]
+    levels = minute_levels(spark.createDataFrame(rows, "serial_number string, ts timestamp, value double"))
+    got = [tuple(r)[2:] for r in levels.orderBy("minute").collect()]
+    assert got == [(10.0, 10.0, 10.0, 10.0), (20.0, 20.0, 15.0, 15.0), (60.0, 60.0, 60.0, 30.0)]
 
 
 def test_profile_clusters_assign_every_sensor_and_flag_by_rule(spark):

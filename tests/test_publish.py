@@ -6,7 +6,9 @@ import datetime as dt
 import json
 
 from support import data_dir
-from telemetra.plans.tables import enriched_summary, publish_full_summary_job, publish_full_summary_json_job
+from telemetra.plans.tables import (
+    enrich_summary_job, enriched_summary, publish_full_summary_job, publish_full_summary_json_job,
+)
 from telemetra.schemas import FULL_SUMMARY_COLUMNS
 
 
@@ -34,13 +36,39 @@ def test_json_messages_parse_back_to_their_rows(spark):
                 assert got == want, c
 
 
-def test_row_text_messages_cover_every_row(spark):
+def _text(v):
+    if v is None:
+        return "null"
+    return str(v).lower() if isinstance(v, bool) else str(_plain(v))
+
+
+def _fields(text):
+    """The comma-separated parts, numbers as numbers: one value has several decimal forms."""
+    found = []
+    for part in text.split(","):
+        try:
+            found.append(float(part))
+        except ValueError:
+            found.append(part)
+    return found
+
+
+def test_row_text_messages_hold_their_rows_values_in_order(spark):
     folder = data_dir("sf0.001")
-    expected = enriched_summary(spark, folder).count()
+    rows = enriched_summary(spark, folder).select(*FULL_SUMMARY_COLUMNS).collect()
     sent = publish_full_summary_job(spark, folder).collect()
-    assert len(sent) == expected
-    for m in sent:
-        assert m["topic"] == "full_summary"
-        assert m["value"].startswith("[") and m["value"].endswith("]")
-        # 27 values; lat_long and some vendor names hold one more comma each at most.
-        assert 27 <= m["value"].count(",") + 1 <= 29
+    assert all(m["topic"] == "full_summary" and m["value"][0] + m["value"][-1] == "[]" for m in sent)
+    expected = [_fields(",".join(map(_text, row))) for row in rows]
+    assert sorted((_fields(m["value"][1:-1]) for m in sent), key=str) == sorted(expected, key=str)
+
+
+def test_a_stored_table_is_published_as_it_is(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    labels = [r["time_bucket"] for r in enriched_summary(spark, folder).select("time_bucket").collect()]
+    label = min(labels)
+    as_of = dt.datetime.strptime(label, "%Y%m%d%H%M").strftime("%Y-%m-%d %H:%M:%S")
+    stored = enrich_summary_job(spark, folder, f"{scratch_dir}/full", as_of=as_of)
+    got = [r["time_bucket"] for r in stored.select("time_bucket").collect()]
+    assert sorted(got) == sorted(t for t in labels if t[:11] == label[:11])
+    sent = publish_full_summary_json_job(spark, folder, f"{scratch_dir}/full")
+    assert sent.count() == stored.count() > 0
