@@ -10,24 +10,33 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from support import data_dir
 from telemetra.functions.text import to_millis
-from telemetra.operators.models import minute_levels
+from telemetra.operators.models import minute_levels, with_next_hour
 from telemetra.operators.readings import parse_messages
 from telemetra.operators.stats import finite_values
 from telemetra.operators.summary import window_summary
 from telemetra.plans import models, readings, streams
-from telemetra.plans.common import accepted_readings
+from telemetra.plans.common import accepted_readings, sensor_meta
 from telemetra.schemas import MESSAGE_SCHEMA
 
 
 def test_alarm_risk_beats_chance_and_scores_every_sensor(spark):
     folder = data_dir("sf0.01")
     scored = models.alarm_risk_model_job(spark, folder).collect()
-    sensors = accepted_readings(spark, folder).select("serial_number").distinct().count()
-    assert len(scored) == sensors
+    sensors = {r["serial_number"] for table in (accepted_readings(spark, folder), sensor_meta(spark, folder))
+               for r in table.select("serial_number").distinct().collect()}
+    assert len(scored) == len(sensors) and {r["serial_number"] for r in scored} == sensors
     assert all(0.0 <= r["alarm_probability"] <= 1.0 for r in scored)
     assert scored[0]["holdout_auc"] > 0.6
 
 
+def test_the_last_hour_has_no_alarm_label(spark):
+    hours = [dt.datetime(2026, 5, 4, h) for h in (1, 2, 3)]
+    rows = [("a", hours[0], 0), ("a", hours[1], 2), ("a", hours[2], 0), ("b", hours[0], 1)]
+    labelled = with_next_hour(spark.createDataFrame(rows, "serial_number string, hour timestamp, alarms long"))
+    got = {(r["serial_number"], r["hour"]): r["label"] for r in labelled.collect()}
+    assert got == {("a", hours[0]): 1.0, ("a", hours[1]): 0.0, ("a", hours[2]): None, ("b", hours[0]): 0.0}
+
+
 def test_value_forecast_beats_repeating_the_last_minute(spark):
     rows = models.value_forecast_model_job(spark, data_dir("sf0.01")).collect()
     assert rows[0]["holdout_rmse"] < rows[0]["naive_rmse"]
