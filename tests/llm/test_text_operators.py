@@ -136,6 +136,17 @@ def test_page_text_without_article_element(spark):
     assert found[0].n_chars == len(found[0].text)
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='content has-sidebar'>{}</div>", "<article class='post no-comments'>{}</article>", "<form id='aspnetForm'>{}</form>",
+    "<div class='widget'><article>{}</article></div>", "<form><div class='layout-sidebar-right'><main>{}</main></div></form>"])
+def test_page_text_within_wrappers_called_like_asides(spark, wrapper):
+    page = ("<body><nav>Home</nav>" + wrapper.format("<h1>Head</h1><p>{}</p><div class='comment-list'>" + "nice " * 90 + "</div>")
+            + "<div class='sidebar-left'>More</div></body>")
+    rows = [(i, f"http://a.example/{i}", page.format(prose(i, 9))) for i in range(4)]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [f"Head {prose(i, 9)}" for i in range(4)]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 24])
 def test_packed_ids_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001)
