@@ -151,15 +151,15 @@ def watermarked_minute_summary_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def restart_ingest_stream_job(spark: SparkSession, data_dir: str,
                               stop_at: str = "2026-05-09 00:00:00") -> DataFrame:
-    """Stop the ingest at `stop_at`, restart it from its checkpoints, and return the summary."""
+    """Stop all outputs of the ingest at `stop_at`, restart them from their checkpoints, and return the summary."""
     use_utc(spark)
     root = run_folder(spark, "ingest_restart")
     topic = f"{root}/topic"
     messages = read_table(spark, data_dir, "sensor_messages")
     per_slice = fill_topic(spark, messages, topic, until=stop_at)
-    run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice, outputs=["summary"]))
+    run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice))
     per_slice = fill_topic(spark, messages, topic, since=stop_at)
-    tables = run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice, outputs=["summary"]))
+    tables = run_ingest(spark, replay_config(spark, topic, f"{root}/tables", per_slice))
     return tables.read(spark, "summary")
 
 

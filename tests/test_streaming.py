@@ -13,6 +13,7 @@ from support import data_dir
 from test_golden import MESSAGES, message_rows
 from telemetra.operators.readings import PARSED_COLUMNS, accepted, parse_messages, rejects
 from telemetra.operators.summary import window_summary
+from telemetra.plans import streams
 from telemetra.plans.streams import LEAST_SLICES, fill_topic, slice_starts
 from telemetra.operators.readings import latest_alarm, latest_reading, sensor_detail
 from telemetra.schemas import KEYED_READING_COLUMNS, MESSAGE_SCHEMA
@@ -79,6 +80,19 @@ def test_restart_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert again.read(spark, "archive").count() == messages.count()
 
 
+def test_restart_job_stops_and_resumes_every_output(spark, monkeypatch):
+    runs = []
+
+    def run(session, config):
+        runs.append(run_ingest(session, config))
+        return runs[-1]
+
+    monkeypatch.setattr(streams, "run_ingest", run)
+    streams.restart_ingest_stream_job(spark, data_dir("sf0.001"))
+    assert len(runs) == 2
+    _assert_tables_equal(spark, runs[-1], read_table(spark, data_dir("sf0.001"), "sensor_messages"))
+
+
 def test_a_failing_output_stops_every_query(spark, scratch_dir):
     messages = spark.createDataFrame(message_rows(MESSAGES), MESSAGE_SCHEMA)
     write_topic(messages, f"{scratch_dir}/topic")
