@@ -127,7 +127,7 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._ends: dict[str, list[int]] = {}
         self._memo = UnitMemo(self._encode)
 
@@ -153,8 +153,13 @@ class TextEncoder:
         return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        return self._memo.ids([self._units(t) if t else [] for t in texts])
+        """The ids of each text. Those with an added token, such as an end mark, are encoded whole."""
+        whole = [i for i, t in enumerate(texts) if any(token in t for token in self._added)]
+        apart = set(whole)
+        found = self._memo.ids([self._units(t) if t and i not in apart else [] for i, t in enumerate(texts)])
+        for i, ids in zip(whole, self._plain([texts[i] for i in whole]), strict=True):
+            found[i] = np.array(ids, np.int32)
+        return found
 
 
 @lru_cache(maxsize=2)

@@ -155,7 +155,8 @@ def test_packed_ids_round_trip(bits):
 
 def test_token_files_hold_the_tokenizers_ids(spark, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["a  b \n c\t d", None, "", "it's 'ok' x,y!! ", " lead", prose(1, 20_000), "日本 語  z", "a\0b c"]
+    texts = ["a  b \n c\t d", None, "", "it's 'ok' x,y!! ", " lead", prose(1, 20_000), "日本 語  z", "a\0b c",
+             "a<|endoftext|> b", "<|endoftext|>", "plain again"]  # end marks within texts, made up for the test
     token_files.write_tokens(documents(spark, texts).repartition(3), f"{scratch_dir}/tokens", path)
     found = token_files.read_tokens(spark, f"{scratch_dir}/tokens").orderBy("doc_id").collect()
     start, plain = 0, Tokenizer.from_file(path)
