@@ -5,16 +5,21 @@ hexadecimal strings. Beyond those, any long string mixing letters and digits
 close behind a sensitive word is a candidate. It is compressed with zstandard,
 primed with the text around it and with a dictionary of common identifiers:
 the bytes that it adds show whether it repeats something known or is random.
-Only incompressible candidates are reported, as kind `novel`. Each span
-carries its novelty, the added bytes per byte of the string.
+Other copies of the candidate itself are left out of that text, as a key that
+stands twice is still a key. Only candidates about as incompressible as random
+strings are reported, as kind `novel`. Each span carries its novelty, the added
+bytes as a share of those that a random string of its alphabet and length adds.
 
 Positions are code points, end exclusive. Null and empty texts have no spans.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -27,7 +32,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 CONTEXT = re.compile(r"key|auth|bearer|credential|private|passphrase|pwd|session|signature|"
                      r"password|passwd|secret|token", re.IGNORECASE)
 BEFORE = 48
@@ -45,15 +51,40 @@ IDENTIFIERS = (
 ).encode()
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Bytes that text[start:end] adds to its surroundings when compressed, per byte of it."""
-    around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
+# From narrow to wide; a string's alphabet is the first that has all its characters.
+ALPHABETS = tuple((letters, frozenset(letters)) for letters in (
+    string.digits, string.digits + "abcdef", string.digits + "ABCDEF", string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase, string.digits + string.ascii_letters,
+    string.digits + string.ascii_letters + "+/_=-"))
+LONGEST_SAMPLE = 4096
+
+
+def _added_bytes(value: str, around: str) -> int:
+    """Bytes that `value` adds when compressed after the text `around` it."""
     primed = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"),
                                            dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     press = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_checksum=False,
                                      write_dict_id=False)
-    value = text[start:end].encode()
-    return (len(press.compress(value)) - len(press.compress(b""))) / len(value)
+    return len(press.compress(value.encode())) - len(press.compress(b""))
+
+
+@lru_cache(maxsize=10_000)
+def _random_bytes(letters: str, length: int) -> int:
+    """Bytes that a random string of `length` letters adds."""
+    return _added_bytes("".join(random.Random(length).choices(letters, k=length)), "")
+
+
+def novelty(text: str, start: int, end: int) -> float:
+    """Bytes that text[start:end] adds to its surroundings, as a share of what a random string like it adds."""
+    value = text[start:end]
+    around = [text[max(0, start - AROUND):start], text[end:end + AROUND]]
+    for part in (value, *value.split("=")):
+        if len(part) >= LEAST_LENGTH:
+            around = [side.replace(part, " ") for side in around]
+    used = set(value)
+    letters = next((letters for letters, known in ALPHABETS if used <= known), ALPHABETS[-1][0])
+    sample = min(len(value), LONGEST_SAMPLE)
+    return _added_bytes(value, "".join(around)) / (_random_bytes(letters, sample) * len(value) / sample)
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:

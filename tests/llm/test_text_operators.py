@@ -126,6 +126,18 @@ def test_secret_spans(spark):
     assert found["base_sha256"][0] == hashlib.sha256(b"assign:2:28").hexdigest()
 
 
+def test_repeated_and_hexadecimal_keys_are_secrets():
+    # Keys made up for the test.
+    draw = np.random.default_rng(5)
+    key, code = ("".join(draw.choice(list(letters), n)) for letters, n in (
+        ("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", 32), ("0123456789ABCDEF", 128)))
+    for text, value in ((f"auth {key} and again auth {key}", key), (f"auth id={key} and again auth {key}", key),
+                        (f"private key {code}", code)):
+        assert [(kind, end) for kind, _, end, _ in secret_scan.find_spans(text)] == [
+            ("novel", m.end()) for m in re.finditer(value, text)]
+    assert not secret_scan.find_spans("session " + "example_1_" * 9)
+
+
 def test_page_text_without_article_element(spark):
     page = ("<html><head><title>T</title></head><body><div id='top' class='site-header'>Top</div><div class='content'>"
             "<h2>He<b>ad</b></h2><p>One {} &amp; two<br>three</p><div>Read more</div><div class='user-comments'>nice</div></div>"
