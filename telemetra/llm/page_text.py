@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 
 import pandas as pd
@@ -48,6 +49,9 @@ CONTAINERS = frozenset("html body main article section div nav header footer asi
 # Elements within which text runs on without a break.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
+# Elements that end when one of the same group opens in the same table: their end tags may be left out.
+CELLS, ROWS, PARTS = (frozenset(names.split()) for names in ("td th", "td th tr", "td th tr tbody"))
+ENDED_BY = {"td": CELLS, "th": CELLS, "tr": ROWS, "tbody": PARTS}
 # Elements that never hold main text.
 ASIDE_ELEMENTS = frozenset("head nav header footer aside form dialog menu button fieldset".split())
 # Words in class, id or role that mark menus, headers, footers, sidebars, notices, adverts and comments.
@@ -92,6 +96,7 @@ class Outline:
         self.nodes = [(0, -1, "page", False)]
         self.texts: list[tuple[int, str]] = []
         stack, at = [0], 0
+        tables = [0]  # depths in the stack at which the open tables stand
         for mark in MARKUP.finditer(page):
             if mark.start() > at:
                 self.texts.append((stack[-1], html.unescape(page[at:mark.start()])))
@@ -104,11 +109,20 @@ class Outline:
                 continue
             if not mark["close"]:
                 if not mark["attributes"].endswith("/"):
+                    if name in ENDED_BY:
+                        for depth in range(tables[-1] + 1, len(stack)):
+                            if self.nodes[stack[depth]][2] in ENDED_BY[name]:
+                                del stack[depth:]
+                                break
+                    elif name == "table":
+                        tables.append(len(stack))
                     stack.append(self._add(stack[-1], name, mark["attributes"]))
                 continue
             for depth in range(len(stack) - 1, 0, -1):
                 if self.nodes[stack[depth]][2] == name:
                     del stack[depth:]
+                    while tables[-1] >= len(stack):
+                        tables.pop()
                     break
         if at < len(page):
             self.texts.append((stack[-1], html.unescape(page[at:])))
@@ -146,15 +160,21 @@ class Outline:
         self.nodes.append((token, parent, name, marked))
         return len(self.nodes) - 1
 
-    def node_texts(self) -> list[str]:
-        """The main text within each node, without what lies in asides."""
+    def node_texts(self) -> list[tuple[int, int]]:
+        """Size and hash of the main text within each node, without what lies in asides."""
         parts: list[list[str]] = [[] for _ in self.nodes]
         for node, text in self.texts:
             if not self.aside[node]:
-                while node >= 0:
-                    parts[node].append(text)
-                    node = self.nodes[node][1]
-        return [" ".join("".join(p).split()) for p in parts]
+                parts[node].append(text)
+        own = [" ".join("".join(p).split()) for p in parts]
+        size, digest = [len(t) for t in own], [xxhash.xxh3_64_intdigest(t) for t in own]
+        # Children follow their parents, so each is complete when it is added to its parent.
+        for node in range(len(own) - 1, 0, -1):
+            if size[node]:
+                parent = self.nodes[node][1]
+                size[parent] += size[node]
+                digest[parent] = (digest[parent] * 31 + digest[node]) & 0xFFFFFFFFFFFFFFFF
+        return list(zip(size, digest, strict=True))
 
     def main_text(self, main: int | None, constant: set[int]) -> str:
         """Text of the template's main element, without slots that are the same on all pages."""
@@ -186,13 +206,13 @@ def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for host, key, page in zip(batch["host"], batch["key"], batch["html"], strict=True):
             outline, seen = Outline(page), {}
-            for (token, parent, name, marked), aside, text in zip(outline.nodes, outline.aside, outline.node_texts(),
-                                                                  strict=True):
+            for (token, parent, name, marked), aside, (size, text) in zip(outline.nodes, outline.aside, outline.node_texts(),
+                                                                          strict=True):
                 if not aside:
                     above = outline.nodes[parent][0] if parent >= 0 else -1
                     times, chars, digest = seen.get(token, (above, name, marked, 0, 0, 0))[3:]
-                    seen[token] = (above, name, marked, times + 1, chars + len(text),
-                                   digest ^ (xxhash.xxh3_64_intdigest(text) >> 1))
+                    seen[token] = (above, name, marked, times + 1, chars + size,
+                                   digest ^ (text >> 1))
             for token, (above, name, marked, times, chars, digest) in seen.items():
                 vector = xxhash.xxh3_64_intdigest(f"{key} {times}")
                 rows.append((host, token, above, name, marked, times, vector & 0x7FFFFFFF, vector >> 33, chars, digest))
@@ -203,10 +223,14 @@ def _template(tokens: pd.DataFrame) -> pd.DataFrame:
     """One host's template from its valid tokens: the main element, the constant slots, and wrappers called like asides."""
     known = {t.token: t for t in tokens.itertuples()}
 
-    def nested(t) -> bool:
-        return t.parent < 0 or (t.parent in known and nested(known[t.parent]))
-
-    template = [t for t in known.values() if nested(t)]
+    within = defaultdict(list)
+    for t in known.values():
+        within[t.parent].append(t)
+    nested = [known[0]]
+    for t in nested:
+        nested += within[t.token]
+    reached = {t.token for t in nested}
+    template = [t for t in known.values() if t.token in reached]
     named = [t for wanted in ("article", "main") for t in template if t.name == wanted]
     total = known[0].chars
     holding = sorted((t for t in template if t.chars >= MOST_TEXT * total), key=lambda t: (t.chars, -t.depth))

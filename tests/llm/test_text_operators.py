@@ -159,6 +159,15 @@ def test_page_text_within_wrappers_called_like_asides(spark, wrapper):
     assert [r.text for r in found] == [f"Head {prose(i, 9)}" for i in range(4)]
 
 
+def test_page_text_of_deep_and_unclosed_elements(spark):
+    rows = [(1, "http://deep.example/", "<body>" + "<div>" * 3000 + "Deep"),
+            (2, "http://rows.example/", "<body><table>" + "<tr><th>a<td>b<table><tr><td>c</table>" * 1500 + "</table>")]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == ["Deep", " ".join(["a b c"] * 1500)]
+    outline = page_text.Outline(rows[1][2])
+    assert len({parent for _, parent, name, _ in outline.nodes if name == "tr"}) == 1501
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 24])
 def test_packed_ids_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001)
