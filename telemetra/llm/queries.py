@@ -8,18 +8,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetra.llm.embedding_pairs import similar_vectors
 from telemetra.llm.exact_dedup import exact_duplicates
 from telemetra.llm.jaccard_join import similar_documents
+from telemetra.llm.merkle import audit
 from telemetra.llm.mixing import mixture
 from telemetra.llm.page_text import main_texts
 from telemetra.llm.pieces import encode_documents
 from telemetra.llm.quality import quality_scores
 from telemetra.llm.secret_scan import secret_report
+from telemetra.llm.sharding import read_shards, text_size, write_shards
 from telemetra.llm.stored import table
 from telemetra.llm.token_files import read_tokens, write_tokens
 from telemetra.llm.toxicity import toxicity_scores
+from telemetra.llm.vector_codes import compress_vectors
 from telemetra.session import run_folder
 
 
@@ -83,3 +87,25 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_documents(table(spark, data_dir, "documents"), model)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard among 16 of nearly equal size, and its slot there, read back from the shards written."""
+    folder = run_folder(spark, "shards")
+    write_shards(table(spark, data_dir, "documents"), folder, 16)
+    text = F.coalesce("text", F.lit(""))
+    return read_shards(spark, folder, "doc_id long, text string, slot long, shard int").select(
+        "doc_id", text_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document checked against the corpus's hash tree, a fifth of them after their letters were lower-cased."""
+    upper = "".join(map(chr, range(65, 91)))
+    return audit(table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0,
+                 text=F.translate("text", upper, upper.lower())).drop("version")
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight codebook indices, with its error."""
+    return compress_vectors(table(spark, data_dir, "embeddings"))
