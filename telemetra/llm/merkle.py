@@ -133,10 +133,10 @@ def audit(docs: DataFrame, tampered: Column, **changed: Column) -> DataFrame:
     the root), and `version`, the nodes copied for a tampered leaf.
     """
     key = F.coalesce(F.concat(F.lit("s"), F.col("source")), F.lit("n"))
-    leaves = stored(ranked(
-        docs.select(key.alias("key"), F.col("doc_id").cast("long").alias("doc_id"), leaf_digest().alias("digest"),
-                    F.when(tampered, leaf_digest(**changed)).alias("found")),
-        "key", [F.col("doc_id"), F.col("digest")]), "leaves")
+    # Stored before they are ranked, since sorting by range reads its input twice.
+    digests = stored(docs.select(key.alias("key"), F.col("doc_id").cast("long").alias("doc_id"), leaf_digest().alias("digest"),
+                                 F.when(tampered, leaf_digest(**changed)).alias("found")), "digests")
+    leaves = stored(ranked(digests, "key", [F.col("doc_id"), F.col("digest")]), "leaves")
     blocks = stored(_paths(stored(_tops(leaves), "tree-nodes"), -(-_most(leaves) // BLOCK)), "block-paths")
 
     subroots = blocks.where("pos = 0").select(F.lit("").alias("key"), F.col("key").alias("source"), F.col("root").alias("digest"))
