@@ -57,11 +57,12 @@ def with_previous(rows: DataFrame, key: str, time_col: str, cols: list[str],
 
 
 def alarm_episodes(readings: DataFrame, gap: str = "5 minutes",
-                   threshold: float = ALARM_THRESHOLD, bucket: str = SCAN_BUCKET) -> DataFrame:
+                   threshold: float = ALARM_THRESHOLD, bucket: str = SCAN_BUCKET, with_ended: bool = False) -> DataFrame:
     """One row per episode: serial_number, start_ts, end_ts, readings, max_value.
 
     `readings` must have one row per (serial_number, ts); rows with a NULL
     value are ignored. NaN values count as alarms and make max_value NaN.
+    `with_ended` adds `ended`: whether a normal reading within the gap limit ended it.
     """
     rows = materialize(readings.where(F.col("value").isNotNull())
                        .select("serial_number", "ts", "value",
@@ -87,9 +88,14 @@ def alarm_episodes(readings: DataFrame, gap: str = "5 minutes",
     alarm_rows = (rows.where("alarm")
                   .join(carry, ["serial_number", "slice"], "inner")
                   .withColumn("episode", F.coalesce("slice_start", "carry")))
-    return (alarm_rows.groupBy("serial_number", F.col("episode").alias("start_ts"))
-            .agg(F.max("ts").alias("end_ts"), F.count("*").alias("readings"),
-                 F.max("value").alias("max_value")))
+    episodes = (alarm_rows.groupBy("serial_number", F.col("episode").alias("start_ts"))
+                .agg(F.max("ts").alias("end_ts"), F.count("*").alias("readings"),
+                     F.max("value").alias("max_value")))
+    if not with_ended:
+        return episodes
+    ended = rows.where(~F.col("alarm") & continues).select("serial_number", F.col("prev_ts").alias("end_ts"), F.lit(True).alias("ended"))
+    return episodes.join(ended, ["serial_number", "end_ts"], "left").select(
+        *episodes.columns, F.coalesce("ended", F.lit(False)).alias("ended"))
 
 
 def reporting_gaps(readings: DataFrame, min_gap_minutes: float = 30.0) -> DataFrame:

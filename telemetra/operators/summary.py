@@ -63,6 +63,48 @@ def window_summary(readings: DataFrame, duration: str = "1 minute",
     return summary_projection(grouped.withColumn("window_start", F.col("window.start")))
 
 
+def summary_parts(readings: DataFrame) -> DataFrame:
+    """Per sensor and minute, statistics that `continued_summary` can add later readings to.
+
+    Columns: serial_number, ts (the minute's start), row_count, and for each
+    measure its statistics and the count of its values.
+    """
+    return (readings.groupBy("serial_number", F.date_trunc("minute", "ts").alias("ts"))
+            .agg(*_stat_aggregates(), *(F.count(m).alias(f"count_{m}") for m in MEASURES), F.count("*").alias("row_count")))
+
+
+def continued_summary(readings: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per-minute statistics over `readings` and the earlier ones that `parts` sums up.
+
+    Equals `window_summary` over all of them. `parts` holds one row per sensor and
+    minute, made by `summary_parts`. Both may be streams; then the aggregation
+    starts from the state that `parts` describes. Deviations are merged from counts,
+    means and squared deviations, which stays exact where sums of squares would not.
+    """
+    earlier = [c for c in parts.columns if c not in ("serial_number", "ts")]
+    rows = (readings.select("serial_number", "ts", *MEASURES, F.lit(1).alias("read"))
+            .unionByName(parts.select("serial_number", "ts", *(F.col(c).alias(f"old_{c}") for c in earlier)), allowMissingColumns=True))
+    both = (rows.groupBy(F.window("ts", "1 minute").alias("window"), "serial_number")
+            .agg(*_stat_aggregates(), *(F.count(m).alias(f"count_{m}") for m in MEASURES), F.count("read").alias("row_count"),
+                 *(F.max(f"old_{c}").alias(f"old_{c}") for c in earlier)))
+    merged = {"row_count": F.col("row_count") + F.coalesce("old_row_count", F.lit(0))}
+    for m in MEASURES:
+        new, old = F.col(f"count_{m}"), F.coalesce(f"old_count_{m}", F.lit(0))
+        total = F.coalesce(f"sum_{m}", F.lit(0.0)) + F.coalesce(f"old_sum_{m}", F.lit(0.0))
+        squares = F.lit(0.0)
+        for count, deviation in ((new, f"stddev_{m}"), (old, f"old_stddev_{m}")):
+            squares += F.when(count > 1, F.col(deviation) * F.col(deviation) * (count - 1)).otherwise(0.0)
+        apart = F.when((new > 0) & (old > 0), F.col(f"avg_{m}") - F.col(f"old_avg_{m}")).otherwise(0.0)
+        count = new + old
+        merged |= {
+            f"max_{m}": F.greatest(f"max_{m}", f"old_max_{m}"), f"min_{m}": F.least(f"min_{m}", f"old_min_{m}"),
+            f"sum_{m}": F.when(count > 0, total), f"avg_{m}": F.when(count > 0, total / count),
+            f"stddev_{m}": F.when(count > 1, F.sqrt((squares + apart * apart * new * old / count) / (count - 1))),
+        }
+    return summary_projection(both.select("serial_number", F.col("window.start").alias("window_start"),
+                                          *(column.alias(name) for name, column in merged.items())))
+
+
 def sliding_summary(readings: DataFrame, length: str = "60 minutes",
                     slide: str = "10 minutes") -> DataFrame:
     """Per-sensor reading count, average and maximum value on sliding windows.

@@ -13,18 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators.keyed import latest_per_key
-from telemetra.operators.readings import accepted, alarms, keyed_readings, parse_messages, rejects
-from telemetra.operators.summary import window_summary
 from telemetra.plans.common import message_table, sensor_meta
-from telemetra.schemas import (
-    ALARM_KEY, ARRIVAL_ORDER, DETAIL_KEY, KEYED_READING_COLUMNS, LAST_KEY, SUMMARY_COLUMNS,
-)
 from telemetra.session import run_folder, use_utc
-from telemetra.sources.messages import decode_messages, read_table
-from telemetra.sources.tables import KeyedTable
+from telemetra.sources.messages import read_table
 from telemetra.sources.topics import write_topic
-from telemetra.streaming.ingest import IngestConfig, IngestTables, run_ingest
+from telemetra.streaming.alarms import EpisodeTables, Notifications, start_alarm_stream
+from telemetra.streaming.ingest import IngestConfig, IngestTables, await_queries, load_tables, run_ingest
 
 # A replay is cut into arrival-time slices, and each micro-batch takes about
 # one: at least this many, so that every run spans several batches, and more
@@ -34,32 +28,31 @@ MESSAGES_PER_CORE = 1_000_000
 
 
 def slice_starts(messages: DataFrame, slices: int | None = None) -> list[str]:
-    """Boundaries that cut the broker-time span of `messages` into equal slices, as many as its size needs."""
-    lo, hi, count = messages.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).first()
+    """Broker times that cut `messages` into slices of about equal numbers, as many as its size needs."""
     if slices is None:
         batch = MESSAGES_PER_CORE * messages.sparkSession.sparkContext.defaultParallelism
-        slices = max(LEAST_SLICES, math.ceil(count / batch))
-    if lo is None or slices < 2:
+        slices = max(LEAST_SLICES, math.ceil(messages.count() / batch))
+    if slices < 2:
         return []
-    step = (hi - lo) / slices
-    return [(lo + step * i).strftime("%Y-%m-%d %H:%M:%S.%f") for i in range(1, slices)]
+    cuts = messages.agg(F.percentile_approx("timestamp", [i / slices for i in range(1, slices)], 100 * slices)).first()[0]
+    return [cut.strftime("%Y-%m-%d %H:%M:%S.%f") for cut in cuts or []]
 
 
 def fill_topic(spark: SparkSession, messages: DataFrame, folder: str, slices: int | None = None,
-               until: str | None = None, since: str | None = None) -> int:
+               until: str | None = None, since: str | None = None, single_files: bool = False) -> int:
     """Replay envelope rows into a topic folder in arrival-time slices.
 
     `until` / `since` restrict the replay to broker times before / from a
     point, to run a stream in parts. Returns the largest number of files in
     a slice: used as the files per trigger, a micro-batch takes about one
-    slice.
+    slice, and exactly one with `single_files`.
     """
     if until is not None:
         messages = messages.where(F.col("timestamp") < F.lit(until).cast("timestamp"))
     if since is not None:
         messages = messages.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
     written = write_topic(messages, f"{folder}/replay-{uuid.uuid4().hex[:12]}",
-                          slice_starts(messages, slices))
+                          slice_starts(messages, slices), single_files)
     return max([len(spark.read.parquet(w).inputFiles()) for w in written] + [1])
 
 
@@ -166,32 +159,81 @@ def restart_ingest_stream_job(spark: SparkSession, data_dir: str,
 def backfill_ingest_batch_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the ingest's six outputs in one batch over the whole message table.
 
-    The parsed messages are written first, as the archive; every other
-    output is derived from that written table, so the messages are parsed
-    once and a lost executor recomputes from the archive, not from the
-    source. Each output becomes a new generation of its table, so a rerun
-    replaces rather than duplicates it. Returns one row per output with its
-    row count.
+    Each output becomes a new generation of its table, so a rerun replaces
+    rather than duplicates it. Returns one row per output with its row count.
     """
     tables = IngestTables(root or f"{run_folder(spark, 'backfill')}/tables")
-    archive = KeyedTable(tables.archive, ["partition", "offset"])
-    archive.replace(spark, parse_messages(decode_messages(message_table(spark, data_dir))))
-    logged = archive.history(spark).drop("batch_id")
-    keyed = keyed_readings(accepted(logged))
-    stored = [*KEYED_READING_COLUMNS, *ARRIVAL_ORDER]
-    tables.detail.replace(spark, latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER).select(
-        *stored, F.current_timestamp().alias("written_at")))
-    tables.last.replace(spark, latest_per_key(keyed, LAST_KEY, ARRIVAL_ORDER).select(*stored))
-    tables.alarm.replace(spark, latest_per_key(alarms(keyed), ALARM_KEY, ARRIVAL_ORDER).select(*stored))
-    tables.summary.replace(spark, window_summary(accepted(logged), "1 minute").select(*SUMMARY_COLUMNS))
-    rejected = KeyedTable(tables.rejects, ["partition", "offset"])
-    rejected.replace(spark, rejects(logged))
-    counts = [
-        ("archive", archive.history(spark).count()),
-        ("detail", tables.detail.read(spark).count()),
-        ("last", tables.last.read(spark).count()),
-        ("alarm", tables.alarm.read(spark).count()),
-        ("summary", tables.summary.read(spark).count()),
-        ("rejects", rejected.history(spark).count()),
-    ]
-    return spark.createDataFrame(counts, "output string, rows bigint")
+    load_tables(tables, message_table(spark, data_dir))
+    return tables.row_counts(spark)
+
+
+def backfill_then_stream_job(spark: SparkSession, data_dir: str, cut: str = "2026-05-09 12:00:30") -> DataFrame:
+    """Load the messages before `cut` in one batch, stream the others into the same tables, and return the summary.
+
+    The stream starts without a checkpoint, from the statistics of what the
+    batch archived, so a minute that lies partly on each side is summed up whole.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "backfill_stream")
+    messages = read_table(spark, data_dir, "sensor_messages")
+    load_tables(IngestTables(f"{root}/tables"), messages.where(F.col("timestamp") < F.lit(cut).cast("timestamp")))
+    per_slice = fill_topic(spark, messages, f"{root}/topic", since=cut)
+    return run_ingest(spark, replay_config(spark, f"{root}/topic", f"{root}/tables", per_slice)).read(spark, "summary")
+
+
+def recover_lost_checkpoint_job(spark: SparkSession, data_dir: str, lost_at: str = "2026-05-10 00:00:00",
+                                kept_since: str = "2026-05-08 00:00:00") -> DataFrame:
+    """Lose the checkpoints at `lost_at`, stream on with new ones, and count what the tables hold per sensor.
+
+    The second run reads everything the topic still holds, from `kept_since`, and so sees
+    many messages again. Archived readings must equal summarized ones.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "lost_checkpoint")
+    messages = read_table(spark, data_dir, "sensor_messages")
+    per_slice = fill_topic(spark, messages, f"{root}/topic", until=lost_at)
+    run_ingest(spark, replay_config(spark, f"{root}/topic", f"{root}/tables", per_slice))
+    per_slice = fill_topic(spark, messages, f"{root}/kept", since=kept_since)
+    config = replay_config(spark, f"{root}/kept", f"{root}/tables", per_slice, checkpoints=f"{root}/new_checkpoints")
+    return sensor_holdings(run_ingest(spark, config), spark)
+
+
+def sensor_holdings(tables: IngestTables, spark: SparkSession) -> DataFrame:
+    """Per sensor in `last`: what the archive, summary, detail, last and alarm tables hold of it."""
+    def counted(output: str, value, name: str) -> DataFrame:
+        return tables.read(spark, output).groupBy("serial_number").agg(value.cast("long").alias(name))
+
+    found = tables.read(spark, "last").select("serial_number", F.col("ts").alias("last_ts"))
+    for part in (counted("archive", F.count("ts"), "archived"), counted("summary", F.sum("row_count"), "summarized"),
+                 counted("detail", F.count("*"), "detail_rows"),
+                 tables.read(spark, "alarm").select("serial_number", F.col("ts").alias("alarm_ts"))):
+        found = found.join(part, "serial_number", "left")
+    return found.select("serial_number", "archived", "summarized", "detail_rows", "last_ts", "alarm_ts")
+
+
+def detail_history_compaction_job(spark: SparkSession, data_dir: str, every: int = 2) -> DataFrame:
+    """The reading history after streaming, compacted after every `every` batches while the stream went on."""
+    tables, _ = _ingest_run(spark, data_dir, outputs=["detail"], compact_every=every)
+    return tables.read(spark, "detail")
+
+
+def stream_alarm_episodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarm episodes kept up to date by the stream, with what ended each."""
+    use_utc(spark)
+    root = run_folder(spark, "alarm_episodes")
+    per_slice = fill_topic(spark, read_table(spark, data_dir, "sensor_messages"), f"{root}/topic")
+    tables = EpisodeTables(f"{root}/tables")
+    config = replay_config(spark, f"{root}/topic", f"{root}/tables", per_slice)
+    await_queries(spark, [start_alarm_stream(spark, config, "episodes", tables)])
+    return tables.read(spark)
+
+
+def alarm_notifications_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every newly raised alarm, sent once to the alerts topic with the sensor's metadata."""
+    use_utc(spark)
+    root = run_folder(spark, "alarm_notifications")
+    fill_topic(spark, read_table(spark, data_dir, "sensor_messages"), f"{root}/topic", single_files=True)
+    tables = Notifications(f"{root}/tables", f"{root}/alerts", sensor_meta(spark, data_dir).persist())
+    config = replay_config(spark, f"{root}/topic", f"{root}/tables")
+    await_queries(spark, [start_alarm_stream(spark, config, "notifications", tables)])
+    return tables.sent.read(spark)

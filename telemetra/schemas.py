@@ -85,3 +85,6 @@ DETAIL_TTL_SECONDS = 604_800
 
 # A reading is an alarm when its value is strictly above this threshold.
 ALARM_THRESHOLD = 101.0
+
+# A step this long between two alarm readings of a sensor separates them.
+ALARM_GAP = "5 minutes"

@@ -1,124 +1,218 @@
 """Keyed tables on plain Parquet.
 
-A keyed table is a folder of write batches, `gen=<g>/batch_id=<b>`. A writer
-reduces its rows to one per key and writes them as one batch; a replayed
-batch id overwrites only its own batch folder, so a retried micro-batch is
-harmless. A reader takes the newest generation and keeps, per key, the row
-of the latest write ("last write wins"). Emptying a table starts a new
-generation instead of deleting files, so nothing a reader may still be
-using disappears under it.
+A keyed table is a log of write batches, `gen=<g>/span=<s>/batch_id=<b>`. A
+writer reduces its rows to one per key and writes them as one batch. A reader
+takes the newest generation and keeps, per key, the row of the latest write
+("last write wins").
+
+* A replayed batch id overwrites only its own folder, so a retried
+  micro-batch is harmless.
+* Every stream that starts afresh gets a writer number of its own, from which its batch ids
+  count, so it adds to what earlier streams have written.
+* Compaction writes a snapshot of the current rows, which names the batches it
+  covers, while writers go on: readers take the snapshot and all batches that it
+  doesn't cover. Until its last file is in place, a snapshot does not count.
+* Emptying a table starts a new generation instead of deleting files, so
+  nothing a reader may still be using disappears under it.
+
+Batches lie in spans of SPAN ids, and spans that a snapshot covers are never
+listed, so finding a table's files takes no longer as it ages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telemetra.operators.keyed import latest_per_key
+from telemetra.sources.files import make_folder, matching, numbers
 
-# The batch that loads a generation. Streams number theirs from 0, so a stream
-# started on a loaded table adds to it and its writes are newer.
+# The batch that loads a generation. All other batches are newer.
 LOADED = -1
+# A writer's batches count from its number times this; in the upper half lie
+# single appended batches, which no stream numbers.
+WRITER = 1 << 32
+LANE = WRITER // 2
+SPAN = 1024
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a generation consists of: a snapshot, and the complete batches that it does not cover.
+
+    `covered` holds the last batch covered in each lane. Batches of a lane are
+    written one after another, so all earlier ones are covered too.
+    """
+    generation: int
+    snapshot: int | None
+    covered: dict[int, int]
+    batches: list[int]
+
+    @property
+    def last(self) -> dict[int, int]:
+        """The last batch of each lane."""
+        return self.covered | {batch // LANE: batch for batch in self.batches}
 
 
 class KeyedTable:
     """A Parquet folder holding a keyed table as a log of batches.
 
     `order_by` names the columns that decide which write of a key is newest;
-    `batch_id` is always appended as the last tie-breaker.
+    `batch_id` is always appended as the last tie-breaker. With `part_by`, a column
+    that follows from the key, files are laid out by it, and reads with a
+    condition on it open only the files they need.
     """
 
     def __init__(self, path: str, keys: Sequence[str],
-                 order_by: Sequence[str] = (), columns: Sequence[str] | None = None):
+                 order_by: Sequence[str] = (), columns: Sequence[str] | None = None, part_by: str | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order_by = [*order_by, "batch_id"]
         self.columns = list(columns) if columns else None
+        self.part_by = part_by
         self.pinned: int | None = None
+        self.writer = 0
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        if self.part_by:
+            df.repartition(self.part_by).write.mode("overwrite").partitionBy(self.part_by).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
 
-    def pin(self, spark: SparkSession) -> int:
-        """Fix the generation that `write_batch` writes to (for long-running writers)."""
-        self.pinned = max(self.generation(spark), 0)
+    def pin(self, spark: SparkSession, writer: int = 0) -> int:
+        """Fix the generation and writer number that `write_batch` writes with (for long-running writers)."""
+        self.pinned, self.writer = max(self.generation(spark), 0), writer
         return self.pinned
 
-    def _batches(self, spark: SparkSession) -> dict[int, list[int]]:
-        """Completely written batches by generation, told by the marker that ends every write."""
-        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/gen=*/batch_id=*/_SUCCESS")
-        store = marker.getFileSystem(spark._jsc.hadoopConfiguration())
-        found: dict[int, list[int]] = {}
-        for status in store.globStatus(marker) or []:
-            folder = status.getPath().getParent()
-            generation = int(folder.getParent().getName().removeprefix("gen="))
-            found.setdefault(generation, []).append(int(folder.getName().removeprefix("batch_id=")))
-        return found
+    def next_writer(self, spark: SparkSession) -> int:
+        """A writer number whose batches are newer than all stored ones."""
+        found = self._contents(spark)
+        return max(found.last.values()) // WRITER + 1 if found else 0
+
+    def _generation(self, spark: SparkSession, generation: int) -> Contents:
+        folder = f"{self.path}/gen={generation}"
+        snapshot = next((n for n in reversed(numbers(spark, folder, "snapshot"))
+                         if matching(spark, f"{folder}/snapshot={n}/rows/_SUCCESS")), None)
+        covered = {}
+        if snapshot is not None:
+            covered = {batch // LANE: batch for batch in numbers(spark, f"{folder}/snapshot={snapshot}", "upto")}
+        # Markers of complete batches, from the spans that the snapshot leaves.
+        spans = [s for s in numbers(spark, folder, "span")
+                 if (s + 1) * SPAN - 1 > covered.get(s * SPAN // LANE, (s - 1) * SPAN)]
+        marked = matching(spark, f"{folder}/span={{{','.join(map(str, spans))}}}/batch_id=*/_SUCCESS") if spans else []
+        batches = sorted(int(path.split("/batch_id=")[1].removesuffix("/_SUCCESS")) for path in marked)
+        return Contents(generation, snapshot, covered,
+                        [b for b in batches if b // LANE not in covered or b > covered[b // LANE]])
+
+    def _contents(self, spark: SparkSession) -> Contents | None:
+        """The newest generation with anything complete in it, be it without rows; None for a table never written."""
+        for generation in reversed(numbers(spark, self.path, "gen")):
+            found = self._generation(spark, generation)
+            if found.last:
+                return found
+        return None
 
     def generation(self, spark: SparkSession) -> int:
         """The newest generation with a complete batch, be it empty; -1 for a table never written."""
-        return max(self._batches(spark), default=-1)
+        found = self._contents(spark)
+        return found.generation if found else -1
 
-    def write_batch(self, df: DataFrame, batch_id: int, generation: int | None = None) -> None:
-        """Write `df` (one row per key) as batch `batch_id`, replacing any earlier attempt.
+    def _folder(self, generation: int, batch: int) -> str:
+        return f"{self.path}/gen={generation}/span={batch // SPAN}/batch_id={batch}"
 
-        Without `generation`, the pinned or else the current generation is used.
+    def writer_batch(self, batch_id: int) -> int:
+        """The stored id of this writer's batch `batch_id`."""
+        return self.writer * WRITER + batch_id
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Write `df` (one row per key) as this writer's batch `batch_id`, replacing any earlier attempt.
+
+        It goes to the pinned generation, or else to the current one.
         """
-        if generation is None:
-            generation = self.pinned if self.pinned is not None else max(
-                self.generation(df.sparkSession), 0)
-        (df.write.mode("overwrite")
-         .parquet(f"{self.path}/gen={generation}/batch_id={batch_id}"))
+        generation = self.pinned if self.pinned is not None else max(self.generation(df.sparkSession), 0)
+        self._write(df, self._folder(generation, self.writer_batch(batch_id)))
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of one write batch of the current generation, as written."""
-        gen = max(self.generation(spark), 0)
-        return spark.read.parquet(f"{self.path}/gen={gen}/batch_id={batch_id}")
+        """The rows of one appended batch, as written."""
+        generation = self.pinned if self.pinned is not None else max(self.generation(spark), 0)
+        return spark.read.parquet(self._folder(generation, batch_id))
 
     def append(self, spark: SparkSession, df: DataFrame) -> int:
-        """Write `df` as the next batch of the current generation; returns its id."""
-        batches = self._batches(spark)
-        gen = max(batches, default=0)
-        batch_id = max(batches.get(gen, []), default=-1) + 1
-        self.write_batch(df, batch_id, gen)
-        return batch_id
+        """Write `df` as the newest batch of the current generation; returns its id."""
+        found = self._contents(spark)
+        last = found.last if found else {}
+        lane = max(0, max(last, default=0)) // 2 * 2 + 1
+        batch = last.get(lane, lane * LANE - 1) + 1
+        self._write(df, self._folder(found.generation if found else 0, batch))
+        return batch
 
     def replace(self, spark: SparkSession, df: DataFrame) -> int:
         """Empty the table and load `df`: it becomes the first batch of a new generation."""
-        gen = self.generation(spark) + 1
-        self.write_batch(df, LOADED, gen)
-        return gen
-
-    def compact(self, spark: SparkSession, keep: Column | None = None) -> int:
-        """Rewrite the current rows, with their stored columns, as a new generation.
-
-        Older generations are left in place for readers still using them.
-        `keep` drops rows that fail it, for example expired history rows. Run
-        it while no writer is active; a streaming writer restarted afterwards
-        writes into the new generation.
+        generation = self.generation(spark) + 1
+        self._write(df, self._folder(generation, LOADED))
+        return generation
+
+    def compact(self, spark: SparkSession, keep: Column | None = None) -> bool:
+        """Write the current rows as a snapshot in place of the batches written so far.
+
+        Writers may go on meanwhile: their batches aren't covered and outrank the
+        snapshot by the table's order. Readers find the same rows before and
+        after. `keep` drops rows that fail it, for example expired history rows. Returns
+        False when there was nothing to do. The covered files stay, for readers
+        that still use them.
         """
-        current = latest_per_key(self.history(spark), self.keys, self.order_by).drop("batch_id")
+        found = self._contents(spark)
+        if found is None or (keep is None and not found.batches):
+            return False
+        rows = latest_per_key(self._rows(spark, found), self.keys, self.order_by)
         if keep is not None:
-            current = current.where(keep)
-        return self.replace(spark, current)
-
-    def history(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """Every stored write of the current generation, with `batch_id`.
-
-        Only completely written batches are read.
+            rows = rows.where(keep)
+        folder = f"{self.path}/gen={found.generation}"
+        target = f"{folder}/snapshot={max(numbers(spark, folder, 'snapshot'), default=-1) + 1}"
+        for batch in found.last.values():
+            make_folder(spark, f"{target}/upto={batch}")
+        self._write(rows, f"{target}/rows")
+        return True
+
+    def _rows(self, spark: SparkSession, found: Contents) -> DataFrame:
+        folder, parts = f"{self.path}/gen={found.generation}", []
+        if found.snapshot is not None:
+            parts.append(spark.read.parquet(f"{folder}/snapshot={found.snapshot}/rows"))
+        if found.batches:
+            written = spark.read.option("basePath", folder).parquet(*(self._folder(found.generation, b) for b in found.batches))
+            parts.append(written.withColumn("batch_id", F.col("batch_id").cast("long")).drop("span"))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def history(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+        """Every stored write since the last snapshot, and the snapshot's rows, with `batch_id`.
+
+        Only completely written batches are read. A table never written is empty when
+        `schema` is given, and an error otherwise.
+        """
+        found = self._contents(spark)
+        if found is not None:
+            return self._rows(spark, found)
+        if schema is None:
+            raise FileNotFoundError(f"table {self.path} has no data")
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
+
+    def read(self, spark: SparkSession, schema: StructType | str | None = None, where: Column | None = None,
+             before: int | None = None) -> DataFrame:
+        """Current rows: per key, the newest write.
+
+        `where` picks keys; it may only use key columns and `part_by`. With `before`, a batch id of this
+        writer, the table is read as it was before that batch, also when the batch is written again.
         """
-        batches = self._batches(spark)
-        if not batches:
-            if schema is None:
-                raise FileNotFoundError(f"table {self.path} has no data")
-            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
-        folder = f"{self.path}/gen={max(batches)}"
-        return (spark.read.option("basePath", folder)
-                .parquet(*(f"{folder}/batch_id={batch}" for batch in sorted(batches[max(batches)]))))
-
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """Current rows: per key, the newest write."""
-        current = latest_per_key(self.history(spark, schema), self.keys, self.order_by)
+        writes = self.history(spark, schema)
+        if where is not None:
+            writes = writes.where(where)
+        if before is not None:
+            writes = writes.where(F.col("batch_id") < self.writer_batch(before))
+        current = latest_per_key(writes, self.keys, self.order_by)
         cols = self.columns or [c for c in current.columns if c != "batch_id"]
         return current.select(*cols)
 

@@ -19,12 +19,13 @@ from telemetra.session import run_folder
 
 def publish(messages: DataFrame, sink: str, topic: str = "full_summary",
             fmt: str = "parquet", extra_columns: Sequence[str] = (),
-            options: dict[str, str] | None = None) -> str:
+            options: dict[str, str] | None = None, mode: str = "errorifexists") -> str:
     """Send one message per row of `messages` (a `value` column) to `topic`.
 
     Keys are NULL. Fails when the write fails. For Kafka, `sink` is the
     bootstrap server list; for Parquet, a new folder that receives the
-    envelope columns (plus `extra_columns`). Returns `sink`.
+    envelope columns (plus `extra_columns`); with mode "overwrite", a folder that a
+    retried batch may fill again. Returns `sink`.
     """
     out = messages.select(
         F.lit(None).cast("binary").alias("key"),
@@ -36,13 +37,13 @@ def publish(messages: DataFrame, sink: str, topic: str = "full_summary",
         (out.select("key", "value", "topic").write.format("kafka")
          .option("kafka.bootstrap.servers", sink).options(**(options or {})).save())
         return sink
-    out.write.mode("errorifexists").options(**(options or {})).parquet(sink)
+    out.write.mode(mode).options(**(options or {})).parquet(sink)
     return sink
 
 
 def publish_rows(df: DataFrame, sink: str, topic: str = "full_summary", fmt: str = "row_text",
                  transport: str = "parquet", key_columns: Sequence[str] = (),
-                 options: dict[str, str] | None = None) -> str:
+                 options: dict[str, str] | None = None, mode: str = "errorifexists") -> str:
     """Send every row of `df` as one message: `[v1,...]` text (`row_text`) or a JSON object (`json`).
 
     Columns keep `df`'s order. `key_columns` are copied next to the message
@@ -52,17 +53,19 @@ def publish_rows(df: DataFrame, sink: str, topic: str = "full_summary", fmt: str
     render = {"row_text": render_rows, "json": render_json}[fmt]
     messages = df.select(*key_columns, render(df).alias("value"))
     return publish(messages, sink, topic, transport, key_columns if transport == "parquet" else (),
-                   options)
+                   options, mode)
 
 
-def write_topic(messages: DataFrame, folder: str, slice_starts: Sequence[str] = ()) -> list[str]:
+def write_topic(messages: DataFrame, folder: str, slice_starts: Sequence[str] = (), single_files: bool = False) -> list[str]:
     """Write envelope rows into a topic folder as consecutive slices of arrival time.
 
     Slice i holds messages with broker `timestamp` in
     [slice_starts[i-1], slice_starts[i]); the slices are written one after
     another, so a file stream over the folder sees them in arrival order.
     With several slices the messages are first divided in one pass, so the
-    source is read once however many there are. Returns the written slice folders.
+    source is read once however many there are. With `single_files` a slice is one
+    file, so a stream that takes a file at a time gets strict arrival order between
+    its micro-batches. Returns the written slice folders.
     """
     spark = messages.sparkSession
     rows = messages.select(*MESSAGE_SCHEMA.names)
@@ -78,6 +81,6 @@ def write_topic(messages: DataFrame, folder: str, slice_starts: Sequence[str] =
     written = []
     for i, part in enumerate(parts):
         target = f"{folder.rstrip('/')}/slice={i:05d}"
-        part.write.mode("errorifexists").parquet(target)
+        (part.coalesce(1) if single_files else part).write.mode("errorifexists").parquet(target)
         written.append(target)
     return written

@@ -4,9 +4,8 @@ One message stream feeds every output:
 
 * archive: a Parquet file sink appending every parsed message (repeats and
   rejects included), on a slow trigger so that files stay large;
-* detail, last, alarm and rejects: one `foreachBatch` query that parses a
-  micro-batch once, keeps it cached, and writes each keyed table's rows
-  (reduced to one per key, last arrival first) as that batch's write;
+* detail, last, alarm and rejects: each micro-batch's rows, reduced to one per
+  key (last arrival first), as one write of the output's table;
 * summary: a stateful per-sensor, per-minute aggregation in update mode,
   whose changed rows replace the stored ones; without a watermark its state
   is never evicted, so late readings always revise their minute;
@@ -16,16 +15,24 @@ One message stream feeds every output:
 
 Only the queries that the chosen outputs need are started.
 
-Each query has its own checkpoint; writes are idempotent per batch id, so a
-restart resumes offsets and state and a replayed batch changes nothing.
+Each output has its own checkpoint; writes are idempotent per batch id, so a
+restart resumes offsets and state and a replayed batch changes nothing. An
+output without a checkpoint adds to the tables that are there. The archive then tells
+which messages are known: they are not archived or counted again, and the summary
+starts from its statistics. So the stream can carry on from a backfill, survive the
+loss of its checkpoints, and take up a new output.
+
+With `compact_every`, tables are compacted while the stream writes to them.
 Arrival order (broker timestamp, partition, offset) decides "last", so the
 tables do not depend on how messages are split into micro-batches.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +44,14 @@ from telemetra.operators.keyed import latest_per_key, retain
 from telemetra.operators.readings import (
     PARSED_COLUMNS, accepted, alarms, keyed_readings, parse_messages, rejects,
 )
-from telemetra.operators.summary import counts_with_average, window_summary
+from telemetra.operators.summary import continued_summary, counts_with_average, summary_parts, window_summary
 from telemetra.schemas import (
     ALARM_KEY, ALARM_THRESHOLD, ARRIVAL_ORDER, COUNT_COLUMNS, COUNT_KEY, DETAIL_KEY,
     DETAIL_TTL_SECONDS, FULL_SUMMARY_COLUMNS,
     KEYED_READING_COLUMNS, LAST_KEY, SUMMARY_COLUMNS, SUMMARY_KEY,
 )
 from telemetra.session import use_utc
+from telemetra.sources.files import make_folder, matching, numbers
 from telemetra.sources.messages import decode_messages, stream_messages
 from telemetra.sources.tables import KeyedTable
 
@@ -75,6 +83,8 @@ class IngestConfig:
     state_partitions: int | None = None
     detail_ttl_seconds: int = DETAIL_TTL_SECONDS
     last_by: str = "arrival"
+    compact_every: int | None = None
+    checkpoints: str | None = None
     source_options: dict[str, str] = field(default_factory=dict)
 
 
@@ -86,13 +96,15 @@ class IngestTables:
     """
 
     def __init__(self, root: str, detail_ttl_seconds: int = DETAIL_TTL_SECONDS,
-                 last_by: str = "arrival"):
+                 last_by: str = "arrival", checkpoints: str | None = None):
         self.root = root.rstrip("/")
+        self.checkpoints = checkpoints or f"{self.root}/_checkpoints"
         self.detail_ttl_seconds = detail_ttl_seconds
         # "arrival": the last-written reading wins; "event_time": the newest ts wins.
         self.last_order = ARRIVAL_ORDER if last_by == "arrival" else ["ts", *ARRIVAL_ORDER]
         self.archive = f"{self.root}/archive"
-        self.rejects = f"{self.root}/rejects"
+        self.backfill = KeyedTable(f"{self.archive}/loaded", ["partition", "offset"])
+        self.rejects = KeyedTable(f"{self.root}/rejects", ["partition", "offset"])
         self.debug_readings = f"{self.root}/debug_readings"
         self.debug_minutes = f"{self.root}/debug_minutes"
         self.detail = KeyedTable(f"{self.root}/sensor_detail", DETAIL_KEY, ARRIVAL_ORDER,
@@ -105,36 +117,77 @@ class IngestTables:
                                        FULL_SUMMARY_COLUMNS)
         self.counts = KeyedTable(f"{self.root}/minute_counts", ["ts"], (), ["ts", "count"])
         self.count = KeyedTable(f"{self.root}/count", COUNT_KEY, (), COUNT_COLUMNS)
-
-    def keyed_tables(self) -> list[KeyedTable]:
-        return [self.detail, self.last, self.alarm, self.summary, self.full_summary,
-                self.counts, self.count]
-
-    def pin(self, spark: SparkSession) -> None:
-        """Fix each keyed table's write generation for the queries about to start."""
-        for table in self.keyed_tables():
-            table.pin(spark)
+        self.compactors: list[Compactor] = []
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
+        return f"{self.checkpoints}/{name}"
+
+    def join_in(self, spark: SparkSession, output: str, written: Sequence[KeyedTable]) -> int:
+        """Make ready for a stream of `output`: its writer number, with the tables it writes pinned to it.
+
+        The number is kept in the output's checkpoint. With a new checkpoint, the stream
+        gets a new one and so adds to what the tables hold. Noted beside
+        it is how far the archive had come, for outputs that must not take a
+        message twice; the summary also takes its statistics from there.
+        """
+        checkpoint = self.checkpoint(output)
+        known = numbers(spark, checkpoint, "writer")
+        if known:
+            number = known[0]
+        elif output == "archive":
+            number = max(numbers(spark, self.archive, "stream"), default=-1) + 1
+        else:
+            number = max(table.next_writer(spark) for table in written)
+        for table in written:
+            table.pin(spark, number)
+        archived = self.archived(spark) if not known and output in ("archive", "summary") else None
+        if archived is not None:
+            (archived.groupBy("partition").agg(F.max("offset").alias("known"))
+             .write.mode("overwrite").parquet(f"{checkpoint}/known"))
+            if output == "summary":
+                summary_parts(accepted(archived)).write.mode("overwrite").parquet(f"{checkpoint}/parts")
+        if not known:
+            make_folder(spark, f"{checkpoint}/writer={number}")
+        return number
+
+    def unknown(self, messages: DataFrame, output: str) -> DataFrame:
+        """Messages behind the point up to which the archive had come when `output` started."""
+        known, spark = f"{self.checkpoint(output)}/known", messages.sparkSession
+        if not matching(spark, f"{known}/_SUCCESS"):
+            return messages
+        # One row for each partition of the topic.
+        return (messages.join(spark.read.parquet(known), "partition", "left")
+                .where(F.col("known").isNull() | (F.col("offset") > F.col("known"))).drop("known"))
+
+    def minute_summary(self, readings: DataFrame, watermark: str | None) -> DataFrame:
+        """The streamed minute summary, continued from the archive's statistics where there were any."""
+        parts, spark = f"{self.checkpoint('summary')}/parts", readings.sparkSession
+        if watermark or not matching(spark, f"{parts}/_SUCCESS"):
+            return window_summary(readings, "1 minute", watermark)
+        return continued_summary(readings, spark.readStream.schema(spark.read.parquet(parts).schema).parquet(parts))
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """Current content of one output."""
         if output == "archive":
-            return self._log(spark, self.archive).select(*PARSED_COLUMNS)
-        if output == "rejects":
-            return self._log(spark, self.rejects)
+            archived = self.archived(spark)
+            if archived is None:
+                raise FileNotFoundError(f"{self.archive} has no data")
+            return archived
         if output == "detail":
             return self.detail_with_write_time(spark).select(*KEYED_READING_COLUMNS)
         return getattr(self, output).read(spark)
 
-    @staticmethod
-    def _log(spark: SparkSession, path: str) -> DataFrame:
-        """An append-only output: stream batches, or the newest generation of a backfill."""
-        raw = spark.read.parquet(path)
-        if "gen" in raw.columns:
-            return KeyedTable(path, ["partition", "offset"]).history(spark).drop("batch_id")
-        return raw.drop("batch_id")
+    def archived(self, spark: SparkSession) -> DataFrame | None:
+        """Every archived message: those loaded in a batch, and those of each stream; None without any."""
+        parts = [spark.read.parquet(f"{self.archive}/stream={n}") for n in numbers(spark, self.archive, "stream")
+                 if matching(spark, f"{self.archive}/stream={n}/_spark_metadata/*")]
+        if self.backfill.generation(spark) >= 0:
+            parts.append(self.backfill.history(spark))
+        found = None
+        for part in parts:
+            part = part.select(*PARSED_COLUMNS)
+            found = part if found is None else found.unionByName(part)
+        return found
 
     def detail_with_write_time(self, spark: SparkSession, as_of: Column | None = None) -> DataFrame:
         """Live history rows with `written_at`: written less than the lifetime before `as_of` (now)."""
@@ -150,40 +203,61 @@ class IngestTables:
         return spark.createDataFrame(rows, "output string, rows bigint")
 
 
-def write_reading_tables(batch: DataFrame, batch_id: int, tables: IngestTables,
-                         threshold: float = ALARM_THRESHOLD,
-                         outputs: Sequence[str] = READING_OUTPUTS) -> None:
-    """Write one micro-batch of decoded messages to those of detail, last, alarm and rejects in `outputs`.
+def output_rows(output: str, parsed: DataFrame, tables: IngestTables, threshold: float = ALARM_THRESHOLD) -> DataFrame:
+    """What parsed messages add to one of detail, last, alarm and rejects: one row per key."""
+    if output == "rejects":
+        return rejects(parsed)
+    keyed = keyed_readings(accepted(parsed))
+    if output == "detail":
+        return (latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER)
+                .select(*STORED_READING_COLUMNS, F.current_timestamp().alias("written_at")))
+    if output == "last":
+        return latest_per_key(keyed, LAST_KEY, tables.last_order).select(*STORED_READING_COLUMNS)
+    return latest_per_key(alarms(keyed, threshold), ALARM_KEY, ARRIVAL_ORDER).select(*STORED_READING_COLUMNS)
 
-    The batch is cached when several outputs read it.
+
+def load_tables(tables: IngestTables, messages: DataFrame) -> None:
+    """Fill the six outputs from past messages in one batch, replacing what an earlier load left.
+
+    For tables that no stream has written to yet. The parsed messages are written first,
+    as the archive; every other output is derived from there, so the
+    messages are parsed once and a lost executor recomputes from files.
+    """
+    spark = messages.sparkSession
+    tables.backfill.replace(spark, parse_messages(decode_messages(messages)))
+    logged = tables.backfill.history(spark).drop("batch_id")
+    for output in READING_OUTPUTS:
+        getattr(tables, output).replace(spark, output_rows(output, logged, tables))
+    tables.summary.replace(spark, window_summary(accepted(logged), "1 minute").select(*SUMMARY_COLUMNS))
+
+
+class Compactor:
+    """Compacts a table beside the stream that writes to it, after every `every` batches.
+
+    A compaction runs while the next batches are written; when the next one
+    is due, the stream waits for it. One that fails leaves the table as it was
+    and is tried again.
     """
-    wanted = [name for name in READING_OUTPUTS if name in outputs]
-    parsed = parse_messages(batch)
-    if len(wanted) > 1:
-        parsed = parsed.persist()
-    try:
-        keyed = keyed_readings(accepted(parsed))
-        if "detail" in wanted:
-            detail = latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER)
-            tables.detail.write_batch(detail.select(*STORED_READING_COLUMNS,
-                                                    F.current_timestamp().alias("written_at")), batch_id)
-        if "last" in wanted:
-            if "detail" in wanted:
-                # A sensor's latest reading, by arrival or by event time, also wins
-                # its own millisecond, so it is found among the history rows just written.
-                keyed_last = tables.detail.read_batch(batch.sparkSession, batch_id)
-            else:
-                keyed_last = keyed
-            tables.last.write_batch(latest_per_key(keyed_last, LAST_KEY, tables.last_order)
-                                    .select(*STORED_READING_COLUMNS), batch_id)
-        if "alarm" in wanted:
-            tables.alarm.write_batch(latest_per_key(alarms(keyed, threshold), ALARM_KEY, ARRIVAL_ORDER)
-                                     .select(*STORED_READING_COLUMNS), batch_id)
-        if "rejects" in wanted:
-            rejects(parsed).write.mode("overwrite").parquet(f"{tables.rejects}/batch_id={batch_id}")
-    finally:
-        if len(wanted) > 1:
-            parsed.unpersist()
+
+    def __init__(self, table: KeyedTable, every: int | None):
+        self.table, self.every, self.running = table, every, None
+
+    def before(self, spark: SparkSession, batch_id: int) -> None:
+        """Called before a batch is written."""
+        if self.every and batch_id > 0 and batch_id % self.every == 0:
+            self.finish()
+            self.running = Thread(target=self._compact, args=[spark])
+            self.running.start()
+
+    def _compact(self, spark: SparkSession) -> None:
+        try:
+            self.table.compact(spark)
+        except Exception:
+            logging.getLogger(__name__).exception("compaction of %s failed; the table is unchanged", self.table.path)
+
+    def finish(self) -> None:
+        if self.running is not None:
+            self.running.join()
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -218,7 +292,7 @@ def refresh_moving_average(changed: DataFrame, batch_id: int, tables: IngestTabl
     tables.count.write_batch(averaged.where(F.col("ts") >= F.lit(first)), batch_id)
 
 
-def _trigger(writer, every: str | None, available_now: bool):
+def trigger(writer, every: str | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
     if every:
@@ -237,13 +311,14 @@ def write_archive(parsed: DataFrame, path: str, checkpoint: str, every: str | No
     writer = (parsed.select(*PARSED_COLUMNS).writeStream.format("parquet")
               .option("path", path).option("checkpointLocation", checkpoint)
               .outputMode("append"))
-    return _trigger(writer, every, available_now).start()
+    return trigger(writer, every, available_now).start()
 
 
 def write_keyed(updates: DataFrame, table: KeyedTable, checkpoint: str,
                 output_mode: str = "update", every: str | None = None,
                 available_now: bool = False,
-                also: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                also: Callable[[DataFrame, int], None] | None = None,
+                compactor: Compactor | None = None) -> StreamingQuery:
     """Write each micro-batch of `updates` as one batch of a keyed table.
 
     In update mode a stateful aggregation emits only the rows that changed,
@@ -252,17 +327,21 @@ def write_keyed(updates: DataFrame, table: KeyedTable, checkpoint: str,
     it. A replayed batch id overwrites its own batch, so restarts are safe.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        if compactor is not None:
+            compactor.before(batch.sparkSession, batch_id)
+        if also is None:
+            table.write_batch(batch, batch_id)
+            return
         changed = batch.persist()
         try:
             table.write_batch(changed, batch_id)
-            if also is not None:
-                also(changed, batch_id)
+            also(changed, batch_id)
         finally:
             changed.unpersist()
 
     writer = (updates.writeStream.outputMode(output_mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, every, available_now).start()
+    return trigger(writer, every, available_now).start()
 
 
 def debug_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -275,7 +354,7 @@ def debug_stream(stream: DataFrame, columns: Sequence[str], path: str, checkpoin
     """Print a narrow projection of all rows of a stream as text files, written by the executors."""
     writer = (debug_lines(stream, columns).writeStream.format("text")
               .option("path", path).option("checkpointLocation", checkpoint))
-    return _trigger(writer, every, available_now).start()
+    return trigger(writer, every, available_now).start()
 
 
 def start_ingest(spark: SparkSession, config: IngestConfig) -> tuple[IngestTables, list[StreamingQuery]]:
@@ -300,36 +379,53 @@ def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTab
     use_state_store(spark, config)
     if config.last_by not in ("arrival", "event_time"):
         raise ValueError("last_by must be 'arrival' or 'event_time'")
-    tables = IngestTables(config.root, config.detail_ttl_seconds, config.last_by)
-    tables.pin(spark)
+    tables = IngestTables(config.root, config.detail_ttl_seconds, config.last_by, config.checkpoints)
     unknown = set(config.outputs) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
-    messages = stream_messages(spark, config.source, config.topic, config.fmt, config.starting,
-                               config.max_files_per_trigger, config.source_options)
-    decoded = decode_messages(messages)
+    outputs, meta, debug = tuple(config.outputs), config.meta, config.debug
+    written: dict[str, list[KeyedTable]] = {name: [getattr(tables, name)] for name in READING_OUTPUTS if name in outputs}
+    if "summary" in outputs or meta is not None or debug:
+        written["summary"] = [tables.summary, tables.full_summary]
+    if config.reading_counts:
+        written["count"] = [tables.counts, tables.count]
+    if "archive" in outputs:
+        written["archive"] = []
+    # Before any query starts, since the archive tells what is known.
+    writers = {name: tables.join_in(spark, name, of) for name, of in written.items()}
+
+    every, now, threshold = config.every, config.available_now, config.threshold
+    decoded = decode_messages(stream_messages(spark, config.source, config.topic, config.fmt, config.starting,
+                                              config.max_files_per_trigger, config.source_options))
     parsed = parse_messages(decoded)
-    every, now = config.every, config.available_now
     queries = []
 
-    if "archive" in config.outputs:
+    def compactor(table: KeyedTable) -> Compactor:
+        tables.compactors.append(Compactor(table, config.compact_every))
+        return tables.compactors[-1]
+
+    if "archive" in written:
         # The archive reads the topic without a per-trigger file limit: each
         # trigger (every `archive_every`, or once when draining) writes one set
         # of large files.
-        archive_source = stream_messages(spark, config.source, config.topic, config.fmt,
-                                         config.starting, None, config.source_options)
-        queries.append(write_archive(parse_messages(decode_messages(archive_source)), tables.archive,
+        archive_source = decode_messages(stream_messages(spark, config.source, config.topic, config.fmt,
+                                                         config.starting, None, config.source_options))
+        queries.append(write_archive(parse_messages(tables.unknown(archive_source, "archive")),
+                                     f"{tables.archive}/stream={writers['archive']}",
                                      tables.checkpoint("archive"), config.archive_every, now))
 
-    threshold, outputs = config.threshold, tuple(config.outputs)
-    if set(outputs) & set(READING_OUTPUTS):
-        keyed = (decoded.writeStream
-                 .foreachBatch(lambda df, bid: write_reading_tables(df, bid, tables, threshold, outputs))
-                 .option("checkpointLocation", tables.checkpoint("reading_tables")))
-        queries.append(_trigger(keyed, every, now).start())
+    def write_output(name: str) -> StreamingQuery:
+        table = getattr(tables, name)
+        compaction = compactor(table)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            compaction.before(batch.sparkSession, batch_id)
+            table.write_batch(output_rows(name, batch, tables, threshold), batch_id)
 
-    readings = accepted(parsed)
-    meta, debug = config.meta, config.debug
+        writer = parsed.writeStream.foreachBatch(write).option("checkpointLocation", tables.checkpoint(name))
+        return trigger(writer, every, now).start()
+
+    queries += [write_output(name) for name in READING_OUTPUTS if name in written]
 
     def summary_outputs(changed: DataFrame, batch_id: int) -> None:
         if meta is not None:
@@ -338,14 +434,14 @@ def _start_queries(spark: SparkSession, config: IngestConfig) -> tuple[IngestTab
             (debug_lines(changed, ["serial_number", "time_bucket", "row_count"])
              .write.mode("overwrite").text(f"{tables.debug_minutes}/batch_id={batch_id}"))
 
-    if "summary" in outputs or meta is not None or debug:
-        summary = window_summary(readings, "1 minute", config.watermark)
-        queries.append(write_keyed(summary, tables.summary, tables.checkpoint("summary"),
-                                   "append" if config.watermark else "update", every, now,
-                                   also=summary_outputs))
+    if "summary" in written:
+        readings = accepted(parse_messages(tables.unknown(decoded, "summary")))
+        queries.append(write_keyed(tables.minute_summary(readings, config.watermark), tables.summary,
+                                   tables.checkpoint("summary"), "append" if config.watermark else "update", every, now,
+                                   summary_outputs if meta is not None or debug else None, compactor(tables.summary)))
 
     if config.reading_counts:
-        counts = (readings.groupBy(F.window("ts", "1 minute").start.alias("ts"))
+        counts = (accepted(parsed).groupBy(F.window("ts", "1 minute").start.alias("ts"))
                   .agg(F.count("ts").alias("count")))
         queries.append(write_keyed(counts, tables.counts, tables.checkpoint("count"),
                                    "update", every, now,
@@ -388,4 +484,6 @@ def run_ingest(spark: SparkSession, config: IngestConfig) -> IngestTables:
     """Start the ingest and wait for it to end (for `available_now` runs and backfills)."""
     tables, queries = start_ingest(spark, config)
     await_queries(spark, queries)
+    for compactor in tables.compactors:
+        compactor.finish()
     return tables
