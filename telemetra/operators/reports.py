@@ -221,3 +221,22 @@ def vendor_type_daily_rollup(readings: DataFrame, meta: DataFrame,
     return (rolled.where(F.col("_gid") <= 3)
             .select("reading_date", "vendor", "sensor_type", level.cast("int").alias("level"),
                     "readings", "alarms", "sensors"))
+
+
+def peer_comparison(daily: DataFrame) -> DataFrame:
+    """Each sensor's daily average value beside that of its peers: sensors of its type in its wing.
+
+    `daily` holds enriched daily statistics. A peer counts once, however many
+    readings it sent. Sensors are never paired: a group's count and total are
+    added up once, and each sensor takes itself out. Without a known type or wing
+    there are no peers, and without peers no average of theirs.
+    """
+    value = F.col("avg_value")
+    sensors = daily.where(value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))).select(
+        "serial_number", "time_bucket", "sensor_type", "wing", "avg_value")
+    group = ["time_bucket", "sensor_type", "wing"]
+    totals = sensors.groupBy(*group).agg(F.count("*").alias("n"), F.sum("avg_value").alias("total"))
+    peers = F.coalesce(F.col("n") - 1, F.lit(0))
+    return sensors.join(totals, group, "left").select(
+        "serial_number", "time_bucket", "sensor_type", "wing", "avg_value", peers.alias("peers"),
+        F.when(peers > 0, (F.col("total") - value) / peers).alias("peer_avg_value"))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators import reports as R
 from telemetra.operators import stats as S
+from telemetra.operators.audit import lost_messages, summary_differences
 from telemetra.operators.enrich import enrich_summary
 from telemetra.operators.episodes import alarm_episodes, reporting_gaps
 from telemetra.operators.summary import window_summary
 from telemetra.plans.common import accepted_readings, message_table, parsed_messages, sensor_meta
 from telemetra.operators.readings import sensor_detail
+from telemetra.plans.tables import summary_table_scan_job
 from telemetra.session import use_utc
 from telemetra.sources.messages import decode_messages
 
@@ -137,3 +139,19 @@ def minute_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_reporting_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pauses longer than 30 minutes between a sensor's consecutive accepted readings."""
     return reporting_gaps(accepted_readings(spark, data_dir), 30.0)
+
+
+def lost_message_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offsets that no message of a topic partition has, between its first and last one."""
+    return lost_messages(message_table(spark, data_dir))
+
+
+def summary_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored minute summaries that are missing, unfounded or different from what the messages give."""
+    fresh = window_summary(accepted_readings(spark, data_dir), "1 minute")
+    return summary_differences(summary_table_scan_job(spark, data_dir), fresh)
+
+
+def sensor_peer_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's daily average value beside the mean of like sensors in its wing."""
+    return R.peer_comparison(sensor_daily_report_job(spark, data_dir))

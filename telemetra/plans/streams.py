@@ -13,10 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.operators.enrich import enrich_summary
 from telemetra.plans.common import message_table, sensor_meta
+from telemetra.plans.tables import summary_table_scan_job
+from telemetra.schemas import FULL_SUMMARY_COLUMNS
 from telemetra.session import run_folder, use_utc
 from telemetra.sources.messages import read_table
-from telemetra.sources.topics import write_topic
+from telemetra.sources.topics import publish_rows, write_topic
 from telemetra.streaming.alarms import EpisodeTables, Notifications, start_alarm_stream
 from telemetra.streaming.ingest import IngestConfig, IngestTables, await_queries, load_tables, run_ingest
 
@@ -237,3 +240,35 @@ def alarm_notifications_job(spark: SparkSession, data_dir: str) -> DataFrame:
     config = replay_config(spark, f"{root}/topic", f"{root}/tables")
     await_queries(spark, [start_alarm_stream(spark, config, "notifications", tables)])
     return tables.sent.read(spark)
+
+
+def ingest_selected_outputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live status of every sensor: its latest reading and latest alarm, from an ingest of only these two."""
+    tables, _ = _ingest_run(spark, data_dir, outputs=["last", "alarm"])
+
+    def named(output: str) -> list:
+        return [F.col(c).alias(f"{output}_{c}") for c in ("ts", "depth", "value")]
+
+    last = tables.read(spark, "last").select("serial_number", "edge_id", *named("last"))
+    return last.join(tables.read(spark, "alarm").select("serial_number", *named("alarm")), "serial_number", "left")
+
+
+def ingest_enrich_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the stream into the stored summaries, enrich them, publish the enriched table, and return what was sent.
+
+    Each job works from the table that the one before it left, and fails the run when it fails.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "ingest_enrich_publish")
+    tables = IngestTables(f"{root}/tables")
+    tables.summary.replace(spark, summary_table_scan_job(spark, data_dir))
+    per_slice = fill_topic(spark, read_table(spark, data_dir, "sensor_messages"), f"{root}/topic")
+    tables = run_ingest(spark, replay_config(spark, f"{root}/topic", f"{root}/tables", per_slice))
+    tables.full_summary.append(spark, enrich_summary(tables.summary.read(spark), sensor_meta(spark, data_dir)))
+    return publish_stored(spark, tables, f"{root}/full_summary_topic")
+
+
+def publish_stored(spark: SparkSession, tables: IngestTables, topic: str) -> DataFrame:
+    """Send every row of the stored enriched table as a message, and return the rows that the topic holds."""
+    publish_rows(tables.full_summary.read(spark), topic, "full_summary", "row_text", key_columns=FULL_SUMMARY_COLUMNS)
+    return spark.read.parquet(topic).select(*FULL_SUMMARY_COLUMNS)

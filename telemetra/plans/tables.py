@@ -154,6 +154,29 @@ def copy_sensor_meta_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_table(spark, source, target, confirm_truncate=True)
 
 
+def summary_by_day(spark: SparkSession, data_dir: str, path: str) -> KeyedTable:
+    """The stored minute summaries as a keyed table in the folder `path`, laid out by day."""
+    table = KeyedTable(path, SUMMARY_KEY, columns=SUMMARY_COLUMNS, part_by="day")
+    table.replace(spark, with_day(summary_table_scan_job(spark, data_dir)))
+    return table
+
+
+def with_day(summary: DataFrame) -> DataFrame:
+    """`summary` with `day`, the first eight digits of its minute label as a number."""
+    return summary.withColumn("day", F.substring("time_bucket", 1, 8).cast("int"))
+
+
+def enrich_slice(spark: SparkSession, summary: KeyedTable, full: KeyedTable, meta: DataFrame) -> DataFrame:
+    """Enrich the newest ten minutes of `summary`, laid out by day, and upsert them into `full`.
+
+    The newest day follows from the folders' names, and only its files are opened, so
+    the job costs as much in a table's tenth year as on its first day. Returns the rows written.
+    """
+    newest = summary.history(spark).agg(F.max("day")).first()[0]
+    minutes = summary.read(spark, where=F.col("day") == F.lit(newest))
+    return full.read_batch(spark, full.append(spark, enrich_summary(ten_minute_slice(minutes), meta)))
+
+
 # --- enrichment and publication -------------------------------------------
 
 def enriched_summary(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -224,3 +247,10 @@ def publish_full_summary_json_job(spark: SparkSession, data_dir: str, stored: st
                         key_columns=["serial_number", "time_bucket"])
     return spark.read.parquet(sink).select(
         "serial_number", "time_bucket", F.col("value").cast("string").alias("value"))
+
+
+def enrich_current_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the newest ten minutes of stored summaries, upsert them, and return them."""
+    folder = run_folder(spark, "enrich_slice")
+    full = KeyedTable(f"{folder}/sensor_full_summary", SUMMARY_KEY, columns=FULL_SUMMARY_COLUMNS)
+    return enrich_slice(spark, summary_by_day(spark, data_dir, f"{folder}/sensor_summary"), full, sensor_meta(spark, data_dir))
