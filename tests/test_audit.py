@@ -55,7 +55,7 @@ def test_enriching_a_slice_opens_one_day_and_keeps_other_rows(spark, scratch_dir
     full = KeyedTable(f"{scratch_dir}/full", SUMMARY_KEY, columns=FULL_SUMMARY_COLUMNS)
     meta = sensor_meta(spark, data_dir("sf0.01"))
     rows = enrich_slice(spark, summary, full, meta)
-    full.append(spark, rows.withColumn("time_bucket", F.lit("199901010000")))
+    full.append(spark, rows.withColumn("time_bucket", F.concat(F.lit("1999"), F.substring("time_bucket", 5, 8))))
     before = full.read(spark).count()
     assert before == 2 * rows.count() > 0
     enrich_slice(spark, summary, full, meta)
