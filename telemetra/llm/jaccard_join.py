@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.components import components
 from telemetra.llm.stored import stored
-from telemetra.llm.words import WordSpans, grouped, mix
+from telemetra.llm.words import grouped, mix, word_hashes
 
 WORDS = 5
 SIMILAR = 75  # links need 100 * shared >= SIMILAR * together
@@ -41,19 +41,20 @@ LIMIT = 1 - SIMILAR / 100
 TIERS = (2, 8, 64, 512)
 TIER_BITS = 1 << 26
 BLOCK = 2000
+MOST_ROWS = 100_000  # handed to Spark at once
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def shingle_hashes(texts: list[str]) -> list[np.ndarray]:
     """Hashes of every text's shingles in order, repeats included."""
-    spans = WordSpans(texts)
-    words = np.concatenate([spans.hashes(), np.zeros(WORDS, np.uint64)])
+    words, first_word = word_hashes(texts)
+    words = np.concatenate([words, np.zeros(WORDS, np.uint64)])
     rolling = np.zeros(len(words) - WORDS, np.uint64)
     for k in range(WORDS):
         rolling = rolling * _STEP + words[k:len(words) - WORDS + k]
     rolling = mix(rolling)
     found = []
-    for a, b in zip(spans.text_first_word[:-1], spans.text_first_word[1:], strict=True):
+    for a, b in zip(first_word[:-1], first_word[1:], strict=True):
         if b - a >= WORDS:
             found.append(rolling[a:b - WORDS + 1])
         else:
@@ -87,11 +88,13 @@ def _frequencies(rows: DataFrame) -> Frequencies:
     """Count all shingles of the corpus by 32 bits of their hash and keep the repeated ones as bitmaps."""
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, group in grouped(batch["text"].tolist()):
-                yield pd.DataFrame({"code": np.concatenate(shingle_hashes(group)).astype(np.uint32).view(np.int32)})
+            codes = [np.concatenate(shingle_hashes(group)).astype(np.uint32) for _, group in grouped(batch["text"].tolist())]
+            code, n = np.unique(np.concatenate([*codes, np.zeros(0, np.uint32)]), return_counts=True)
+            for i in range(0, len(code), MOST_ROWS):
+                yield pd.DataFrame({"code": code[i:i + MOST_ROWS].view(np.int32), "n": n[i:i + MOST_ROWS]})
 
-    repeated = stored(rows.select("text").mapInPandas(shingles, "code int").groupBy("code")
-                      .agg(F.count("*").alias("n")).where(F.col("n") >= TIERS[0]), "repeated-shingles")
+    repeated = stored(rows.select("text").mapInPandas(shingles, "code int, n long").groupBy("code")
+                      .agg(F.sum("n").alias("n")).where(F.col("n") >= TIERS[0]), "repeated-shingles")
     slot = F.pmod("code", F.lit(TIER_BITS)).cast("long")
     bitmaps = []
     for least in TIERS:

@@ -8,6 +8,7 @@ costs a few passes over its bytes and no Python loop over words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,8 @@ _LOWER[65:91] += 32
 _BYTE_CODES = _BYTE_CODES[_LOWER]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 19
+_BETWEEN_WORDS = re.compile(r"[\x20\x09-\x0D]")
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -82,3 +84,30 @@ def grouped(texts: list[str], most_bytes: int = CHUNK_BYTES) -> Iterator[tuple[i
             first, held, group = i + 1, 0, []
     if group:
         yield first, group
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """A text in pieces of about CHUNK_BYTES that end between words."""
+    start = 0
+    while len(text) - start > CHUNK_BYTES and (end := _BETWEEN_WORDS.search(text, start + CHUNK_BYTES)):
+        yield text[start:end.start()]
+        start = end.end()
+    yield text[start:]
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, and where each text's words begin and the last one's end.
+
+    Works on pieces of long texts, so that only the hashes are held for a whole text.
+    """
+    pieces, owner = [], []
+    for i, text in enumerate(texts):
+        for piece in _pieces(text):
+            pieces.append(piece)
+            owner.append(i)
+    hashes, count = [np.zeros(0, np.uint64)], np.zeros(len(texts) + 1, np.int64)
+    for first, group in grouped(pieces):
+        spans = WordSpans(group)
+        hashes.append(spans.hashes())
+        np.add.at(count[1:], owner[first:first + len(group)], np.diff(spans.text_first_word))
+    return np.concatenate(hashes), np.cumsum(count)
