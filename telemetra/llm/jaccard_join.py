@@ -41,7 +41,7 @@ LIMIT = 1 - SIMILAR / 100
 TIERS = (2, 8, 64, 512)
 TIER_BITS = 1 << 26
 BLOCK = 2000
-MOST_ROWS = 100_000  # handed to Spark at once
+MOST_CODES = 500_000  # counted together before they go to Spark
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -86,12 +86,20 @@ class Frequencies:
 
 def _frequencies(rows: DataFrame) -> Frequencies:
     """Count all shingles of the corpus by 32 bits of their hash and keep the repeated ones as bitmaps."""
+    def counted(codes: list[np.ndarray]) -> pd.DataFrame:
+        code, n = np.unique(np.concatenate(codes), return_counts=True)
+        return pd.DataFrame({"code": code.view(np.int32), "n": n})
+
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes = [np.concatenate(shingle_hashes(group)).astype(np.uint32) for _, group in grouped(batch["text"].tolist())]
-            code, n = np.unique(np.concatenate([*codes, np.zeros(0, np.uint32)]), return_counts=True)
-            for i in range(0, len(code), MOST_ROWS):
-                yield pd.DataFrame({"code": code[i:i + MOST_ROWS].view(np.int32), "n": n[i:i + MOST_ROWS]})
+            held: list[np.ndarray] = []
+            for _, group in grouped(batch["text"].tolist()):
+                held.append(np.concatenate(shingle_hashes(group)).astype(np.uint32))
+                if sum(map(len, held)) >= MOST_CODES:
+                    yield counted(held)
+                    held = []
+            if held:
+                yield counted(held)
 
     repeated = stored(rows.select("text").mapInPandas(shingles, "code int, n long").groupBy("code")
                       .agg(F.sum("n").alias("n")).where(F.col("n") >= TIERS[0]), "repeated-shingles")
@@ -128,14 +136,15 @@ def _documents(rows: DataFrame, frequencies: Frequencies) -> DataFrame:
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for _, group in grouped(batch["text"].tolist()):
+            ids = batch[["key", "doc_id"]].astype({"doc_id": "Int64"})
+            for first, group in grouped(batch["text"].tolist()):
+                out = []
                 for hashes in shingle_hashes(group):
                     s = ShingleSet(hashes, known.value)
                     some = len(s.shared) > 0
                     out.append((s.node, s.size, s.typical, s.values if some else None, s.shared if some else None))
-            yield pd.concat([batch[["key", "doc_id"]].astype({"doc_id": "Int64"}).reset_index(drop=True),
-                             pd.DataFrame(out, columns=["node", "size", "typical", "shingles", "shared"])], axis=1)
+                yield pd.concat([ids.iloc[first:first + len(group)].reset_index(drop=True),
+                                 pd.DataFrame(out, columns=["node", "size", "typical", "shingles", "shared"])], axis=1)
 
     return rows.mapInPandas(measure, "key long, doc_id long, node long, size int, typical double, "
                                      "shingles array<long>, shared array<long>")
