@@ -37,7 +37,8 @@ from telemetra.llm.stored import stored
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title|select)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-zA-Z!?][^>]*>", re.DOTALL | re.IGNORECASE)
 MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -49,6 +50,8 @@ CONTAINERS = frozenset("html body main article section div nav header footer asi
 # Elements within which text runs on without a break.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
+# Elements without content or end tag.
+EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end when one of the same group opens in the same table: their end tags may be left out.
 CELLS, ROWS, PARTS = (frozenset(names.split()) for names in ("td th", "td th tr", "td th tr tbody"))
 ENDED_BY = {"td": CELLS, "th": CELLS, "tr": ROWS, "tbody": PARTS}
@@ -97,16 +100,26 @@ class Outline:
         self.texts: list[tuple[int, str]] = []
         stack, at = [0], 0
         tables = [0]  # depths in the stack at which the open tables stand
+        singled = ""  # a paragraph, heading, item or span called like an aside, while it is open
         for mark in MARKUP.finditer(page):
             if mark.start() > at:
                 self.texts.append((stack[-1], html.unescape(page[at:mark.start()])))
             at = mark.end()
             name = (mark["name"] or "").lower()
-            if not name or name in INLINE:
+            if not name:
                 continue
-            self.texts.append((stack[-1], " "))
+            if singled and not mark["close"] and (name in ("p", "li") and singled == name or singled == "p" and name in CONTAINERS):
+                # Its end tag was left out.
+                while self.nodes[stack.pop()][2] != singled:
+                    pass
+                singled = ""
+            if name not in INLINE:
+                self.texts.append((stack[-1], " "))
             if name not in CONTAINERS:
-                continue
+                if name == singled or not (singled or mark["close"] or name in EMPTY) and self._called_aside(mark["attributes"]):
+                    singled = name
+                else:
+                    continue
             if not mark["close"]:
                 if not mark["attributes"].endswith("/"):
                     if name in ENDED_BY:
@@ -124,6 +137,8 @@ class Outline:
                     while tables[-1] >= len(stack):
                         tables.pop()
                     break
+            if singled and all(self.nodes[i][2] != singled for i in stack):
+                singled = ""
         if at < len(page):
             self.texts.append((stack[-1], html.unescape(page[at:])))
         self.aside = self._asides(wrappers)
@@ -153,6 +168,10 @@ class Outline:
             aside.append(aside[parent] or (marked and not wraps))
         return aside
 
+    @staticmethod
+    def _called_aside(attributes: str) -> bool:
+        return bool(attributes) and any(names_aside(m[2] or m[3] or m[4] or "") for m in MARKS.finditer(attributes))
+
     def _add(self, parent: int, name: str, attributes: str) -> int:
         marks = " ".join(m[2] or m[3] or m[4] or "" for m in MARKS.finditer(attributes))
         marked = name in ASIDE_ELEMENTS or (name not in KEPT_WHOLE and names_aside(marks))
