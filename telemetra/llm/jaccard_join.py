@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.components import components
 from telemetra.llm.stored import stored
-from telemetra.llm.words import grouped, mix, word_hashes
+from telemetra.llm.words import CHUNK_BYTES, grouped, mix, word_hashes
 
 WORDS = 5
 SIMILAR = 75  # links need 100 * shared >= SIMILAR * together
@@ -93,7 +93,7 @@ def _frequencies(rows: DataFrame) -> Frequencies:
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             held: list[np.ndarray] = []
-            for _, group in grouped(batch["text"].tolist()):
+            for _, group in grouped(batch["text"].tolist(), CHUNK_BYTES):
                 held.append(np.concatenate(shingle_hashes(group)).astype(np.uint32))
                 if sum(map(len, held)) >= MOST_CODES:
                     yield counted(held)
@@ -137,7 +137,7 @@ def _documents(rows: DataFrame, frequencies: Frequencies) -> DataFrame:
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch[["key", "doc_id"]].astype({"doc_id": "Int64"})
-            for first, group in grouped(batch["text"].tolist()):
+            for first, group in grouped(batch["text"].tolist(), CHUNK_BYTES):
                 out = []
                 for hashes in shingle_hashes(group):
                     s = ShingleSet(hashes, known.value)

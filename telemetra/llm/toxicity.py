@@ -5,8 +5,14 @@ languages, patterns of abuse, and word beginnings that the labelled rows
 show far more often in toxic texts. A generative model of these votes, with an
 unknown true label per document, estimates how often each voter is right and
 which voters merely repeat each other, and so gives every training document a
-posterior probability. A linear classifier over hashed words and word
-beginnings learns from those posteriors and scores every whole text.
+posterior probability. A linear classifier over hashed words, word
+beginnings and their repetition learns from those posteriors.
+
+Every whole text is scored in passages of about PASSAGE words, and the strongest
+decides. The more passages, the likelier one of them seems toxic by chance, so
+what it takes grows with the logarithm of their number, at a rate fitted on the
+clean training texts. Long harmless texts thus stay clean, and one abusive
+passage in them still counts.
 
 Learning uses a bounded sample of labelled rows; scoring sends the tasks one
 weight per hashed feature (`1 << FEATURE_BITS` floats). Null and empty texts
@@ -24,11 +30,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.labelled import in_fold, training_sample
-from telemetra.llm.words import WordSpans, grouped
+from telemetra.llm.labelled import in_fold, positive_share, training_sample
+from telemetra.llm.words import CHUNK_BYTES, WordSpans, grouped, split
 
 FEATURE_BITS = 18
 BEGINNINGS = (4, 5, 6, 7)
+# A word or beginning that occurs this often is a feature of its own, numbered by flipping these bits.
+REPEATED = {2: 0x15A5A, 3: 0x2A5A5}
+PASSAGE = 1000
 
 # Insults and slurs on character, by language. Each list is one voter per
 # word, so that rare words do not hide behind common ones.
@@ -52,27 +61,51 @@ PATTERNS = [
 ]
 
 
+def _features_of(spans: WordSpans, owner: np.ndarray) -> np.ndarray:
+    """Distinct pairs of a word's owner and a feature, as one number each.
+
+    Features are hashed words, their beginnings, and either one's repetition.
+    """
+    length = spans.end - spans.start
+    keys = [(owner << FEATURE_BITS) | (spans.hashes() >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)]
+    for n in BEGINNINGS:
+        long = length > n
+        start = spans.start[long]
+        part = spans.hashes(start, start + n) >> np.uint64(64 - FEATURE_BITS)
+        keys.append((owner[long] << FEATURE_BITS) | part.astype(np.int64))
+    found, count = np.unique(np.concatenate(keys), return_counts=True)
+    return np.unique(np.concatenate([found, *(found[count >= least] ^ bits for least, bits in REPEATED.items())]))
+
+
 def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed features of each text: (text positions, feature numbers), sorted by text."""
-    owners, found = [], []
-    for first, group in grouped(texts):
+    owners, found = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for first, group in grouped(texts, CHUNK_BYTES):
         spans = WordSpans(group)
-        owner = np.repeat(np.arange(len(group)), np.diff(spans.text_first_word))
-        length = spans.end - spans.start
-        keys = [(owner << FEATURE_BITS) | (spans.hashes() >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)]
-        for n in BEGINNINGS:
-            long = length > n
-            start = spans.start[long]
-            part = spans.hashes(start, start + n) >> np.uint64(64 - FEATURE_BITS)
-            keys.append((owner[long] << FEATURE_BITS) | part.astype(np.int64))
-        keys = np.unique(np.concatenate(keys))
+        keys = _features_of(spans, np.repeat(np.arange(len(group)), np.diff(spans.text_first_word)))
         owners.append((first + (keys >> FEATURE_BITS)).astype(np.int32))
         found.append((keys & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
-    if not owners:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return np.concatenate(owners), np.concatenate(found)
 
 
+def strongest_passages(weights: np.ndarray, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the greatest sum of weights in one of its passages, and the number of passages."""
+    parts, owner = split(texts)
+    best, count = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    for first, group in grouped(parts, CHUNK_BYTES):
+        spans = WordSpans(group)
+        words = np.diff(spans.text_first_word)
+        passages = np.maximum(1, np.round(words / PASSAGE).astype(np.int64))
+        start = np.cumsum(passages) - passages
+        place = np.arange(len(spans.start)) - np.repeat(spans.text_first_word[:-1], words)
+        keys = _features_of(spans, np.repeat(start, words) + place * np.repeat(passages, words) // np.repeat(words, words))
+        total = np.bincount(keys >> FEATURE_BITS, weights[keys & ((1 << FEATURE_BITS) - 1)], minlength=passages.sum())
+        text = np.repeat(owner[first:first + len(group)], passages)
+        np.maximum.at(best, text, total)
+        np.add.at(count, text, 1)
+    return best, count
+
+
 def mined_voters(owner: np.ndarray, feature: np.ndarray, labels: np.ndarray, most: int = 400,
                  least_documents: int = 3, least_share: float = 0.6) -> np.ndarray:
     """Features that occur in at least `least_documents` toxic texts and mostly in those."""
@@ -133,8 +166,15 @@ def posterior_labels(fired: np.ndarray, labels: np.ndarray, rounds: int = 30) ->
     return truth
 
 
-def linear_weights(owner: np.ndarray, feature: np.ndarray, target: np.ndarray, steps: int = 600,
-                   sparsity: float = 1e-5) -> tuple[np.ndarray, float]:
+def selected_weights(owner: np.ndarray, feature: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias fitted twice: a strict fit picks the features, a lenient one weighs them in full."""
+    weights, _ = linear_weights(owner, feature, target, sparsity=3e-4)
+    picked = weights[feature] > 0
+    return linear_weights(owner[picked], feature[picked], target, sparsity=1e-5)
+
+
+def linear_weights(owner: np.ndarray, feature: np.ndarray, target: np.ndarray, sparsity: float,
+                   steps: int = 600) -> tuple[np.ndarray, float]:
     """Logistic regression on the presence of features, by sparse proximal steps.
 
     Abuse is the presence of something, never its absence: weights are not
@@ -166,24 +206,45 @@ def linear_weights(owner: np.ndarray, feature: np.ndarray, target: np.ndarray, s
     return weights, float(bias)
 
 
-def train(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias of the classifier, from texts and their given labels.
+def chance_growth(margins: np.ndarray) -> float:
+    """By how much the greatest margin of clean texts grows when their number grows e-fold.
+
+    The upper tail of the margins is taken as exponential; this is its mean excess.
+    """
+    if not len(margins):
+        return 0.0
+    high = np.quantile(margins, 0.98)
+    return float(np.mean(margins[margins >= high] - high))
+
+
+def train(texts: list[str], labels: np.ndarray, share: float | None = None) -> tuple[np.ndarray, float, float]:
+    """Weights, bias and chance growth of the classifier, from texts and their given labels.
 
+    `share` is the true share of toxic texts, where the given ones hold more.
     Without any toxic example the listed insults alone decide.
     """
     if not labels.any():
         weights = np.zeros(1 << FEATURE_BITS, np.float32)
         weights[lexicon_features()] = 4
-        return weights, -3.0
+        return weights, -3.0, 0.0
     owner, feature = features(texts)
     fired = votes(texts, owner, feature, mined_voters(owner, feature, labels))
-    return linear_weights(owner, feature, posterior_labels(fired, labels.astype(float)))
-
-
-def scores(weights: np.ndarray, bias: float, texts: list[str]) -> np.ndarray:
+    target = posterior_labels(fired, labels.astype(float))
+    weights, bias = selected_weights(owner, feature, target)
+    if share and 0 < labels.mean() < 1:
+        bias += np.log(share / (1 - share)) - np.log(labels.mean() / (1 - labels.mean()))
+    # Chance is measured on texts that the weights in question weren't learned from.
+    known = np.arange(len(texts)) % 2 == 0
+    seen = known[owner]
+    half, _ = selected_weights(owner[seen] // 2, feature[seen], target[known])
+    margins = np.bincount(owner, half[feature], minlength=len(texts))
+    return weights, float(bias), chance_growth(margins[(labels == 0) & ~known])
+
+
+def scores(weights: np.ndarray, bias: float, growth: float, texts: list[str]) -> np.ndarray:
     """Probability of toxicity of each text."""
-    owner, feature = features(texts)
-    margin = np.bincount(owner, weights[feature], minlength=len(texts)) + bias
+    best, count = strongest_passages(weights, texts)
+    margin = best + bias - growth * np.log(np.maximum(count, 1))
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
@@ -194,13 +255,13 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, held_out: tuple[int, int
     Learns from outside the held-out fold, given as (folds, fold), with at
     most `most_rows` texts of at most `longest` characters.
     """
-    sample = training_sample(docs, labels, "toxic", held_out, most_rows, longest)
-    weights, bias = train(sample["text"].tolist(), sample["label"].to_numpy())
+    sample = training_sample(docs, labels, "toxic", held_out, most_rows, longest, rare=True)
+    model = train(sample["text"].tolist(), sample["label"].to_numpy(), positive_share(labels, "toxic", held_out))
 
     @F.pandas_udf("double")
     def toxicity_score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(scores(weights, bias, texts.fillna("").tolist()), dtype=float)
+            yield pd.Series(scores(*model, texts.fillna("").tolist()), dtype=float)
     return toxicity_score
 
 

@@ -73,7 +73,7 @@ class WordSpans:
         return mix((self._sums[end] - self._sums[start]) * self.down[start])
 
 
-def grouped(texts: list[str], most_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, list[str]]]:
+def grouped(texts: list[str], most_bytes: int = 1 << 22) -> Iterator[tuple[int, list[str]]]:
     """Consecutive groups of whole texts of about `most_bytes`, each with its first position."""
     first, held, group = 0, 0, []
     for i, text in enumerate(texts):
@@ -86,7 +86,7 @@ def grouped(texts: list[str], most_bytes: int = CHUNK_BYTES) -> Iterator[tuple[i
         yield first, group
 
 
-def _pieces(text: str) -> Iterator[str]:
+def pieces(text: str) -> Iterator[str]:
     """A text in pieces of about CHUNK_BYTES that end between words."""
     start = 0
     while len(text) - start > CHUNK_BYTES and (end := _BETWEEN_WORDS.search(text, start + CHUNK_BYTES)):
@@ -95,18 +95,20 @@ def _pieces(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def split(texts: list[str]) -> tuple[list[str], np.ndarray]:
+    """All texts in pieces, and the position of the text that each piece belongs to."""
+    parts = [list(pieces(text)) for text in texts]
+    return [piece for some in parts for piece in some], np.repeat(np.arange(len(texts)), [len(some) for some in parts])
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, and where each text's words begin and the last one's end.
 
     Works on pieces of long texts, so that only the hashes are held for a whole text.
     """
-    pieces, owner = [], []
-    for i, text in enumerate(texts):
-        for piece in _pieces(text):
-            pieces.append(piece)
-            owner.append(i)
+    parts, owner = split(texts)
     hashes, count = [np.zeros(0, np.uint64)], np.zeros(len(texts) + 1, np.int64)
-    for first, group in grouped(pieces):
+    for first, group in grouped(parts, CHUNK_BYTES):
         spans = WordSpans(group)
         hashes.append(spans.hashes())
         np.add.at(count[1:], owner[first:first + len(group)], np.diff(spans.text_first_word))

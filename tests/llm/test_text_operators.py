@@ -108,6 +108,19 @@ def test_classifiers_separate_held_out_texts():
     assert ((bad[:-1] >= 0.7) == np.array([0, 1] * 100)).mean() > 0.95
 
 
+def test_long_clean_texts_are_not_toxic_and_one_abusive_passage_counts():
+    # Insults made up for the test; one clean text in forty has one too.
+    clean = [prose(i, 120) for i in range(2000)]
+    rude = [prose(i, 60) + " you idiot, worthless scum, shut up moron " + prose(i + 1, 60) for i in range(5000, 5200)]
+    odd = [t + " idiot" if i % 40 == 0 else t for i, t in enumerate(clean)]
+    model = toxicity.train(odd[:1000] + rude[:100], np.array([0] * 1000 + [1] * 100))
+    joined = ["\n".join(clean[i:i + 200]) for i in range(1000, 1800, 50)]
+    assert min(map(len, joined)) > 100_000
+    assert (toxicity.scores(*model, joined) < 0.7).all()
+    assert (toxicity.scores(*model, [t + "\n" + r for t, r in zip(joined, rude[100:], strict=False)]) >= 0.7).all()
+    assert (toxicity.scores(*model, rude[100:]) >= 0.7).all()
+
+
 def test_classifiers_without_labels_or_rows(spark):
     docs = documents(spark, ["some text", None, ""])
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
@@ -159,6 +172,15 @@ def test_page_text_within_wrappers_called_like_asides(spark, wrapper):
     assert [r.text for r in found] == [f"Head {prose(i, 9)}" for i in range(4)]
 
 
+@pytest.mark.parametrize("part", [
+    "<svg-icon></svg-icon>", "<svg width='1'/>", "<title-bar></title-bar>", "<svg><path/></svg>", "<p class='notice'>Read the terms</p>",
+    "<p class=ad>Buy <b>now</b>", "<span class='advert'><span>Buy</span> now</span>", "<img class='ad'>", "<ul><li class='share'>Share</ul>",
+    "<p class='ad'>Buy<div></div>", "<a class='related'>More</a>"])
+def test_page_text_without_asides_of_any_element(spark, part):
+    page = f"<article><h1>Head</h1><p>One</p>{part}<p>Two</p><span>and</span> three</article>"
+    assert page_text.Outline(page).main_text(None, set()) == "Head One Two and three"
+
+
 def test_page_text_of_deep_and_unclosed_elements(spark):
     rows = [(1, "http://deep.example/", "<body>" + "<div>" * 3000 + "Deep"),
             (2, "http://rows.example/", "<body><table>" + "<tr><th>a<td>b<table><tr><td>c</table>" * 1500 + "</table>")]
