@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ LIMIT = 1 - SIMILAR / 100
 TIERS = (2, 8, 64, 512)
 TIER_BITS = 1 << 26
 BLOCK = 2000
+FEW = 200
 MOST_CODES = 500_000  # counted together before they go to Spark
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -86,22 +88,23 @@ class Frequencies:
 
 def _frequencies(rows: DataFrame) -> Frequencies:
     """Count all shingles of the corpus by 32 bits of their hash and keep the repeated ones as bitmaps."""
-    def counted(codes: list[np.ndarray]) -> pd.DataFrame:
+    def counted(codes: list[np.ndarray]) -> pa.RecordBatch:
         code, n = np.unique(np.concatenate(codes), return_counts=True)
-        return pd.DataFrame({"code": code.view(np.int32), "n": n})
+        return pa.RecordBatch.from_arrays([pa.array(code.view(np.int32)), pa.array(n.astype(np.int64))], ["code", "n"])
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held: list[np.ndarray] = []
-            for _, group in grouped(batch["text"].tolist(), CHUNK_BYTES):
-                held.append(np.concatenate(shingle_hashes(group)).astype(np.uint32))
-                if sum(map(len, held)) >= MOST_CODES:
-                    yield counted(held)
-                    held = []
+            for first in range(0, batch.num_rows, FEW):  # only these are held as Python's strings
+                for _, group in grouped(batch.column(0).slice(first, FEW).to_pylist(), CHUNK_BYTES):
+                    held.append(np.concatenate(shingle_hashes(group)).astype(np.uint32))
+                    if sum(map(len, held)) >= MOST_CODES:
+                        yield counted(held)
+                        held = []
             if held:
                 yield counted(held)
 
-    repeated = stored(rows.select("text").mapInPandas(shingles, "code int, n long").groupBy("code")
+    repeated = stored(rows.select("text").mapInArrow(shingles, "code int, n long").groupBy("code")
                       .agg(F.sum("n").alias("n")).where(F.col("n") >= TIERS[0]), "repeated-shingles")
     slot = F.pmod("code", F.lit(TIER_BITS)).cast("long")
     bitmaps = []
