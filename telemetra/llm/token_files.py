@@ -20,6 +20,7 @@ empty dataset.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -164,7 +165,11 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def text_encoder(definition: str) -> TextEncoder:
-    """One encoder per Python worker and tokenizer, so its memory serves later tasks too."""
+    """One encoder per Python worker and tokenizer, so its memory serves later tasks too.
+
+    A task has one core, so the tokenizer's own threads would only wait for each other.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
