@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.session import run_folder
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet in a new shared folder and continue from the files.
@@ -26,8 +29,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Workers look where Spark's driver found the package, which is right in
     local mode and on clusters with shared or equal installations; elsewhere
-    ship it with `--py-files`.
+    ship it with `--py-files`. Texts go to them in batches of BATCH_BYTES unless the
+    session sets another size: by Spark's own limits, a batch of long texts
+    takes several times 64 MB on both sides.
     """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     root = str(Path(__file__).parents[2])
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     if root not in paths:
