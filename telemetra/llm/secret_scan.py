@@ -18,8 +18,10 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
@@ -97,12 +99,14 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     spans = [(kind, a, b, novelty(text, a, b)) for kind, a, b in found]
+    found.sort(key=lambda s: s[1])
+    starts, furthest = [a for _, a, _ in found], [0, *accumulate((b for _, _, b in found), max)]
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
         value = m[0]
         if (value.isalpha() or value.isdigit() or not any(c.isdigit() for c in value)
                 or not CONTEXT.search(text, max(0, a - BEFORE), a)
-                or any(a < y and x < b for _, x, y in found)):
+                or furthest[bisect_left(starts, b)] > a):  # overlaps a span found above
             continue
         if (added := novelty(text, a, b)) >= LEAST_NOVELTY:
             spans.append(("novel", a, b, added))

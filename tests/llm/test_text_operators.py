@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -151,6 +152,24 @@ def test_repeated_and_hexadecimal_keys_are_secrets():
     assert not secret_scan.find_spans("session " + "example_1_" * 9)
 
 
+def test_pattern_spans_match_a_plain_search_in_texts_full_of_secrets():
+    # All keys and words are made up for this test.
+    pick = random.Random(3)
+    parts = ["password = hunter2hunter2", "token:AKIA" + "Q7" * 9, "AKIA" + "Z4" * 8, "session 9f" + "c3" * 20, "plain words",
+             "auth key Zx81kQp07LmWv3TyUc5R", 'api_key="' + "e1" * 16 + '"', "secret=short", "é\U0001F600"]
+    for size in (0, 1, 5, 400):
+        text = " ".join(pick.choice(parts) for _ in range(size))
+        plain = [("assign", m.start(), m.end()) for m in re.finditer(
+            r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[1]) >= 8]
+        plain += [("access", m.start(), m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m.end() - m.start() >= 16]
+        plain += [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]+", text) if m.end() - m.start() >= 32]
+        found = [s[:3] for s in secret_scan.find_spans(text)]
+        assert sorted(s for s in found if s[0] != "novel") == sorted(plain)
+        novel = [s for s in found if s[0] == "novel"]
+        assert not any(a < y and x < b for _, a, b in novel for _, x, y in plain)
+        assert len(novel) > 10 or size < 400
+
+
 def test_page_text_without_article_element(spark):
     page = ("<html><head><title>T</title></head><body><div id='top' class='site-header'>Top</div><div class='content'>"
             "<h2>He<b>ad</b></h2><p>One {} &amp; two<br>three</p><div>Read more</div><div class='user-comments'>nice</div></div>"
