@@ -25,6 +25,7 @@ sets and are linked to nothing. Documents with equal sets are linked. Sets are h
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,8 @@ TIERS = (2, 8, 64, 512)
 TIER_BITS = 1 << 26
 BLOCK = 2000
 FEW = 200
-MOST_CODES = 500_000  # counted together before they go to Spark
+MOST_CODES = 1_000_000  # counted together before they go to Spark
+BUCKET_BYTES = 1 << 24  # of text, whose shingles are counted in one bucket
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -86,26 +88,58 @@ class Frequencies:
         return sum(((b[place >> 3] >> bit) & 1).astype(np.int8) for b in self._bitmaps)
 
 
+def _blocks(codes: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Distinct codes and their counts, as one pair of packed arrays for each bucket of codes."""
+    code, n = np.unique(np.concatenate(codes), return_counts=True)
+    n = np.minimum(n, TIERS[-1]).astype(np.uint16)
+    bucket = ((code.astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    ends = np.append(starts[1:], len(code))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[starts]), *(pa.array([x[i:j].tobytes() for i, j in zip(starts, ends, strict=True)], pa.binary())
+                                     for x in (code, n))], ["bucket", "codes", "counts"])
+
+
+def _repeated(codes: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+    """Codes of one bucket that occur at least twice, with their counts."""
+    code = np.frombuffer(b"".join(codes), np.uint32)
+    order = np.argsort(code, kind="stable")
+    starts = np.flatnonzero(np.diff(code[order].astype(np.int64), prepend=-1))
+    n = np.add.reduceat(np.frombuffer(b"".join(counts), np.uint16)[order], starts, dtype=np.int64)
+    often = n >= TIERS[0]
+    return pa.RecordBatch.from_arrays([pa.array(code[order[starts[often]]].view(np.int32)), pa.array(n[often])], ["code", "n"])
+
+
 def _frequencies(rows: DataFrame) -> Frequencies:
-    """Count all shingles of the corpus by 32 bits of their hash and keep the repeated ones as bitmaps."""
-    def counted(codes: list[np.ndarray]) -> pa.RecordBatch:
-        code, n = np.unique(np.concatenate(codes), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(code.view(np.int32)), pa.array(n.astype(np.int64))], ["code", "n"])
+    """Count all shingles of the corpus by 32 bits of their hash and keep the repeated ones as bitmaps.
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Counts travel in packed blocks, a few bytes a shingle. There are as many buckets as keep one's codes small.
+    """
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // BUCKET_BYTES + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            held: list[np.ndarray] = []
             for first in range(0, batch.num_rows, FEW):  # only these are held as Python's strings
                 for _, group in grouped(batch.column(0).slice(first, FEW).to_pylist(), CHUNK_BYTES):
                     held.append(np.concatenate(shingle_hashes(group)).astype(np.uint32))
                     if sum(map(len, held)) >= MOST_CODES:
-                        yield counted(held)
+                        yield _blocks(held, buckets)
                         held = []
-            if held:
-                yield counted(held)
-
-    repeated = stored(rows.select("text").mapInArrow(shingles, "code int, n long").groupBy("code")
-                      .agg(F.sum("n").alias("n")).where(F.col("n") >= TIERS[0]), "repeated-shingles")
+        if held:
+            yield _blocks(held, buckets)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks arrive in order of their bucket; one bucket is held at a time."""
+        blocks = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, same in groupby(blocks, key=lambda row: row[0]):
+            _, codes, counts = zip(*same, strict=True)
+            yield _repeated(codes, counts)
+
+    blocks = rows.select("text").mapInArrow(count, "bucket int, codes binary, counts binary")
+    repeated = stored(blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "code int, n long"),
+                      "repeated-shingles")
     slot = F.pmod("code", F.lit(TIER_BITS)).cast("long")
     bitmaps = []
     for least in TIERS:

@@ -95,6 +95,19 @@ def test_jaccard_join_matches_brute_force(spark):
     assert jaccard_join.similar_documents(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bucket_bytes", [1 << 24, 100])
+def test_shingle_frequencies_match_a_plain_count(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(jaccard_join, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(jaccard_join, "MOST_CODES", 50)
+    texts = [prose(1, 30)] * 3 + [prose(2, 40), "", " ", "one", "one", prose(4, 20)] + [prose(3, 9)] * 600
+    found = jaccard_join._frequencies(documents(spark, texts).repartition(3))
+    plain = Counter(int(h) for hashes in jaccard_join.shingle_hashes(texts) for h in hashes)
+    tiers = found.tier(np.array(list(plain), np.uint64))
+    assert tiers.tolist() == [sum(n >= least for least in jaccard_join.TIERS) for n in plain.values()]
+    assert set(tiers) == {0, 1, 4}
+    assert not jaccard_join._frequencies(documents(spark, [])).tier(np.arange(9, dtype=np.uint64)).any()
+
+
 def test_classifiers_separate_held_out_texts():
     noise = [re.sub(" ", "### ", prose(i, 30)) for i in range(300)]
     clean = [prose(i, 30) for i in range(1000, 1300)]
