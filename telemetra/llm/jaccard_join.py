@@ -24,7 +24,7 @@ sets and are linked to nothing. Documents with equal sets are linked. Sets are h
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -41,12 +41,14 @@ WORDS = 5
 SIMILAR = 75  # links need 100 * shared >= SIMILAR * together
 LIMIT = 1 - SIMILAR / 100
 TIERS = (2, 8, 64, 512)
-TIER_BITS = 1 << 26
+TIER_BITS = 1 << 23  # of each tier's bitmap, at least
+SPARSE = 3  # slots of a bitmap for each shingle in it, at least
 BLOCK = 2000
 FEW = 200
 MOST_CODES = 1_000_000  # counted together before they go to Spark
 BUCKET_BYTES = 1 << 24  # of text, whose shingles are counted in one bucket
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+LOWER_HALF = np.uint64(0xFFFFFFFF)
 
 
 def shingle_hashes(texts: list[str]) -> list[np.ndarray]:
@@ -69,30 +71,47 @@ def shingle_hashes(texts: list[str]) -> list[np.ndarray]:
     return found
 
 
+def _bucket(shingles: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each shingle, from the upper half of its hash; the lower half tells it from others there."""
+    return ((shingles >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
 class Frequencies:
-    """How often shingles occur in the corpus, in steps: one bitmap for each of TIERS (8 MB each).
+    """How often shingles occur in the corpus, in steps: one bitmap for each of TIERS, in a part for each bucket.
 
-    Only repeated shingles set bits. A shingle may seem more frequent than it is
-    when it shares a bit; that costs time, never a link.
+    Only repeated shingles set bits, and each part has room for at least SPARSE times as many.
+    A shingle may seem more frequent than it is when it shares a bit; that costs time, never a link.
     """
 
-    def __init__(self, bitmaps: list[np.ndarray]):
-        self._bitmaps = bitmaps
+    def __init__(self, buckets: int, parts: Iterable[tuple[int, int, int, bytes]]):
+        """`parts`: bucket, tier, number of slots and bits of each."""
+        self._buckets = buckets
+        self._slots = np.ones((len(TIERS), buckets), np.uint64)
+        self._first = np.zeros((len(TIERS), buckets), np.int64)
+        held = [[b"\0"] for _ in TIERS]
+        ends = [1] * len(TIERS)
+        for bucket, tier, slots, bits in parts:
+            self._slots[tier, bucket], self._first[tier, bucket] = slots, ends[tier]
+            held[tier].append(bits)
+            ends[tier] += len(bits)
+        self._bits = [np.frombuffer(b"".join(h), np.uint8) for h in held]
 
     def tier(self, shingles: np.ndarray) -> np.ndarray:
         """0 for shingles that occur once, up to len(TIERS) for very common ones."""
-        slot = (shingles % np.uint64(TIER_BITS)).astype(np.int64)
-        # Spark's bitmap functions keep slot 0 alone in bucket 0.
-        place = np.where(slot > 0, 32768 + slot - 1, 0)
-        bit = (place & 7).astype(np.uint8)
-        return sum(((b[place >> 3] >> bit) & 1).astype(np.int8) for b in self._bitmaps)
-
-
-def _blocks(codes: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """Distinct codes and their counts, as one pair of packed arrays for each bucket of codes."""
-    code, n = np.unique(np.concatenate(codes), return_counts=True)
+        bucket, code = _bucket(shingles, self._buckets).astype(np.int64), shingles & LOWER_HALF
+        found = np.zeros(len(shingles), np.int8)
+        for bits, slots, first in zip(self._bits, self._slots, self._first, strict=True):
+            slot = (code % slots[bucket]).astype(np.int64)
+            found += ((bits[first[bucket] + (slot >> 3)] >> (slot & 7).astype(np.uint8)) & 1).astype(np.int8)
+        return found
+
+
+def _blocks(shingles: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Distinct shingles and their counts, as one pair of packed arrays for each bucket."""
+    found = np.concatenate(shingles)
+    code, n = np.unique((_bucket(found, buckets) << np.uint64(32)) | (found & LOWER_HALF), return_counts=True)
     n = np.minimum(n, TIERS[-1]).astype(np.uint16)
-    bucket = ((code.astype(np.uint64) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
+    bucket, code = (code >> np.uint64(32)).astype(np.int32), code.astype(np.uint32)
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     ends = np.append(starts[1:], len(code))
     return pa.RecordBatch.from_arrays(
@@ -100,30 +119,39 @@ def _blocks(codes: list[np.ndarray], buckets: int) -> pa.RecordBatch:
                                      for x in (code, n))], ["bucket", "codes", "counts"])
 
 
-def _repeated(codes: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
-    """Codes of one bucket that occur at least twice, with their counts."""
+def _bitmaps(bucket: int, codes: list[bytes], counts: list[bytes], least_slots: int) -> pa.RecordBatch:
+    """One bucket's part of the bitmap of each tier."""
     code = np.frombuffer(b"".join(codes), np.uint32)
     order = np.argsort(code, kind="stable")
     starts = np.flatnonzero(np.diff(code[order].astype(np.int64), prepend=-1))
     n = np.add.reduceat(np.frombuffer(b"".join(counts), np.uint16)[order], starts, dtype=np.int64)
-    often = n >= TIERS[0]
-    return pa.RecordBatch.from_arrays([pa.array(code[order[starts[often]]].view(np.int32)), pa.array(n[often])], ["code", "n"])
+    code, rows = code[order[starts]], []
+    for tier, least in enumerate(TIERS):
+        often = code[n >= least]
+        slots = max(least_slots, SPARSE * len(often))
+        bits = np.zeros(slots, np.uint8)
+        bits[often % np.uint64(slots)] = 1
+        rows.append((bucket, tier, slots, np.packbits(bits, bitorder="little").tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+        zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.int64(), pa.binary()), strict=True)], ["bucket", "tier", "slots", "bits"])
 
 
 def _frequencies(rows: DataFrame) -> Frequencies:
-    """Count all shingles of the corpus by 32 bits of their hash and keep the repeated ones as bitmaps.
+    """Count all shingles of the corpus and keep the repeated ones as bitmaps.
 
-    Counts travel in packed blocks, a few bytes a shingle. There are as many buckets as keep one's codes small.
+    Counts travel in packed blocks, a few bytes a shingle. There are as many buckets as keep one's shingles few,
+    so that half a hash is enough to tell them apart however large the corpus is.
     """
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
+    least_slots = max(TIER_BITS // buckets, 8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             for first in range(0, batch.num_rows, FEW):  # only these are held as Python's strings
                 for _, group in grouped(batch.column(0).slice(first, FEW).to_pylist(), CHUNK_BYTES):
-                    held.append(np.concatenate(shingle_hashes(group)).astype(np.uint32))
+                    held.append(np.concatenate(shingle_hashes(group)))
                     if sum(map(len, held)) >= MOST_CODES:
                         yield _blocks(held, buckets)
                         held = []
@@ -133,23 +161,14 @@ def _frequencies(rows: DataFrame) -> Frequencies:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks arrive in order of their bucket; one bucket is held at a time."""
         blocks = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        for _, same in groupby(blocks, key=lambda row: row[0]):
+        for bucket, same in groupby(blocks, key=lambda row: row[0]):
             _, codes, counts = zip(*same, strict=True)
-            yield _repeated(codes, counts)
+            yield _bitmaps(bucket, codes, counts, least_slots)
 
     blocks = rows.select("text").mapInArrow(count, "bucket int, codes binary, counts binary")
-    repeated = stored(blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "code int, n long"),
-                      "repeated-shingles")
-    slot = F.pmod("code", F.lit(TIER_BITS)).cast("long")
-    bitmaps = []
-    for least in TIERS:
-        found = (repeated.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
-        bits = np.zeros((TIER_BITS // 32768 + 1, 4096), np.uint8)
-        for row in found.toLocalIterator():
-            bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
-        bitmaps.append(bits.ravel())
-    return Frequencies(bitmaps)
+    parts = stored(blocks.repartition("bucket").sortWithinPartitions("bucket")
+                   .mapInArrow(merge, "bucket int, tier int, slots long, bits binary"), "shingle-bitmaps")
+    return Frequencies(buckets, parts.toLocalIterator())
 
 
 class ShingleSet:

@@ -108,6 +108,15 @@ def test_shingle_frequencies_match_a_plain_count(spark, monkeypatch, bucket_byte
     assert not jaccard_join._frequencies(documents(spark, [])).tier(np.arange(9, dtype=np.uint64)).any()
 
 
+def test_shingles_that_occur_once_stay_apart_among_many_repeated_ones(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TIER_BITS", 1 << 10)
+    monkeypatch.setattr(jaccard_join, "BUCKET_BYTES", 20_000)
+    twice, once = [prose(i, 300) for i in range(40)], [prose(i, 300) for i in range(100, 140)]
+    found = jaccard_join._frequencies(documents(spark, twice + twice + once))
+    assert (found.tier(np.concatenate(jaccard_join.shingle_hashes(twice))) > 0).all()
+    assert (found.tier(np.concatenate(jaccard_join.shingle_hashes(once))) == 0).mean() > 0.5
+
+
 def test_classifiers_separate_held_out_texts():
     noise = [re.sub(" ", "### ", prose(i, 30)) for i in range(300)]
     clean = [prose(i, 30) for i in range(1000, 1300)]
