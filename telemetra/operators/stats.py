@@ -16,6 +16,8 @@ from telemetra.session import materialize
 
 # Rows of one sensor are dealt over this many tasks where they meet its statistics.
 SHARES = 64
+# Values of one sensor that the baseline keeps in one piece, about.
+PIECE = 100_000
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
@@ -81,6 +83,20 @@ def zscore_outliers(readings: DataFrame, limit: float = 3.0, min_count: int = 3)
             .select("partition", "offset", "serial_number", "ts", "value", z.alias("z")))
 
 
+def value_pieces(readings: DataFrame) -> DataFrame:
+    """Each sensor's finite values as arrays: `serial_number`, `piece` (from 0) and `values`.
+
+    A sensor has one piece, or as many as keep each to about PIECE values. The
+    sensors to divide are at most one for every PIECE readings, so they are broadcast.
+    """
+    values = finite_values(readings).select("serial_number", "value")
+    busy = (values.groupBy("serial_number").agg(F.count("*").alias("_n")).where(F.col("_n") > PIECE)
+            .select("serial_number", F.ceil(F.col("_n") / PIECE).alias("_pieces")))
+    piece = F.pmod(F.monotonically_increasing_id(), F.coalesce("_pieces", F.lit(1))).cast("int")
+    return (values.join(F.broadcast(busy), "serial_number", "left").select("serial_number", piece.alias("piece"), "value")
+            .groupBy("serial_number", "piece").agg(F.collect_list("value").alias("values")))
+
+
 def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0,
                     min_count: int = 3) -> DataFrame:
     """Each sensor's mean and deviation after repeatedly discarding outliers.
@@ -91,15 +107,16 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
     `min_count` values or s = 0 before a round. A value is kept while it lies
     within every earlier round's bounds, so a round is one scan of the values
     joined to the per-sensor bounds (a short array per sensor); the raw values
-    are never rewritten. The (sensor, value) pairs are materialized once in
-    the checkpoint folder, so rounds scan that narrow table instead of
-    re-reading the source; the per-sensor state is checkpointed each round
-    to keep the plan short. A busy sensor's values are dealt into shares, and
-    each share meets its own copy of the bounds.
+    are never rewritten. The values are materialized once in the checkpoint
+    folder, packed into arrays, so a round moves little more than 8 bytes a
+    value; the per-sensor state is checkpointed each round to keep the plan
+    short. When half of the sensors have stopped, only the others' values are
+    read on. A busy sensor's values lie in several pieces, and each piece meets
+    its own copy of the bounds.
     """
-    values = materialize(_dealt(finite_values(readings).select("serial_number", "value")))
-    state = (values.groupBy("serial_number").agg(F.count("*").alias("_n"))
-             .select("serial_number",
+    pieces = materialize(value_pieces(readings))
+    state = (pieces.groupBy("serial_number").agg(F.max("piece").alias("last_piece"))
+             .select("serial_number", "last_piece",
                      F.array().cast("array<struct<m:double,s:double>>").alias("bounds"),
                      F.lit(0).alias("rounds"), F.lit(True).alias("active"),
                      F.lit(None).cast("double").alias("mean"),
@@ -107,9 +124,14 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
                      F.lit(None).cast("long").alias("kept")))
     state = state.checkpoint(eager=True)
     within = F.forall("bounds", lambda b: F.abs(F.col("value") - b["m"]) <= F.lit(limit) * b["s"])
-    while True:
-        active = _for_every_share(state.where("active").select("serial_number", "bounds"))
-        stats = (values.join(active, ["serial_number", "_share"], "inner").where(within)
+    read = left = state.count()
+    while left:
+        active = state.where("active").select(
+            "serial_number", "bounds", F.explode(F.sequence(F.lit(0), "last_piece")).alias("piece"))
+        if read >= 2 * left:
+            pieces, read = materialize(pieces.join(active, ["serial_number", "piece"], "left_semi")), left
+        stats = (pieces.join(active, ["serial_number", "piece"], "inner")
+                 .select("serial_number", "bounds", F.explode("values").alias("value")).where(within)
                  .groupBy("serial_number")
                  .agg(F.count("*").alias("n"), F.avg("value").alias("m"),
                       F.stddev_samp("value").alias("s"), F.min("value").alias("lo"),
@@ -121,7 +143,7 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
         stats = stats.select("serial_number", "n", "m", "s", removes.alias("removes"))
         merged = (state.join(stats, "serial_number", "left")
                   .select(
-                      "serial_number",
+                      "serial_number", "last_piece",
                       F.when(F.col("removes"),
                              F.array_append("bounds", F.struct(F.col("m").alias("m"),
                                                                F.col("s").alias("s"))))
@@ -132,8 +154,7 @@ def robust_baseline(spark: SparkSession, readings: DataFrame, limit: float = 3.0
                       F.when(F.col("active"), F.col("s")).otherwise(F.col("sd")).alias("sd"),
                       F.when(F.col("active"), F.col("n")).otherwise(F.col("kept")).alias("kept")))
         state = merged.checkpoint(eager=True)
-        if state.where("active").limit(1).count() == 0:
-            break
+        left = state.where("active").count()
     return state.select("serial_number", F.col("mean").alias("baseline_mean"),
                         F.col("sd").alias("baseline_sd"), F.col("kept").cast("long"),
                         F.col("rounds").cast("int"))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import data_dir
+from telemetra.operators import stats
 from telemetra.operators.episodes import alarm_episodes
 from telemetra.operators.stats import (
     approx_active_sensors, approx_value_percentiles, robust_baseline, zscore_outliers,
@@ -60,6 +61,21 @@ def test_robust_baseline_matches_brute_force(spark):
         assert (r["kept"], r["rounds"]) == (n, rounds)
 
 
+def test_baseline_packs_values_and_divides_only_busy_sensors(spark, monkeypatch):
+    monkeypatch.setattr(stats, "PIECE", 10)
+    values = {"busy": [float(i % 9) for i in range(95)] + [500.0], "quiet": [1.0, 2.0, 1.5], "other": [7.0]}
+    rows = [(serial, v) for serial, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "serial_number string, value double").repartition(3)
+    pieces = stats.value_pieces(df).collect()
+    assert sorted((r.serial_number, r.piece) for r in pieces) == [("busy", i) for i in range(10)] + [("other", 0), ("quiet", 0)]
+    assert sorted((r.serial_number, v) for r in pieces for v in r["values"]) == sorted(rows)
+    found = {r.serial_number: r for r in robust_baseline(spark, df).collect()}
+    for serial, vs in values.items():
+        mean, _, kept, rounds = brute_baseline(vs)
+        assert (found[serial].kept, found[serial].rounds) == (kept, rounds)
+        assert math.isclose(found[serial].baseline_mean, mean)
+
+
 def test_a_busy_sensors_readings_meet_their_statistics_in_many_tasks(spark):
     rng = random.Random(5)
     rows = [(0, i, "busy", T0, 500.0 + i if i % 20 == 0 else rng.gauss(10, 1)) for i in range(4000)]
