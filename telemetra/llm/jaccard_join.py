@@ -16,6 +16,10 @@ pair to be linked meets in one.
 Large groups of near copies cost one comparison each, as nearly all lie close to
 the most typical one. Regions with many documents left over are divided into blocks.
 
+Most documents of a region share a rare shingle with others by chance. Before any sets
+are sent about, a sketch of one or two bits a shingle rules out those that can't have a link
+there; the sets of the others are then taken from their texts. Copies of a text count once.
+
 A document's set holds the distinct shingles of 5 words, in lower case (A-Z);
 fewer words form one shingle. Null, empty and blank texts have empty
 sets and are linked to nothing. Documents with equal sets are linked. Sets are held as
@@ -30,10 +34,12 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import components
+from telemetra.llm.key_filter import KeyFilter, key_filter
 from telemetra.llm.stored import stored
 from telemetra.llm.words import CHUNK_BYTES, grouped, mix, word_hashes
 
@@ -44,6 +50,7 @@ TIERS = (2, 8, 64, 512)
 TIER_BITS = 1 << 23  # of each tier's bitmap, at least
 SPARSE = 3  # slots of a bitmap for each shingle in it, at least
 BLOCK = 2000
+SKETCHED = 500  # documents of a region compared by their sketches, at most; larger regions keep all
 FEW = 200
 MOST_CODES = 1_000_000  # counted together before they go to Spark
 BUCKET_BYTES = 1 << 24  # of text, whose shingles are counted in one bucket
@@ -136,8 +143,8 @@ def _bitmaps(bucket: int, codes: list[bytes], counts: list[bytes], least_slots:
         zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.int64(), pa.binary()), strict=True)], ["bucket", "tier", "slots", "bits"])
 
 
-def _frequencies(rows: DataFrame) -> Frequencies:
-    """Count all shingles of the corpus and keep the repeated ones as bitmaps.
+def _frequencies(rows: DataFrame, chosen: Broadcast[KeyFilter] | None = None) -> Frequencies:
+    """Count all shingles of the corpus, or of its `chosen` rows, and keep the repeated ones as bitmaps.
 
     Counts travel in packed blocks, a few bytes a shingle. There are as many buckets as keep one's shingles few,
     so that half a hash is enough to tell them apart however large the corpus is.
@@ -149,6 +156,8 @@ def _frequencies(rows: DataFrame) -> Frequencies:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
+            if chosen is not None:
+                batch = batch.filter(pa.array(chosen.value.has(batch.column("key").to_numpy())))
             for first in range(0, batch.num_rows, FEW):  # only these are held as Python's strings
                 for _, group in grouped(batch.column(0).slice(first, FEW).to_pylist(), CHUNK_BYTES):
                     held.append(np.concatenate(shingle_hashes(group)))
@@ -165,29 +174,41 @@ def _frequencies(rows: DataFrame) -> Frequencies:
             _, codes, counts = zip(*same, strict=True)
             yield _bitmaps(bucket, codes, counts, least_slots)
 
-    blocks = rows.select("text").mapInArrow(count, "bucket int, codes binary, counts binary")
+    blocks = rows.select("text", *(["key"] if chosen is not None else [])).mapInArrow(count, "bucket int, codes binary, counts binary")
     parts = stored(blocks.repartition("bucket").sortWithinPartitions("bucket")
                    .mapInArrow(merge, "bucket int, tier int, slots long, bits binary"), "shingle-bitmaps")
     return Frequencies(buckets, parts.toLocalIterator())
 
 
 class ShingleSet:
-    """A document's distinct shingles, its digest, how common they are, and which of the rarest are repeated."""
+    """A document's distinct shingles and their digest."""
 
-    def __init__(self, hashes: np.ndarray, frequencies: Frequencies):
+    def __init__(self, hashes: np.ndarray):
         values = np.unique(hashes)
-        tier = frequencies.tier(values)
         self.size = len(values)
         self.node = int((values.sum(dtype=np.uint64) ^ np.bitwise_xor.reduce(mix(values))) >> np.uint64(1)) if self.size else 0
-        self.typical = float(tier.mean()) if self.size else 0.0
-        self.values = values.view(np.int64)
-        rare = self.size - -(-SIMILAR * self.size // 100) + 1 if self.size else 0
-        rarest = np.lexsort((values, tier))[:rare]
-        self.shared = self.values[rarest[tier[rarest] > 0]]
+        self.values = values
+
+    def rare(self, frequencies: Frequencies) -> tuple[float, np.ndarray]:
+        """How common its shingles are, and which of the rarest are repeated."""
+        if not self.size:
+            return 0.0, np.zeros(0, np.int64)
+        tier = frequencies.tier(self.values)
+        rarest = np.lexsort((self.values, tier))[:self.size - -(-SIMILAR * self.size // 100) + 1]
+        return float(tier.mean()), self.values[rarest[tier[rarest] > 0]].view(np.int64)
+
+    def sketch(self) -> np.ndarray:
+        """For each of 2 ** n slots, at least one a shingle, whether an odd number of shingles falls there.
+
+        Two sets differ in at least as many shingles as their sketches in slots.
+        """
+        slots = max(64, 1 << (self.size - 1).bit_length())
+        odd = np.bincount((self.values & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+        return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
 def _documents(rows: DataFrame, frequencies: Frequencies) -> DataFrame:
-    """Per row: key, doc_id, node and size of its set; the set itself only where a rare shingle may be shared."""
+    """Per row: key, doc_id, node and size of its set; where a rare shingle may be shared, these shingles and a sketch."""
     known = rows.sparkSession.sparkContext.broadcast(frequencies)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,14 +217,63 @@ def _documents(rows: DataFrame, frequencies: Frequencies) -> DataFrame:
             for first, group in grouped(batch["text"].tolist(), CHUNK_BYTES):
                 out = []
                 for hashes in shingle_hashes(group):
-                    s = ShingleSet(hashes, known.value)
-                    some = len(s.shared) > 0
-                    out.append((s.node, s.size, s.typical, s.values if some else None, s.shared if some else None))
+                    s = ShingleSet(hashes)
+                    typical, shared = s.rare(known.value)
+                    some = len(shared) > 0
+                    out.append((s.node, s.size, typical, s.sketch() if some else None, shared if some else None))
                 yield pd.concat([ids.iloc[first:first + len(group)].reset_index(drop=True),
-                                 pd.DataFrame(out, columns=["node", "size", "typical", "shingles", "shared"])], axis=1)
+                                 pd.DataFrame(out, columns=["node", "size", "typical", "sketch", "shared"])], axis=1)
 
     return rows.mapInPandas(measure, "key long, doc_id long, node long, size int, typical double, "
-                                     "shingles array<long>, shared array<long>")
+                                     "sketch array<long>, shared array<long>")
+
+
+def _sets(rows: DataFrame, chosen: KeyFilter) -> DataFrame:
+    """The sets (node, size, shingles) of the chosen rows, and of a few more."""
+    known = rows.sparkSession.sparkContext.broadcast(chosen)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"][known.value.has(batch["key"].to_numpy())].tolist()
+            for _, group in grouped(texts, CHUNK_BYTES):
+                sets = map(ShingleSet, shingle_hashes(group))
+                yield pd.DataFrame([(s.node, s.size, s.values.view(np.int64)) for s in sets], columns=["node", "size", "shingles"])
+
+    return rows.select("key", "text").mapInPandas(measure, "node long, size int, shingles array<long>")
+
+
+def _may_link(size: str, sketch: str, other_size: str, other_sketch: str) -> Column:
+    """False only for sets whose sizes or sketches differ more than those of linked ones can.
+
+    Linked sets differ so little in size that one sketch is at most twice as long as the other.
+    """
+    def folded(one: str, other: str) -> Column:
+        half = (F.size(one) / 2).cast("int")
+        return F.when(F.size(one) > F.size(other), F.zip_with(F.slice(one, F.lit(1), half), F.slice(one, half + 1, half),
+                                                              lambda a, b: a.bitwiseXOR(b))).otherwise(F.col(one))
+
+    apart = F.aggregate(F.zip_with(folded(sketch, other_sketch), folded(other_sketch, sketch), lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                        F.lit(0), lambda total, n: total + n)
+    return F.when(100 * F.least(size, other_size) < SIMILAR * F.greatest(size, other_size), False).otherwise(
+        (100 + SIMILAR) * apart <= (100 - SIMILAR) * (F.col(size) + F.col(other_size)))
+
+
+def _sketched(regions: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of `regions` (pivot, node) whose document may have a link in that region."""
+    known = marks.select("node", "size", "sketch")
+    centres = known.toDF("pivot", "p_size", "p_sketch")
+    members = stored(regions.join(known, "node").join(centres, "pivot").select(
+        "pivot", "node", "size", "sketch", _may_link("size", "sketch", "p_size", "p_sketch").alias("near")), "region-sketches")
+    sizes = stored(members.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("others"))
+                   .where("n > 1 and others > 0").select("pivot", "n"), "region-sizes")
+    others = members.where("not near").join(sizes, "pivot")
+    beside = members.select(F.col("pivot").alias("region"), F.col("node").alias("o_node"), F.col("size").alias("o_size"),
+                            F.col("sketch").alias("o_sketch"))
+    found = others.where(F.col("n") <= SKETCHED).join(
+        beside, (F.col("pivot") == F.col("region")) & (F.col("node") != F.col("o_node"))
+        & _may_link("size", "sketch", "o_size", "o_sketch"), "left_semi")
+    kept = [part.select("pivot", "node") for part in (members.where("near"), found, others.where(F.col("n") > SKETCHED))]
+    return kept[0].unionByName(kept[1]).unionByName(kept[2])
 
 
 def _distance(shared: Column, one: Column, other: Column) -> Column:
@@ -235,16 +305,18 @@ def _compare_region(region: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def _links(documents: DataFrame) -> DataFrame:
+def _links(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """Links (`a`, `b`) between different sets, enough of them to connect all that belong together."""
-    found = documents.where("shingles is not null")
-    rare = found.select("node", "typical", F.explode("shared").alias("shingle"))
+    marks = stored(documents.where("shared is not null").drop("doc_id").dropDuplicates(["node"]), "sketches")
+    rare = marks.select("node", "typical", F.explode("shared").alias("shingle"))
     pivots = stored(rare.groupBy("shingle").agg(
         F.max(F.struct("typical", "node")).alias("best"), F.min("node").alias("least"), F.max("node").alias("most"))
         .where("least != most").select("shingle", F.col("best.node").alias("pivot")), "pivots")
     regions = stored(rare.join(pivots, "shingle").where("node != pivot").select("pivot", "node").distinct(), "regions")
+    regions = stored(_sketched(regions, marks), "sketched-regions")
     members = regions.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-    sets = stored(found.select("node", "size", "shingles").join(members, "node").dropDuplicates(["node"]), "shingle-sets")
+    chosen = key_filter(stored(marks.select("node", "key").join(members, "node").select("key"), "chosen-keys"))
+    sets = stored(_sets(rows, chosen).dropDuplicates(["node"]), "shingle-sets")
     centres = sets.select(F.col("node").alias("pivot"), F.col("size").alias("p_size"), F.col("shingles").alias("p_shingles"))
     both = F.size(F.array_intersect("shingles", "p_shingles"))
     members = stored(
@@ -277,8 +349,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce("text", F.lit("")).alias("text"))
-    documents = stored(_documents(rows, _frequencies(rows)), "document-sets")
-    roots = components(_links(documents))
+    first = stored(rows.groupBy(F.xxhash64("text")).agg(F.min("key").alias("key")).select("key"), "first-copies")
+    chosen = docs.sparkSession.sparkContext.broadcast(key_filter(first))
+    documents = stored(_documents(rows, _frequencies(rows, chosen)), "document-sets")
+    roots = components(_links(rows, documents))
     placed = stored(documents.select("key", "doc_id", "node", "size").where("size > 0").join(roots, "node", "left")
                     .select("key", "doc_id", "size", F.coalesce("root", "node").alias("root")), "placed-documents")
     first = stored(placed.groupBy("root").agg(

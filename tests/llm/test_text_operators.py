@@ -14,7 +14,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from telemetra.llm import exact_dedup, jaccard_join, mixing, page_text, pieces, quality, secret_scan, token_files, toxicity
+from telemetra.llm import (
+    exact_dedup, jaccard_join, key_filter, mixing, page_text, pieces, quality, secret_scan, token_files, toxicity, units,
+)
 from telemetra.llm.stored import table
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -117,6 +119,63 @@ def test_shingles_that_occur_once_stay_apart_among_many_repeated_ones(spark, mon
     assert (found.tier(np.concatenate(jaccard_join.shingle_hashes(once))) == 0).mean() > 0.5
 
 
+def test_sets_are_taken_only_from_texts_that_may_link(spark, monkeypatch):
+    rows, stored = {}, jaccard_join.stored
+
+    def counted(df, name):
+        rows[name] = (found := stored(df, name)).count()
+        return found
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    common = [prose(i, 20) for i in range(4)]  # each text is made of passages that others have too
+    texts = [" ".join(common[j] for j in range(4) if j != i) + " " + prose(100 + i, 12) for i in range(4)]
+    apart = [f"{common[i % 4]} {common[(i + 1 + i // 4) % 4]}" for i in range(8)]
+    found = jaccard_join.similar_documents(documents(spark, apart + [prose(50, 300), prose(50, 300) + " end"] + texts))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()][8:10] == [8, 8]
+    assert rows["regions"] > 3
+    assert rows["shingle-sets"] < 10
+
+
+@pytest.mark.parametrize("size", [5, 60, 64, 70, 130, 1000])
+def test_sketches_never_rule_out_a_link(spark, size):
+    random, rows = np.random.default_rng(size), []
+    for _ in range(40):
+        values = random.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        one, other = (jaccard_join.ShingleSet(values[:size]),
+                      jaccard_join.ShingleSet(values[random.integers(0, size // 3 + 1):size + random.integers(0, size // 3 + 1)]))
+        both = len(np.intersect1d(one.values, other.values))
+        rows.append((one.size, one.sketch().tolist(), other.size, other.sketch().tolist(),
+                     100 * both >= 75 * (one.size + other.size - both)))
+    pairs = spark.createDataFrame(rows, "a int, b array<long>, c int, d array<long>, linked boolean")
+    found = pairs.select("linked", jaccard_join._may_link("a", "b", "c", "d").alias("may")).collect()
+    assert any(r.linked for r in found)
+    assert all(r.may for r in found if r.linked)
+
+
+def test_key_filter_finds_every_chosen_key(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "PART_KEYS", 1000)
+    found = key_filter.key_filter(spark.range(-2000, 3000).toDF("key"))
+    assert found.has(np.arange(-2000, 3000)).all()
+    assert found.has(np.arange(3000, 13000)).mean() < 0.02
+    assert not key_filter.key_filter(spark.range(0).toDF("key")).has(np.arange(9)).any()
+
+
+def test_remembered_units_stay_few_and_right(monkeypatch):
+    monkeypatch.setattr(units, "MOST_UNITS", 20)
+    learned = []
+
+    def encode(new):
+        learned.extend(new)
+        return [[len(unit), *unit.encode()] for unit in new]
+
+    memo = units.UnitMemo(encode)
+    for i in range(50):
+        texts = [["often", f"once{i}", "often"], [], [f"and{i}", "also"]]
+        assert [ids.tolist() for ids in memo.ids(texts)] == [[x for unit in text for x in (len(unit), *unit.encode())] for text in texts]
+        assert len(memo._codes) <= 24
+    assert learned.count("often") == learned.count("also") == 1
+
+
 def test_classifiers_separate_held_out_texts():
     noise = [re.sub(" ", "### ", prose(i, 30)) for i in range(300)]
     clean = [prose(i, 30) for i in range(1000, 1300)]
