@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Of stored tables and topics: messages and published rows are mostly digits, which Spark's default hardly shrinks.
+COMPRESSION = "zstd"
+
 
 def _store(spark: SparkSession, path: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(path)

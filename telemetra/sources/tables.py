@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from telemetra.operators.keyed import latest_per_key
-from telemetra.sources.files import make_folder, matching, numbers
+from telemetra.sources.files import COMPRESSION, make_folder, matching, numbers
 
 # The batch that loads a generation. All other batches are newer.
 LOADED = -1
@@ -79,9 +79,9 @@ class KeyedTable:
 
     def _write(self, df: DataFrame, path: str) -> None:
         if self.part_by:
-            df.repartition(self.part_by).write.mode("overwrite").partitionBy(self.part_by).parquet(path)
+            df.repartition(self.part_by).write.mode("overwrite").partitionBy(self.part_by).parquet(path, compression=COMPRESSION)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
 
     def pin(self, spark: SparkSession, writer: int = 0) -> int:
         """Fix the generation and writer number that `write_batch` writes with (for long-running writers)."""

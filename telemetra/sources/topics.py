@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from telemetra.schemas import MESSAGE_SCHEMA
 from telemetra.session import run_folder
+from telemetra.sources.files import COMPRESSION
 
 
 def publish(messages: DataFrame, sink: str, topic: str = "full_summary",
@@ -37,7 +38,7 @@ def publish(messages: DataFrame, sink: str, topic: str = "full_summary",
         (out.select("key", "value", "topic").write.format("kafka")
          .option("kafka.bootstrap.servers", sink).options(**(options or {})).save())
         return sink
-    out.write.mode(mode).options(**(options or {})).parquet(sink)
+    out.write.mode(mode).options(**{"compression": COMPRESSION, **(options or {})}).parquet(sink)
     return sink
 
 
@@ -75,12 +76,12 @@ def write_topic(messages: DataFrame, folder: str, slice_starts: Sequence[str] =
         number = F.size(F.filter(starts, lambda start: start <= F.col("timestamp")))
         divided = run_folder(spark, "topic_slices")
         (rows.withColumn("slice", F.when(F.col("timestamp").isNull(), 0).otherwise(number))
-         .repartitionByRange("timestamp", "offset").write.partitionBy("slice").parquet(divided))
+         .repartitionByRange("timestamp", "offset").write.partitionBy("slice").parquet(divided, compression=COMPRESSION))
         divided = spark.read.schema(StructType([*rows.schema, StructField("slice", IntegerType())])).parquet(divided)
         parts = [divided.where(F.col("slice") == i).drop("slice") for i in range(len(slice_starts) + 1)]
     written = []
     for i, part in enumerate(parts):
         target = f"{folder.rstrip('/')}/slice={i:05d}"
-        (part.coalesce(1) if single_files else part).write.mode("errorifexists").parquet(target)
+        (part.coalesce(1) if single_files else part).write.mode("errorifexists").parquet(target, compression=COMPRESSION)
         written.append(target)
     return written

@@ -51,7 +51,7 @@ from telemetra.schemas import (
     KEYED_READING_COLUMNS, LAST_KEY, SUMMARY_COLUMNS, SUMMARY_KEY,
 )
 from telemetra.session import use_utc
-from telemetra.sources.files import make_folder, matching, numbers
+from telemetra.sources.files import COMPRESSION, make_folder, matching, numbers
 from telemetra.sources.messages import decode_messages, stream_messages
 from telemetra.sources.tables import KeyedTable
 
@@ -309,7 +309,7 @@ def write_archive(parsed: DataFrame, path: str, checkpoint: str, every: str | No
     committed files.
     """
     writer = (parsed.select(*PARSED_COLUMNS).writeStream.format("parquet")
-              .option("path", path).option("checkpointLocation", checkpoint)
+              .option("path", path).option("checkpointLocation", checkpoint).option("compression", COMPRESSION)
               .outputMode("append"))
     return trigger(writer, every, available_now).start()
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
+from pyspark.sql import functions as F
 from support import data_dir
 from telemetra.plans.tables import (
     enrich_summary_job, enriched_summary, publish_full_summary_job, publish_full_summary_json_job,
 )
 from telemetra.schemas import FULL_SUMMARY_COLUMNS
+from telemetra.sources.tables import KeyedTable
+from telemetra.sources.topics import publish
 
 
 def _plain(v):
@@ -72,3 +76,12 @@ def test_a_stored_table_is_published_as_it_is(spark, scratch_dir):
     assert sorted(got) == sorted(t for t in labels if t[:11] == label[:11])
     sent = publish_full_summary_json_job(spark, folder, f"{scratch_dir}/full")
     assert sent.count() == stored.count() > 0
+
+
+def test_stored_rows_and_messages_take_little_more_room_than_their_digits_need(spark, scratch_dir):
+    rows = spark.range(20_000).select("id", F.rand(1).cast("string").alias("value"))
+    KeyedTable(f"{scratch_dir}/table", ["id"]).replace(spark, rows)
+    publish(rows, f"{scratch_dir}/topic")
+    for folder in ("table", "topic"):
+        size = sum(path.stat().st_size for path in Path(scratch_dir, folder).rglob("*.parquet"))
+        assert size < 20_000 * 14, folder  # about 18 digits each, 8 bytes at best
