@@ -78,10 +78,8 @@ class KeyedTable:
         self.writer = 0
 
     def _write(self, df: DataFrame, path: str) -> None:
-        if self.part_by:
-            df.repartition(self.part_by).write.mode("overwrite").partitionBy(self.part_by).parquet(path, compression=COMPRESSION)
-        else:
-            df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
+        """Write from where the rows are: gathering those of one part would put a whole day in one task."""
+        df.write.mode("overwrite").partitionBy(*([self.part_by] if self.part_by else [])).parquet(path, compression=COMPRESSION)
 
     def pin(self, spark: SparkSession, writer: int = 0) -> int:
         """Fix the generation and writer number that `write_batch` writes with (for long-running writers)."""
@@ -136,10 +134,11 @@ class KeyedTable:
         generation = self.pinned if self.pinned is not None else max(self.generation(df.sparkSession), 0)
         self._write(df, self._folder(generation, self.writer_batch(batch_id)))
 
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of one appended batch, as written."""
+    def read_batch(self, spark: SparkSession, batch_id: int, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of one appended batch, as written. With `part_by`, a batch without rows needs its `schema`."""
         generation = self.pinned if self.pinned is not None else max(self.generation(spark), 0)
-        return spark.read.parquet(self._folder(generation, batch_id))
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(self._folder(generation, batch_id))
 
     def append(self, spark: SparkSession, df: DataFrame) -> int:
         """Write `df` as the newest batch of the current generation; returns its id."""

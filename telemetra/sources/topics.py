@@ -63,8 +63,8 @@ def write_topic(messages: DataFrame, folder: str, slice_starts: Sequence[str] =
     Slice i holds messages with broker `timestamp` in
     [slice_starts[i-1], slice_starts[i]); the slices are written one after
     another, so a file stream over the folder sees them in arrival order.
-    With several slices the messages are first divided in one pass, so the
-    source is read once however many there are. With `single_files` a slice is one
+    With several slices the messages are first divided in one pass, without a
+    shuffle, so the source is read once however many there are. With `single_files` a slice is one
     file, so a stream that takes a file at a time gets strict arrival order between
     its micro-batches. Returns the written slice folders.
     """
@@ -76,7 +76,7 @@ def write_topic(messages: DataFrame, folder: str, slice_starts: Sequence[str] =
         number = F.size(F.filter(starts, lambda start: start <= F.col("timestamp")))
         divided = run_folder(spark, "topic_slices")
         (rows.withColumn("slice", F.when(F.col("timestamp").isNull(), 0).otherwise(number))
-         .repartitionByRange("timestamp", "offset").write.partitionBy("slice").parquet(divided, compression=COMPRESSION))
+         .write.partitionBy("slice").parquet(divided, compression=COMPRESSION))
         divided = spark.read.schema(StructType([*rows.schema, StructField("slice", IntegerType())])).parquet(divided)
         parts = [divided.where(F.col("slice") == i).drop("slice") for i in range(len(slice_starts) + 1)]
     written = []

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from telemetra.functions.text import is_alarm
 from telemetra.operators.episodes import alarm_episodes
 from telemetra.operators.keyed import latest_per_key
 from telemetra.operators.readings import accepted, alarms, keyed_readings, parse_messages
@@ -29,7 +30,10 @@ from telemetra.streaming.ingest import IngestConfig, IngestTables, trigger
 NOTIFICATION_COLUMNS = ["serial_number", "ts", "edge_id", "depth", "value", *META_COLUMNS[1:]]
 EPISODE_COLUMNS = ["serial_number", "start_ts", "end_ts", "readings", "max_value", "ended"]
 EPISODE_SCHEMA = "serial_number string, start_ts timestamp, end_ts timestamp, readings long, max_value double, ended boolean"
+READINGS_SCHEMA = "serial_number string, ts timestamp, value double, timestamp timestamp, partition int, offset long, day date"
 SEEN_SCHEMA = "serial_number string, slot long, first_ts timestamp, last_ts timestamp, day date"
+# Sensor hours, about 100 bytes each, that are sent to every executor rather than shuffled with the readings.
+MOST_BROADCAST = 300_000
 
 
 def _gap() -> Column:
@@ -65,23 +69,29 @@ class EpisodeTables:
     def update(self, readings: DataFrame, batch_id: int, threshold: float = ALARM_THRESHOLD) -> None:
         """Take in a micro-batch of keyed readings and revise the episodes that it touches."""
         spark = readings.sparkSession
-        changed = materialize(latest_per_key(readings.select("serial_number", "ts", "value", *ARRIVAL_ORDER), DETAIL_KEY, ARRIVAL_ORDER))
-        self.readings.write_batch(changed.withColumn("day", F.to_date("ts")), batch_id)
-        self.clock.write_batch(changed.agg(F.max("ts").alias("ts")).where("ts is not null").select(F.lit(0).alias("clock"), "ts"), batch_id)
+        self.readings.write_batch(readings.select("serial_number", "ts", "value", *ARRIVAL_ORDER, F.to_date("ts").alias("day")), batch_id)
+        changed = self.readings.read_batch(spark, self.readings.writer_batch(batch_id), READINGS_SCHEMA)
+        touched = materialize(changed.groupBy("serial_number", F.date_trunc("hour", "ts").alias("hour"))
+                              .agg(F.max("ts").alias("ts"), F.max(is_alarm("value", threshold)).alias("alarm")))
+        self.clock.write_batch(touched.agg(F.max("ts").alias("ts")).where("ts is not null").select(F.lit(0).alias("clock"), "ts"), batch_id)
 
         # Episodes that begin or end within the gap limit of a changed hour may change; others can't.
-        touched = changed.select("serial_number", F.date_trunc("hour", "ts").alias("hour")).distinct()
-        near = materialize(touched.select("serial_number", _hours(F.col("hour") - _gap(), F.col("hour") + F.expr("INTERVAL 1 HOUR") + _gap())).distinct())
+        near = materialize(touched.select("serial_number", "alarm", _hours(F.col("hour") - _gap(), F.col("hour") + F.expr("INTERVAL 1 HOUR") + _gap()))
+                           .groupBy("serial_number", "hour").agg(F.max("alarm").alias("alarm")))
         before = self.episodes.read(spark, EPISODE_SCHEMA, before=batch_id).where("readings > 0")
         old = materialize(self._near(before, near))
-        wanted = materialize(near.unionByName(old.select("serial_number", _hours(F.col("start_ts") - _gap(), F.col("end_ts") + _gap()))).distinct())
+        # Every alarm is a new one or part of a stored episode, so no other hours need to be read.
+        wanted = materialize(near.where("alarm").select("serial_number", "hour").unionByName(
+            old.select("serial_number", _hours(F.col("start_ts") - _gap(), F.col("end_ts") + _gap()))).distinct())
 
-        span = wanted.agg(F.min(F.to_date("hour")), F.max(F.to_date("hour"))).first()
-        if span[0] is None:
+        first, last, hours = wanted.agg(F.min(F.to_date("hour")), F.max(F.to_date("hour")), F.count("*")).first()
+        if not hours:
             self.episodes.write_batch(old, batch_id)
             return
-        stored = self.readings.read(spark, where=F.col("day").between(*map(F.lit, span)))
-        around = stored.withColumn("hour", F.date_trunc("hour", "ts")).join(wanted, ["serial_number", "hour"], "left_semi")
+        stored = (self.readings.history(spark).where(F.col("day").between(F.lit(first), F.lit(last)))
+                  .withColumn("hour", F.date_trunc("hour", "ts"))
+                  .join(F.broadcast(wanted) if hours <= MOST_BROADCAST else wanted, ["serial_number", "hour"], "left_semi"))
+        around = latest_per_key(stored.drop("hour", "day"), DETAIL_KEY, self.readings.order_by)
         new = materialize(self._near(alarm_episodes(around, ALARM_GAP, threshold, with_ended=True), near))
         gone = (old.join(new, ["serial_number", "start_ts"], "left_anti").withColumn("readings", F.lit(0).cast("long")))
         self.episodes.write_batch(new.unionByName(gone.select(*new.columns)), batch_id)

@@ -131,6 +131,33 @@ def test_streamed_episodes_equal_batch_episodes(spark, scratch_dir, seed, cuts):
     assert {r.ended_by for r in found.collect()} >= {"normal"}
 
 
+def test_episodes_are_sought_only_near_alarms(spark, scratch_dir, monkeypatch):
+    searched = []
+
+    def search(readings, *args, **kwargs):
+        searched.append(sorted((r.serial_number, r.ts.hour, r.value) for r in readings.collect()))
+        return alarm_episodes(readings, *args, **kwargs)
+
+    monkeypatch.setattr("telemetra.streaming.alarms.alarm_episodes", search)
+    tables = EpisodeTables(scratch_dir)
+    for table in tables.all():
+        table.pin(spark)
+    # Made-up readings; the second batch corrects the only alarm.
+    for i, rows in enumerate([[("a", 3, 200.0), ("a", 9, 1.0), ("b", 3, 1.0)], [("a", 3, 1.0), ("b", 4, 1.0)], [("b", 5, 1.0)]]):
+        batch = [(serial, datetime(2026, 5, 4, hour, 30), value, datetime(2026, 5, 5, i), 0, n) for n, (serial, hour, value) in enumerate(rows)]
+        tables.update(spark.createDataFrame(batch, "serial_number string, ts timestamp, value double, timestamp timestamp, partition int, offset long"), i)
+        assert tables.read(spark).count() == (i == 0)
+    assert searched == [[("a", 3, 200.0)], [("a", 3, 1.0)]]
+
+
+def test_rows_of_one_part_are_written_where_they_are(spark, scratch_dir):
+    table = KeyedTable(f"{scratch_dir}/t", ["k"], part_by="part")
+    rows = spark.createDataFrame([(k, 1) for k in "abcdefgh"], SCHEMA).repartition(4, "k").withColumn("part", F.lit(0))
+    filled = rows.select(F.spark_partition_id()).distinct().count()
+    table.write_batch(rows, 0)
+    assert len(table.history(spark).inputFiles()) == filled > 1
+
+
 def test_each_alarm_is_announced_once(spark, scratch_dir):
     rows = [r for r in made_up_messages(3) if not r[1].endswith((b";20", b";"))]
     arrived = sorted(rows, key=lambda r: (r[5], r[3], r[4]))
