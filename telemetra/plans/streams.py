@@ -203,12 +203,12 @@ def recover_lost_checkpoint_job(spark: SparkSession, data_dir: str, lost_at: str
 
 def sensor_holdings(tables: IngestTables, spark: SparkSession) -> DataFrame:
     """Per sensor in `last`: what the archive, summary, detail, last and alarm tables hold of it."""
-    def counted(output: str, value, name: str) -> DataFrame:
-        return tables.read(spark, output).groupBy("serial_number").agg(value.cast("long").alias(name))
+    def counted(output: str, column: str, value, name: str) -> DataFrame:
+        return tables.read(spark, output, ["serial_number", column]).groupBy("serial_number").agg(value(column).cast("long").alias(name))
 
     found = tables.read(spark, "last").select("serial_number", F.col("ts").alias("last_ts"))
-    for part in (counted("archive", F.count("ts"), "archived"), counted("summary", F.sum("row_count"), "summarized"),
-                 counted("detail", F.count("*"), "detail_rows"),
+    for part in (counted("archive", "ts", F.count, "archived"), counted("summary", "row_count", F.sum, "summarized"),
+                 counted("detail", "ts", F.count, "detail_rows"),
                  tables.read(spark, "alarm").select("serial_number", F.col("ts").alias("alarm_ts"))):
         found = found.join(part, "serial_number", "left")
     return found.select("serial_number", "archived", "summarized", "detail_rows", "last_ts", "alarm_ts")

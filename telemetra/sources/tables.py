@@ -1,9 +1,9 @@
 """Keyed tables on plain Parquet.
 
 A keyed table is a log of write batches, `gen=<g>/span=<s>/batch_id=<b>`. A
-writer reduces its rows to one per key and writes them as one batch. A reader
-takes the newest generation and keeps, per key, the row of the latest write
-("last write wins").
+reader takes the newest generation and keeps, per key, the row of the latest
+write ("last write wins"). A batch holds one row per key, or several if the
+table's order tells which of them is the latest.
 
 * A replayed batch id overwrites only its own folder, so a retried
   micro-batch is harmless.
@@ -127,7 +127,7 @@ class KeyedTable:
         return self.writer * WRITER + batch_id
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write `df` (one row per key) as this writer's batch `batch_id`, replacing any earlier attempt.
+        """Write `df` as this writer's batch `batch_id`, replacing any earlier attempt.
 
         It goes to the pinned generation, or else to the current one.
         """
@@ -200,20 +200,19 @@ class KeyedTable:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None, where: Column | None = None,
-             before: int | None = None) -> DataFrame:
+             before: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """Current rows: per key, the newest write.
 
         `where` picks keys; it may only use key columns and `part_by`. With `before`, a batch id of this
         writer, the table is read as it was before that batch, also when the batch is written again.
+        `columns` reads only these.
         """
         writes = self.history(spark, schema)
         if where is not None:
             writes = writes.where(where)
         if before is not None:
             writes = writes.where(F.col("batch_id") < self.writer_batch(before))
-        current = latest_per_key(writes, self.keys, self.order_by)
-        cols = self.columns or [c for c in current.columns if c != "batch_id"]
-        return current.select(*cols)
+        return latest_per_key(writes, self.keys, self.order_by, columns or self.columns or [c for c in writes.columns if c != "batch_id"])
 
 
 def write_snapshot(df: DataFrame, path: str, source_paths: Sequence[str] = ()) -> str:

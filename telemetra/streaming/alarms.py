@@ -91,7 +91,7 @@ class EpisodeTables:
         stored = (self.readings.history(spark).where(F.col("day").between(F.lit(first), F.lit(last)))
                   .withColumn("hour", F.date_trunc("hour", "ts"))
                   .join(F.broadcast(wanted) if hours <= MOST_BROADCAST else wanted, ["serial_number", "hour"], "left_semi"))
-        around = latest_per_key(stored.drop("hour", "day"), DETAIL_KEY, self.readings.order_by)
+        around = latest_per_key(stored, DETAIL_KEY, self.readings.order_by, self.readings.columns)
         new = materialize(self._near(alarm_episodes(around, ALARM_GAP, threshold, with_ended=True), near))
         gone = (old.join(new, ["serial_number", "start_ts"], "left_anti").withColumn("readings", F.lit(0).cast("long")))
         self.episodes.write_batch(new.unionByName(gone.select(*new.columns)), batch_id)

@@ -4,8 +4,8 @@ One message stream feeds every output:
 
 * archive: a Parquet file sink appending every parsed message (repeats and
   rejects included), on a slow trigger so that files stay large;
-* detail, last, alarm and rejects: each micro-batch's rows, reduced to one per
-  key (last arrival first), as one write of the output's table;
+* detail, last, alarm and rejects: each micro-batch's rows (for last and alarm
+  the latest arrival of each sensor), as one write of the output's table;
 * summary: a stateful per-sensor, per-minute aggregation in update mode,
   whose changed rows replace the stored ones; without a watermark its state
   is never evicted, so late readings always revise their minute;
@@ -166,16 +166,17 @@ class IngestTables:
             return window_summary(readings, "1 minute", watermark)
         return continued_summary(readings, spark.readStream.schema(spark.read.parquet(parts).schema).parquet(parts))
 
-    def read(self, spark: SparkSession, output: str) -> DataFrame:
-        """Current content of one output."""
+    def read(self, spark: SparkSession, output: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Current content of one output, or only some of its columns."""
         if output == "archive":
             archived = self.archived(spark)
             if archived is None:
                 raise FileNotFoundError(f"{self.archive} has no data")
-            return archived
+            return archived.select(*columns or archived.columns)
         if output == "detail":
-            return self.detail_with_write_time(spark).select(*KEYED_READING_COLUMNS)
-        return getattr(self, output).read(spark)
+            columns = columns or KEYED_READING_COLUMNS
+            return self.detail_with_write_time(spark, columns=columns).select(*columns)
+        return getattr(self, output).read(spark, columns=columns)
 
     def archived(self, spark: SparkSession) -> DataFrame | None:
         """Every archived message: those loaded in a batch, and those of each stream; None without any."""
@@ -189,13 +190,13 @@ class IngestTables:
             found = part if found is None else found.unionByName(part)
         return found
 
-    def detail_with_write_time(self, spark: SparkSession, as_of: Column | None = None) -> DataFrame:
+    def detail_with_write_time(self, spark: SparkSession, as_of: Column | None = None,
+                               columns: Sequence[str] = KEYED_READING_COLUMNS) -> DataFrame:
         """Live history rows with `written_at`: written less than the lifetime before `as_of` (now)."""
         history = self.detail.history(spark)
-        latest = latest_per_key(history, DETAIL_KEY, self.detail.order_by)
+        latest = latest_per_key(history, DETAIL_KEY, self.detail.order_by, [*columns, "written_at"])
         now = as_of if as_of is not None else F.current_timestamp()
-        return retain(latest, now, self.detail_ttl_seconds, "written_at").select(
-            *KEYED_READING_COLUMNS, "written_at")
+        return retain(latest, now, self.detail_ttl_seconds, "written_at")
 
     def row_counts(self, spark: SparkSession) -> DataFrame:
         """One row per output: its name and current row count."""
@@ -204,13 +205,16 @@ class IngestTables:
 
 
 def output_rows(output: str, parsed: DataFrame, tables: IngestTables, threshold: float = ALARM_THRESHOLD) -> DataFrame:
-    """What parsed messages add to one of detail, last, alarm and rejects: one row per key."""
+    """What parsed messages add to one of detail, last, alarm and rejects.
+
+    History rows are added as they arrive: nearly all have a key of their own, and readers
+    take the latest of the others. In last and alarm there is one row per sensor.
+    """
     if output == "rejects":
         return rejects(parsed)
     keyed = keyed_readings(accepted(parsed))
     if output == "detail":
-        return (latest_per_key(keyed, DETAIL_KEY, ARRIVAL_ORDER)
-                .select(*STORED_READING_COLUMNS, F.current_timestamp().alias("written_at")))
+        return keyed.select(*STORED_READING_COLUMNS, F.current_timestamp().alias("written_at"))
     if output == "last":
         return latest_per_key(keyed, LAST_KEY, tables.last_order).select(*STORED_READING_COLUMNS)
     return latest_per_key(alarms(keyed, threshold), ALARM_KEY, ARRIVAL_ORDER).select(*STORED_READING_COLUMNS)

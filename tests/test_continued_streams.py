@@ -19,7 +19,7 @@ from telemetra.schemas import MESSAGE_SCHEMA
 from telemetra.sources.messages import decode_messages, read_table
 from telemetra.sources.tables import KeyedTable
 from telemetra.streaming.alarms import EpisodeTables, Notifications
-from telemetra.streaming.ingest import run_ingest
+from telemetra.streaming.ingest import IngestTables, output_rows, run_ingest
 from test_streaming import _assert_tables_equal
 
 SCHEMA = "k string, v int"
@@ -41,6 +41,17 @@ def test_writers_with_new_numbers_add_to_a_table(spark, scratch_dir):
     assert rows_of(second, spark) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_reading_some_columns_opens_no_others(spark, scratch_dir):
+    tables = IngestTables(scratch_dir)
+    readings = accepted(parse_messages(decode_messages(spark.createDataFrame(made_up_messages(4), MESSAGE_SCHEMA))))
+    history = output_rows("detail", readings, tables)
+    assert "Exchange" not in history._jdf.queryExecution().toString()
+    tables.detail.write_batch(history, 0)
+    found = tables.read(spark, "detail", ["serial_number"])
+    assert found.columns == ["serial_number"] and found.count() == sensor_detail(readings).count() < readings.count()
+    assert "edge_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compaction_beside_a_writer(spark, scratch_dir):
     table = KeyedTable(f"{scratch_dir}/t", ["k"], part_by="part")
     table.pin(spark)
