@@ -69,15 +69,18 @@ class PieceCodec:
         self._byte = {int(names[i][3:5], 16): i for i in range(count) if processor.is_byte(i)}
         self._longest = max(map(len, self._id))
         self._inside = {p[k:k + 2] for p in self._id for k in range(len(p) - 1)}
-        self._reach: dict[str, int] = {}
+        lengths: dict[str, set[int]] = {}
         for piece in self._id:
-            self._reach[piece[:3]] = max(len(piece), self._reach.get(piece[:3], 2))
+            lengths.setdefault(piece[:3], {1, 2}).add(len(piece))
+        # By its first three characters: how long a piece can be, longest first.
+        self._lengths = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
         self._surface = [b""] * count
         for i in plain:
             self._surface[i] = names[i].replace(SPACE, " ").encode()
         for value, i in self._byte.items():
             self._surface[i] = bytes([value])
-        self._fits: dict[tuple[str, str], bool] = {}
+        self._fits: dict[str, dict[str, bool]] = {}
+        self._pairs = 0
         self._memo = UnitMemo(self._encode_units)
 
     @property
@@ -100,16 +103,17 @@ class PieceCodec:
 
     def _allowed(self, left: str, right: str) -> bool:
         """Whether `right` may follow `left` (empty: may start a text)."""
-        key = (left, right)
-        known = self._fits.get(key)
+        known = self._fits.get(left, {}).get(right)
         if known is None:
             if left and left[-1] + right[0] not in self._inside:
                 known = self._allowed("", right)
             else:
                 known = self._merged(left + right) == ([left, right] if left else [right])
-            if len(self._fits) > MOST_PAIRS:
+            if self._pairs > MOST_PAIRS:
                 self._fits.clear()
-            self._fits[key] = known
+                self._pairs = 0
+            self._fits.setdefault(left, {})[right] = known
+            self._pairs += 1
         return known
 
     def last_pieces(self, text: str) -> list[int]:
@@ -132,12 +136,14 @@ class PieceCodec:
         prefix has one encoding, so a position without a way on never has one.
         """
         found, at, before, closed = [], 0, "", set()
-        known, allowed, reach, size = self._id, self._fits, self._reach, len(text)
+        known, allowed, lengths, size, none = self._id, self._fits, self._lengths, len(text), {}
         while at < size:
-            for end in range(min(size, at + reach.get(text[at:at + 3], 2)), at, -1):
+            after = allowed.get(before, none)
+            for length in lengths.get(text[at:at + 3], (2, 1)):
+                end = at + length
                 piece = text[at:end]
-                if piece in known or end == at + 1:
-                    fits = allowed.get((before, piece))
+                if end <= size and (piece in known or length == 1):
+                    fits = after.get(piece)
                     if fits is None:
                         fits = self._allowed(before, piece)
                     if fits and end not in closed:

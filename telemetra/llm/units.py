@@ -67,7 +67,7 @@ class UnitMemo:
         if self._codes.new:
             self._learn(self._codes.new)
             self._codes.new = []
-        np.add.at(self._used, codes, 1)
+        self._used += np.bincount(codes, minlength=len(self._used))
         ends = np.concatenate([[0], np.cumsum(self._length[codes])])
         return np.split(self._flat(codes), ends[np.cumsum(count)][:-1]) if texts else []
 
