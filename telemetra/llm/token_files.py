@@ -35,6 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from telemetra.llm.units import UnitMemo
 from telemetra.llm.words import grouped
@@ -43,7 +44,7 @@ MAGIC = b"TOKBITS1"
 BLOCK_IDS = 1 << 14
 READ_IDS = 1 << 22
 INDEX_SCHEMA = "doc_id long, shard int, file string, first long, n_tokens long"
-BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
+BETWEEN_WORDS = re.compile(r"(?<=\S)(?=[ \n])")
 # White space other than space and line feed, and the character that marks where to split.
 RARE_SPACES = ["\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 END_MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
@@ -130,11 +131,35 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._ends: dict[str, list[int]] = {}
+        self._spelling = self._word_spelling()
+        self._word = re.compile(f" ?[{''.join(map(chr, self._spelling))}]+") if self._spelling else None
+        self._spelling[ord(" ")] = "\u0120"
+        self._model = self._tokenizer.model
         self._memo = UnitMemo(self._encode)
 
+    def _word_spelling(self) -> dict[int, str]:
+        """How the vocabulary spells European letters, which the tokenizer never parts from a letter before them.
+
+        Empty if it changes texts or splits them otherwise than byte-level tokenizers do.
+        """
+        splitter = self._tokenizer.pre_tokenizer
+        if self._tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
+            return {}
+        found = {c: splitter.pre_tokenize_str("a" + chr(c)) for c in range(0x530) if chr(c).isalpha()}
+        return {c: parts[0][0][1:] for c, parts in found.items() if len(parts) == 1}
+
     def _plain(self, units: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
+    def _known(self, units: list[str]) -> dict[str, list[int]]:
+        """The ids of distinct units. Words of letters alone need no splitting, most of the work, and go straight to the model."""
+        words = list(filter(self._word.fullmatch, units)) if self._word else []
+        spelled = "\n".join(words).translate(self._spelling).split("\n") if words else []
+        known = {word: [token.id for token in self._model.tokenize(s)] for word, s in zip(words, spelled, strict=True)}
+        others = [u for u in units if u not in known]
+        known.update(zip(others, self._plain(others), strict=True))
+        return known
+
     def _encode(self, units: list[str]) -> list[list[int]]:
         """Closing marks never join the word before them, so words are encoded once without them."""
         cores = [u.rstrip(END_MARKS) for u in units]
@@ -142,8 +167,7 @@ class TextEncoder:
         ends = [u[len(c):] for c, u in zip(cores, units, strict=True)]
         if new := sorted({e for e in ends if e not in self._ends}):
             self._ends.update(zip(new, self._plain(new), strict=True))
-        distinct = dict.fromkeys(cores)
-        known = dict(zip(distinct, self._plain(list(distinct)), strict=True))
+        known = self._known(list(dict.fromkeys(cores)))
         return [known[c] + self._ends[e] if e else known[c] for c, e in zip(cores, ends, strict=True)]
 
     @staticmethod
@@ -151,6 +175,8 @@ class TextEncoder:
         if (text[0].isspace() or text[-1].isspace() or "  " in text or " \n" in text or "\n " in text
                 or any(c in text for c in RARE_SPACES)):
             return BETWEEN_WORDS.split(text)
+        if "\n\n" not in text:
+            text = text.replace("\n", "\0\n\0")
         return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

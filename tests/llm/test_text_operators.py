@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 from collections import Counter
 
 import numpy as np
@@ -309,6 +310,17 @@ def test_token_files_hold_the_tokenizers_ids(spark, scratch_dir):
         start += len(ids)
 
 
+def test_words_of_letters_go_straight_to_the_model(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, plain, split = token_files.TextEncoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path), []
+    encode = encoder._plain
+    monkeypatch.setattr(encoder, "_plain", lambda units: split.extend(units) or encode(units))
+    texts = [prose(1, 2000), "One line.\nAnother\nlast, one", "In été,\nstraße (ºª µ)\n\nΑθήνα Привет, don't x² a1 b_c", "a!\x1c b\n\n\nc \n d\u3000e\tf  g\u00a0h", "ǅ ʰa ԯ ͿA е́ж"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert not any(re.fullmatch(" ?[A-Za-z]+", unit) for unit in split)
+
+
 def test_pieces_equal_the_library_even_in_chunks(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
